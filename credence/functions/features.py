@@ -33,6 +33,16 @@ def _flag(c: Column) -> Column:
     return F.when(c, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
+def float32(c: Column) -> Column:
+    """Round to the nearest 32-bit float and widen back to DOUBLE.
+
+    ``nanvl`` keeps the FLOAT step in the plan; a bare cast-to-float-then-double
+    is folded by the optimizer into a single cast that skips the rounding.
+    """
+    f = c.cast("float")
+    return F.nanvl(f, F.lit(float("nan")).cast("float")).cast("double")
+
+
 def _ratio(num: Column, den: Column) -> Column:
     """num / den, 0 when the divisor is 0 or NULL (never raises under ANSI)."""
     return F.when(den.isNull() | (den == 0), F.lit(0.0)).otherwise(F.coalesce(num, F.lit(0.0)) / den)
@@ -79,7 +89,7 @@ def compat_feature_columns() -> dict[str, Column]:
     text = F.col("full_text")
     chars = F.length(text).cast("double")
     words = F.when(text.isNull(), F.lit(-1.0)).otherwise(F.size(F.split(text, " ", -1)).cast("double"))
-    counts = {k: F.col(v).cast("float").cast("double") for k, v in COUNT_SOURCES.items()}
+    counts = {k: float32(F.col(v)) for k, v in COUNT_SOURCES.items()}
 
     def legacy_size(arr: str) -> Column:
         return F.coalesce(F.array_size(arr), F.lit(-1))

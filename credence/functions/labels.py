@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from credence.functions.text import strip_space
+
 VERIFIED, UNVERIFIED = "verified", "unverified"
 
 
 def clean_label(c: Column) -> Column:
     """Trimmed, lower-cased label text, or NULL when it is not one of the two labels."""
-    t = F.lower(F.trim(c))
+    t = F.lower(strip_space(c))
     return F.when(t.isin(VERIFIED, UNVERIFIED), t)
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from credence.functions.text import tokenize
+from credence.functions.text import ENGLISH_STOP_WORDS, tokenize
 
 VOCAB_SIZE = 2048
 MIN_DOC_FREQ = 10
@@ -15,9 +15,9 @@ HASH_BUCKETS = 2000
 
 
 def stop_word_remover(input_col: str = "tokens", output_col: str = "filtered") -> StopWordsRemover:
-    """Spark's 181 English stop words, matched ignoring case."""
+    """The 181 English stop words, matched ignoring case."""
     return StopWordsRemover(inputCol=input_col, outputCol=output_col, caseSensitive=False,
-                            stopWords=StopWordsRemover.loadDefaultStopWords("english"))
+                            stopWords=list(ENGLISH_STOP_WORDS))
 
 
 def with_tokens(df: DataFrame, text_col: str = "full_text") -> DataFrame:
