@@ -1,0 +1,16 @@
+"""Every job with reference SQL returns exactly the rows the SQL states."""
+
+import pytest
+
+from credence.plans import jobs
+from credence.plans.reference_sql import available, reference_sql
+from tests.compare import assert_same, data_dir, duck
+
+TABLE_SETS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+@pytest.mark.parametrize("job", available())
+def test_job_matches_reference_sql(spark, job, tables):
+    folder = data_dir(tables)
+    assert_same(getattr(jobs, job)(spark, folder), duck(folder), reference_sql(job))
