@@ -19,6 +19,9 @@ FEATURES = [
     "followers_count", "friends_count", "statuses_count",
 ]
 
+# Post fields the features read; reductions carry only these.
+FEATURE_FIELDS = ["full_text", "retweet_count", "favorite_count", "geo", "entities", "user"]
+
 COUNT_SOURCES = {
     "retweet_count": "retweet_count",
     "favorite_count": "favorite_count",

@@ -110,39 +110,48 @@ def distinct_queries(requests: DataFrame) -> DataFrame:
         .where(F.length("query") > 0).distinct()
 
 
+# Post fields that matching and ranking read.
+SEARCH_FIELDS = ["lang", "full_text", "created_at", "retweet_count", "favorite_count", "retweeted_status",
+                 "entities"]
+
+
 def match_queries(current: DataFrame, queries: DataFrame) -> DataFrame:
     """All (query, id) pairs of current posts matching a table of normalized queries.
 
-    No pair of every query with every post is formed.  Tags and names are
-    equi-joined with the posts' exploded entities.  A phrase is joined on its
-    longest atom with the exploded atoms of each text, and only those
-    candidates are checked against the full phrase.  The query side is
-    broadcast when its size is proven small; otherwise the joins shuffle and
-    adaptive execution splits hot atoms.
+    No pair of every query with every post is formed.  Each post is exploded
+    once into keys: its lower-cased tags, its names and the atoms of its text.
+    A tag or name query is its key; a phrase query is keyed by its longest atom
+    and only those candidates are checked against the whole phrase.  The query
+    side is broadcast when its size is proven small; otherwise the join
+    shuffles and adaptive execution splits hot keys.
     """
-    kind = (F.when(F.col("query").startswith("#"), "tag")
-            .when(F.col("query").startswith("@"), "name").otherwise("phrase"))
-    q = queries.select("query", kind.alias("kind"))
-    rest = F.expr("substring(query, 2)")
-    tags = maybe_broadcast(q.where("kind = 'tag'").select("query", rest.alias("key")))
-    names = maybe_broadcast(q.where("kind = 'name'").select("query", rest.alias("key")))
+    kind = (F.when(F.col("query").startswith("#"), F.lit("tag"))
+            .when(F.col("query").startswith("@"), F.lit("name")).otherwise(F.lit("phrase")))
     longest = F.aggregate(
         T.match_atoms(F.col("query")), F.lit(""),
         lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc),
     )
-    phrases = maybe_broadcast(
-        q.where("kind = 'phrase'").select("query", longest.alias("atom"), T.phrase_pattern_col(F.col("query")).alias("pattern"))
+    keyed_queries = queries.select("query", kind.alias("kind")).select(
+        "query", "kind",
+        F.when(F.col("kind") == "phrase", longest).otherwise(F.expr("substring(query, 2)")).alias("key"),
+        F.when(F.col("kind") == "phrase", T.phrase_pattern_col(F.col("query"))).alias("pattern"),
     )
 
-    def exploded(arr: Column) -> DataFrame:
-        return current.select("id", F.explode(F.array_distinct(F.transform(arr, F.lower))).alias("key"))
+    def tagged(arr: Column, name: str) -> Column:
+        keys = F.array_distinct(F.coalesce(arr, F.array().cast("array<string>")))
+        return F.transform(keys, lambda k: F.struct(F.lit(name).alias("kind"), k.alias("key")))
 
-    tag_pairs = exploded(F.col("hashtags")).join(tags, "key").select("query", "id")
-    name_pairs = exploded(F.col("mentions")).join(names, "key").select("query", "id")
-    texts = current.select("id", F.lower(F.col("full_text")).alias("text")).where(F.col("text").isNotNull())
-    atoms = texts.select("id", "text", F.explode(T.match_atoms(F.col("text"))).alias("atom"))
-    phrase_pairs = atoms.join(phrases, "atom").where(F.regexp_like(F.col("text"), F.col("pattern")))
-    return tag_pairs.unionByName(name_pairs).unionByName(phrase_pairs.select("query", "id"))
+    text = F.lower(F.col("full_text"))
+    post_keys = F.concat(
+        tagged(F.transform("hashtags", F.lower), "tag"),
+        tagged(F.transform("mentions", F.lower), "name"),
+        tagged(F.when(text.isNotNull(), T.match_atoms(text)), "phrase"),
+    )
+    keyed_posts = current.select("id", text.alias("text"), F.explode(post_keys).alias("k")) \
+        .select("id", "text", "k.kind", "k.key")
+    pairs = keyed_posts.join(maybe_broadcast(keyed_queries), ["kind", "key"])
+    return pairs.where((F.col("kind") != "phrase") | F.regexp_like(F.col("text"), F.col("pattern"))) \
+        .select("query", "id")
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from credence.operators import history as H
 from credence.operators import search as S
 from credence.operators import text as TX
 from credence.operators import trends as TR
+from credence.functions.features import FEATURE_FIELDS
 from credence.operators.assemble import assemble_long
 from credence.operators.features import extract_features as features_of
 from credence.operators.features import load_training as validate_labels
@@ -80,11 +81,11 @@ def merge_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- features
 
 def extract_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features_of(latest_captures(_posts(spark, tables_dir)))
+    return features_of(latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS))
 
 
 def extract_features_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features_of(latest_captures(_posts(spark, tables_dir)), compat=True)
+    return features_of(latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS), compat=True)
 
 
 def load_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,8 +114,12 @@ def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- bag of words
 
+def _current_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_captures(_posts(spark, tables_dir), columns=["full_text"]).select("id", "full_text")
+
+
 def _current_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TX.with_filtered(latest_captures(_posts(spark, tables_dir)).select("id", "full_text"))
+    return TX.with_filtered(_current_texts(spark, tables_dir))
 
 
 def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,8 +127,7 @@ def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TX.with_tokens(latest_captures(_posts(spark, tables_dir)).select("id", "full_text")) \
-        .select("id", "tokens")
+    return TX.with_tokens(_current_texts(spark, tables_dir)).select("id", "tokens")
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +154,7 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, tables_dir: str, f: int = 0) -> DataFrame:
-    current = latest_captures(_posts(spark, tables_dir)).checkpoint()
+    current = latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS).checkpoint()
     vocab = _vocabulary(spark, tables_dir).checkpoint()
     counts = TX.count_terms(TX.with_filtered(current.select("id", "full_text")), vocab)
     return assemble_long(features_of(current), counts, f)
@@ -163,7 +167,7 @@ def search_posts(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUER
 
 
 def match_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = flat_current(_posts(spark, tables_dir))
+    current = flat_current(_posts(spark, tables_dir), columns=["full_text", "entities"])
     return S.match_queries(current, S.distinct_queries(_t(spark, tables_dir, "search_requests")))
 
 
@@ -187,15 +191,17 @@ def number_results(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QU
 
 
 def drop_retweets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.drop_retweets(latest_captures(_posts(spark, tables_dir))).select("id", "created_at")
+    current = latest_captures(_posts(spark, tables_dir), columns=["created_at", "retweeted_status"])
+    return S.drop_retweets(current).select("id", "created_at")
 
 
 def filter_language(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
-    return S.filter_language(latest_captures(_posts(spark, tables_dir)), lang).select("id", "lang")
+    current = latest_captures(_posts(spark, tables_dir), columns=["lang"])
+    return S.filter_language(current, lang).select("id", "lang")
 
 
 def session_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = flat_current(_posts(spark, tables_dir)).checkpoint()
+    current = flat_current(_posts(spark, tables_dir), columns=S.SEARCH_FIELDS).checkpoint()
     return S.session_results(current, _t(spark, tables_dir, "search_requests"))
 
 
@@ -245,7 +251,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request with scored, explained results; write them per request."""
     posts = _posts(spark, tables_dir)
     model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
-    current = flat_current(posts).checkpoint()
+    current = flat_current(posts, columns=S.SEARCH_FIELDS).checkpoint()
     out = SC.score_requests(spark, current, posts, _t(spark, tables_dir, "search_requests"), model)
     path = write_version(out, new_path(spark, "request_results"))
     return spark.read.parquet(path)
@@ -360,7 +366,8 @@ def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, _, terms = _sides_and_terms(spark, tables_dir)
     saved = M.save_model(spark, M.fit_model(train, 0, "tree", terms))
     loaded = M.load_model(spark, saved.path)
-    return loaded.transform(M.prepare(latest_captures(_posts(spark, tables_dir)))).select("id", "prediction")
+    current = latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS)
+    return loaded.transform(M.prepare(current)).select("id", "prediction")
 
 
 # ------------------------------------------------------------------ evaluation
@@ -487,7 +494,7 @@ def update_search_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     posts = _posts(spark, tables_dir)
     model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
-    current = flat_current(posts).checkpoint()
+    current = flat_current(posts, columns=S.SEARCH_FIELDS).checkpoint()
     requests = _t(spark, tables_dir, "search_requests")
     answered = SC.score_requests(spark, current, posts, requests, model)
     queries = S.valid_requests(requests).select("request_id", "query")

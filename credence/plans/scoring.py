@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from credence.functions.features import FEATURE_FIELDS
 from credence.operators import search as S
 from credence.operators.features import split_labelled
 from credence.plans.models import CredibilityModel, fit_model, load_model, prepare, save_model, score
@@ -41,7 +42,7 @@ def score_search(spark: SparkSession, posts: DataFrame, model: CredibilityModel,
 
 def score_store(spark: SparkSession, posts: DataFrame, model: CredibilityModel) -> DataFrame:
     """Score and explain every current post: id, prediction, probability, verdict, explanation."""
-    scored = score(spark, model, latest_captures(posts))
+    scored = score(spark, model, latest_captures(posts, columns=FEATURE_FIELDS))
     return scored.select("id", "prediction", F.col("score").alias("probability"), "verdict", "explanation")
 
 
@@ -60,7 +61,7 @@ def undelivered_posts(posts: DataFrame, cutoff: str) -> DataFrame:
     """
     cut = F.lit(cutoff).cast("timestamp_ntz")
     delivered = posts.where(F.col("fetched_at") <= cut).select("id").distinct()
-    return latest_captures(posts.join(delivered, "id", "left_anti"))
+    return latest_captures(posts.join(delivered, "id", "left_anti"), columns=FEATURE_FIELDS)
 
 
 def score_requests(spark: SparkSession, current_flat: DataFrame, posts: DataFrame, requests: DataFrame,
@@ -72,7 +73,7 @@ def score_requests(spark: SparkSession, current_flat: DataFrame, posts: DataFram
     """
     shown = S.session_results(current_flat, requests)
     ids = shown.select("id").distinct()
-    scored = score(spark, model, latest_captures(posts.join(ids, "id", "left_semi"))) \
+    scored = score(spark, model, latest_captures(posts.join(ids, "id", "left_semi"), columns=FEATURE_FIELDS)) \
         .select("id", "verdict", "explanation")
     return shown.join(scored, "id").select("request_id", "session_id", "page", "ordinal", "id",
                                            "verdict", "explanation")

@@ -16,13 +16,18 @@ from credence.session import maybe_broadcast
 POST_FIELDS = [f.name for f in schemas.POSTS.fields]
 
 
-def latest_captures(posts: DataFrame, where: Column | None = None) -> DataFrame:
+def latest_captures(posts: DataFrame, where: Column | None = None,
+                    columns: list[str] | None = None) -> DataFrame:
     """One row per post id: the capture with the greatest ``fetched_at``, nested layout.
 
     Rows equal in id and fetched_at are identical copies, so any one of them is
     the answer.  The reduction is a single hash-partitioned aggregation with a
     map-side partial step.
 
+    ``columns`` limits the post fields carried through the shuffle (``id`` and
+    ``fetched_at`` always come along), so a job that needs four fields does not
+    move whole posts.
+
     ``where`` is an optional predicate on the post's own columns that the caller
     will apply to the result anyway.  When given, only ids that have at least one
     matching capture are reduced: a small candidate set is broadcast to the scan
@@ -30,13 +35,14 @@ def latest_captures(posts: DataFrame, where: Column | None = None) -> DataFrame:
     ``id`` with the reduction.  The predicate is re-applied to the latest
     capture, so the result equals ``latest_captures(posts).where(where)``.
     """
-    rows = posts.select(*POST_FIELDS)
+    keep = POST_FIELDS if columns is None else [c for c in POST_FIELDS if c in ("id", "fetched_at") or c in columns]
+    rows = posts.select(*keep)
     if where is not None:
         candidates = rows.where(where).select("id").distinct()
         rows = rows.join(maybe_broadcast(candidates), "id", "left_semi")
     latest = (
         rows.groupBy("id")
-        .agg(F.max_by(F.struct(*[c for c in POST_FIELDS if c != "id"]), F.col("fetched_at")).alias("p"))
+        .agg(F.max_by(F.struct(*[c for c in keep if c != "id"]), F.col("fetched_at")).alias("p"))
         .select("id", "p.*")
     )
     return latest.where(where) if where is not None else latest
@@ -92,9 +98,17 @@ def nest_posts(flat: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return nested.select(*[F.col(f.name).cast(f.dataType) for f in schemas.POSTS.fields], *(extra or []))
 
 
-def current_posts(posts: DataFrame) -> DataFrame:
-    """The post store reduced to one flat row per post id, its latest capture."""
-    return flatten_posts(latest_captures(posts))
+def current_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The post store reduced to one flat row per post id, its latest capture.
+
+    With ``columns`` (store field names) only those fields are carried and the
+    flat columns derived from missing fields are NULL.
+    """
+    latest = latest_captures(posts, columns=columns)
+    for f in schemas.POSTS.fields:
+        if f.name not in latest.columns:
+            latest = latest.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return flatten_posts(latest)
 
 
 _WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
