@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.text import ENGLISH_STOP_WORDS, tokenize
+from credence.functions.vectors import vector_entries
 
 VOCAB_SIZE = 2048
 MIN_DOC_FREQ = 10
@@ -30,23 +30,21 @@ def with_filtered(df: DataFrame, text_col: str = "full_text") -> DataFrame:
     return stop_word_remover().transform(with_tokens(df, text_col))
 
 
-def term_frequencies(filtered: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per row key and distinct term with its number of occurrences."""
-    return filtered.select(*keys, F.explode(F.array_distinct("filtered")).alias("term"), "filtered") \
-        .select(*keys, "term", F.size(F.filter("filtered", lambda t: t == F.col("term"))).alias("count"))
-
-
 def fit_vocabulary(filtered: DataFrame, vocab_size: int = VOCAB_SIZE,
                    min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """The ``vocab_size`` most frequent terms found in at least ``min_doc_freq`` rows.
 
-    Every input row is a document (copies count).  Ties go to the smaller term
-    in code-point order, so the choice does not depend on partitioning.  One
-    partial/final aggregation, then a top-k that keeps only ``vocab_size`` rows
-    per task.
+    Every input row is a document (copies count).  Each row emits one record per
+    token (counting occurrences) and one per distinct token (counting
+    documents), so a single partial/final aggregation by term yields both
+    counts.  Ties go to the smaller term in code-point order, so the choice does
+    not depend on partitioning; the top-k keeps only ``vocab_size`` rows per task.
     """
-    per_doc = term_frequencies(filtered.select("filtered"), [])
-    stats = per_doc.groupBy("term").agg(F.sum("count").alias("term_count"), F.count("*").alias("doc_count"))
+    occurrences = F.transform("filtered", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("d")))
+    documents = F.transform(F.array_distinct("filtered"),
+                            lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("d")))
+    records = filtered.select(F.explode(F.concat(occurrences, documents)).alias("r")).select("r.*")
+    stats = records.groupBy("term").agg(F.sum("n").alias("term_count"), F.sum("d").alias("doc_count"))
     top = stats.where(F.col("doc_count") >= min_doc_freq) \
         .orderBy(F.desc("term_count"), F.asc("term")).limit(vocab_size)
     w = Window.orderBy(F.desc("term_count"), F.asc("term"))
@@ -64,15 +62,23 @@ def count_vectorizer(terms: list[str], input_col: str = "filtered", output_col:
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
 
 
-def count_terms(filtered: DataFrame, vocabulary: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def count_terms(filtered: DataFrame, terms: list[str], keys: list[str] | None = None) -> DataFrame:
     """Long-form term counts: one row per row key and vocabulary term present.
 
-    The vocabulary is bounded by its size cap, so it is broadcast.
+    MLlib's counter builds a sparse vector per row and its entries are read
+    back as rows, so counting needs no shuffle; the vocabulary (bounded by its
+    size cap) travels with the plan as a literal array.
     """
     keys = keys or ["id"]
-    tf = term_frequencies(filtered, keys)
-    vocab = F.broadcast(vocabulary.select("term_index", "term"))
-    return tf.join(vocab, "term").select(*keys, "term_index", "term", F.col("count").cast("double"))
+    if not terms:
+        return filtered.select(*keys, F.lit(None).cast("int").alias("term_index"),
+                               F.lit(None).cast("string").alias("term"), F.lit(None).cast("double").alias("count")) \
+            .limit(0)
+    counted = count_vectorizer(terms).transform(filtered)
+    names = F.array(*[F.lit(t) for t in terms])
+    cells = counted.select(*keys, F.explode(vector_entries(F.col("counts"))).alias("c"))
+    return cells.select(*keys, F.col("c.index").cast("int").alias("term_index"),
+                        F.element_at(names, F.col("c.index") + 1).alias("term"), F.col("c.value").alias("count"))
 
 
 def hashing_tf(filtered: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
@@ -82,11 +88,8 @@ def hashing_tf(filtered: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     modulo ``buckets`` made non-negative, as MLlib's HashingTF computes it.
     """
     hashed = HashingTF(inputCol="filtered", outputCol="hashed", numFeatures=buckets).transform(filtered)
-    arr = vector_to_array(F.col("hashed"))
-    cells = F.filter(F.transform(arr, lambda v, i: F.struct(i.alias("bucket"), v.alias("count"))),
-                     lambda s: s["count"] != 0)
-    return hashed.select("id", F.explode(cells).alias("c")).select(
-        "id", F.col("c.bucket").cast("int").alias("bucket"), F.col("c.count").alias("count"))
+    return hashed.select("id", F.explode(vector_entries(F.col("hashed"))).alias("c")).select(
+        "id", F.col("c.index").cast("int").alias("bucket"), F.col("c.value").alias("count"))
 
 
 def tf_idf(counts: DataFrame, documents: int) -> DataFrame:

@@ -139,8 +139,8 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab = _vocabulary(spark, tables_dir).checkpoint()
-    return TX.count_terms(_current_filtered(spark, tables_dir), vocab)
+    terms = TX.vocabulary_terms(_vocabulary(spark, tables_dir))
+    return TX.count_terms(_current_filtered(spark, tables_dir), terms)
 
 
 def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,15 +148,15 @@ def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab = _vocabulary(spark, tables_dir).checkpoint()
+    terms = TX.vocabulary_terms(_vocabulary(spark, tables_dir))
     filtered = _current_filtered(spark, tables_dir).checkpoint()
-    return TX.tf_idf(TX.count_terms(filtered, vocab), filtered.count())
+    return TX.tf_idf(TX.count_terms(filtered, terms), filtered.count())
 
 
 def assemble_features(spark: SparkSession, tables_dir: str, f: int = 0) -> DataFrame:
     current = latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS).checkpoint()
-    vocab = _vocabulary(spark, tables_dir).checkpoint()
-    counts = TX.count_terms(TX.with_filtered(current.select("id", "full_text")), vocab)
+    terms = TX.vocabulary_terms(_vocabulary(spark, tables_dir))
+    counts = TX.count_terms(TX.with_filtered(current.select("id", "full_text")), terms)
     return assemble_long(features_of(current), counts, f)
 
 
