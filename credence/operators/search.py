@@ -198,9 +198,12 @@ def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
         .select("query", "setting", "lang", "id", "is_retweet", first_key.alias("_k0"))
     )
     w = Window.partitionBy("query", "setting", "lang").orderBy("_k0", F.desc("id"))
+    # Filtering on row_number itself lets Spark keep only `depth` rows per group in
+    # each task before the shuffle (a partial window group limit).
     ranked = (
-        candidates.withColumn("rank", F.row_number().over(w) - 1)
-        .where(F.col("rank") < depth)
+        candidates.withColumn("_n", F.row_number().over(w))
+        .where(F.col("_n") <= depth)
+        .withColumn("rank", F.col("_n") - 1)
         .withColumn("page", (F.col("rank") / PAGE_SIZE).cast("int"))
         .where(~F.col("is_retweet"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ SPLIT_SALT = "credence:split"
 FOLD_SALT = "credence:fold"
 
 
+# Independent fits submitted at once; Spark runs their jobs side by side.
+CONCURRENT_FITS = 8
+
+
+def in_parallel(fn, items: list, workers: int = CONCURRENT_FITS) -> list:
+    """Apply ``fn`` to every item from a few driver threads, keeping the order.
+
+    Each call launches its own Spark jobs, so small fits stop waiting on one
+    another while the cluster has free slots.
+    """
+    if workers <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def side(id_col: str = "id") -> F.Column:
     """'train' or 'test' from a salted hash of the post id alone.
 
@@ -75,18 +92,19 @@ def cross_validate(spark: SparkSession, train: DataFrame, terms: list[str], f: i
     the train-side vocabulary.  Returns (rows per fold plus the mean as fold -1,
     mean AUC, refitted model).
     """
-    rows, aucs = [], []
-    for k in range(FOLDS):
+    def run_fold(k: int):
+        if k < 0:
+            return fit_model(train, f, clf, terms)
         model = fit_model(train.where(F.col("fold") != k), f, clf, terms)
         held = score_rows(model, train.where(F.col("fold") == k))
         p, n = E.class_counts(held)
-        auc = E.roc_auc_value(held, counts=(p, n))
-        rows.append((k, p + n, auc))
-        if auc is not None:
-            aucs.append(auc)
+        return (k, p + n, E.roc_auc_value(held, counts=(p, n)))
+
+    results = in_parallel(run_fold, list(range(FOLDS)) + [-1])
+    rows, final = results[:FOLDS], results[FOLDS]
+    aucs = [r[2] for r in rows if r[2] is not None]
     mean = sum(aucs) / len(aucs) if aucs else None
     rows.append((-1, sum(r[1] for r in rows), mean))
-    final = fit_model(train, f, clf, terms)
     return spark.createDataFrame(rows, "fold int, n_rows long, auc double"), mean, final
 
 
@@ -110,15 +128,16 @@ def ablation(spark: SparkSession, train: DataFrame, test: DataFrame, terms: list
     each pair is one fit and one scoring of the test side.  Naive Bayes is
     fitted only where every feature is non-negative, which holds for all sets.
     """
-    out = []
-    for f in sorted(FEATURE_SETS):
+    def run_pair(pair: tuple[int, str]):
+        f, clf = pair
         scalars, words = feature_set(f)
         width = len(scalars) + (len(terms) if words else 0)
-        for clf in classifiers:
-            model = fit_model(train, f, clf, terms)
-            m = evaluate(score_rows(model, test))
-            out.append((f, clf, width, m["auc"], m["accuracy"], m["precision"], m["recall"], m["f1"]))
-            log.info("feature set %s with %s: auc %s", f, clf, m["auc"])
+        model = fit_model(train, f, clf, terms)
+        m = evaluate(score_rows(model, test))
+        log.info("feature set %s with %s: auc %s", f, clf, m["auc"])
+        return (f, clf, width, m["auc"], m["accuracy"], m["precision"], m["recall"], m["f1"])
+
+    out = in_parallel(run_pair, [(f, clf) for f in sorted(FEATURE_SETS) for clf in classifiers])
     return spark.createDataFrame(out, "feature_set int, classifier string, n_features int, auc double, "
                                       "accuracy double, precision double, recall double, f1 double")
 
