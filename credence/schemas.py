@@ -49,14 +49,6 @@ RAW_POSTS = _struct(
     ("page", _I), ("payload", _S),
 )
 
-# A post as the search service sends it: created_at is text, ids are numbers.
-PAYLOAD = _struct(
-    ("id", _L), ("created_at", _S), ("lang", _S), ("full_text", _S),
-    ("retweet_count", _L), ("favorite_count", _L),
-    ("retweeted_status", _struct(("id", _L))),
-    ("geo", GEO), ("entities", ENTITIES), ("user", USER),
-)
-
 FEEDBACK = _struct(
     ("feedback_id", _L), ("post_id", _L), ("prediction", _D), ("change", _B), ("ts", _TS),
 )

@@ -135,35 +135,100 @@ def parse_service_time(text: Column) -> Column:
     return F.when(ok, ts)
 
 
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+class _Payload:
+    """Typed reads from a parsed JSON payload (a VARIANT).
+
+    A value is returned only when its JSON type matches the column: a quoted
+    count, a number in a text field or an object where a list belongs all read
+    as NULL, exactly as absent or null fields do.
+    """
+
+    def __init__(self, v: Column):
+        self.v = v
+
+    @staticmethod
+    def _kind(x: Column) -> Column:
+        return F.schema_of_variant(x)
+
+    def at(self, path: str, base: Column | None = None) -> Column:
+        return F.try_variant_get(self.v if base is None else base, path, "variant")
+
+    def long(self, path: str, base: Column | None = None) -> Column:
+        x = self.at(path, base)
+        return F.when(self._kind(x).isin(*_INTEGER_TYPES), F.try_variant_get(x, "$", "bigint"))
+
+    def text(self, path: str, base: Column | None = None) -> Column:
+        x = self.at(path, base)
+        return F.when(self._kind(x) == "STRING", F.try_variant_get(x, "$", "string"))
+
+    def flag(self, path: str, base: Column | None = None) -> Column:
+        x = self.at(path, base)
+        return F.when(self._kind(x) == "BOOLEAN", F.try_variant_get(x, "$", "boolean"))
+
+    def number(self, x: Column) -> Column:
+        kind = self._kind(x)
+        numeric = kind.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        return F.when(numeric, F.try_variant_get(x, "$", "double"))
+
+    def is_object(self, path: str) -> Column:
+        return F.coalesce(self._kind(self.at(path)).startswith("OBJECT"), F.lit(False))
+
+    def items(self, path: str) -> Column:
+        x = self.at(path)
+        return F.when(self._kind(x).startswith("ARRAY"), F.try_variant_get(x, "$", "array<variant>"))
+
+    def texts_of(self, path: str, field: str) -> Column:
+        return F.transform(self.items(path), lambda e: self.text(f"$.{field}", e))
+
+
 def parse_raw_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse raw captures into flat post rows and a quarantine of unreadable payloads.
 
     Returns ``(parsed, quarantine)``.  Repeated identical captures count once.  A
     payload is readable when it is a JSON object with an integer ``id``, a
-    service-format ``created_at`` and a ``user`` object.  Fields that are
-    absent, null or of the wrong JSON type (a quoted count) become NULL.
+    service-format ``created_at`` and a ``user`` object.  Each payload is parsed
+    once into Spark's VARIANT type and every field is read with a check of its
+    JSON type: absent, null or mistyped fields (a quoted count) become NULL.
     """
     raw = raw.dropDuplicates(["capture_id"])
-    keys = F.json_object_keys("payload")
-    j = F.from_json("payload", schemas.PAYLOAD)
-    checked = raw.select(
-        "capture_id", "fetched_at", keys.alias("keys"), j.alias("p"),
-        F.get_json_object("payload", "$.user").alias("user_json"),
-    ).withColumn("created", parse_service_time(F.col("p.created_at")))
+    j = _Payload(F.col("v"))
+    parsed = raw.select("capture_id", "fetched_at", F.try_parse_json(F.col("payload")).alias("v"))
+    created = parse_service_time(j.text("$.created_at"))
     reason = (
-        F.when(F.col("keys").isNull(), F.lit("not a JSON object"))
-        .when(F.col("p.id").isNull(), F.lit("no integer id"))
-        .when(F.col("created").isNull(), F.lit("no readable created_at"))
-        .when(~F.coalesce(F.ltrim(F.col("user_json")).startswith("{"), F.lit(False)), F.lit("no user object"))
+        F.when(~F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False)),
+               F.lit("not a JSON object"))
+        .when(j.long("$.id").isNull(), F.lit("no integer id"))
+        .when(created.isNull(), F.lit("no readable created_at"))
+        .when(~j.is_object("$.user"), F.lit("no user object"))
     )
-    checked = checked.withColumn("reason", reason)
+    checked = parsed.withColumn("reason", reason)
     quarantine = checked.where(F.col("reason").isNotNull()).select("capture_id", "reason")
+    coords = j.items("$.geo.coordinates")
     good = checked.where(F.col("reason").isNull()).select(
         "capture_id",
-        F.col("p.id").alias("id"), F.col("created").alias("created_at"), "fetched_at",
-        *[F.col(f"p.{c}").alias(c) for c in POST_FIELDS if c not in ("id", "created_at", "fetched_at")],
+        j.long("$.id").alias("id"), created.alias("created_at"), "fetched_at",
+        j.text("$.lang").alias("lang"), j.text("$.full_text").alias("full_text"),
+        j.long("$.retweet_count").alias("retweet_count"), j.long("$.favorite_count").alias("favorite_count"),
+        j.long("$.retweeted_status.id").alias("retweet_of"),
+        j.text("$.geo.type").alias("geo_type"),
+        F.transform(coords, j.number).alias("geo_coordinates"),
+        j.texts_of("$.entities.urls", "url").alias("urls"),
+        j.texts_of("$.entities.hashtags", "text").alias("hashtags"),
+        j.texts_of("$.entities.user_mentions", "screen_name").alias("mentions"),
+        j.texts_of("$.entities.media", "type").alias("media_types"),
+        j.long("$.user.id").alias("user_id"), j.text("$.user.screen_name").alias("user_screen_name"),
+        j.text("$.user.description").alias("user_description"), j.text("$.user.url").alias("user_url"),
+        j.long("$.user.followers_count").alias("user_followers_count"),
+        j.long("$.user.friends_count").alias("user_friends_count"),
+        j.long("$.user.statuses_count").alias("user_statuses_count"),
+        j.flag("$.user.verified").alias("user_verified"),
+        j.flag("$.user.default_profile").alias("user_default_profile"),
+        j.flag("$.user.default_profile_image").alias("user_default_profile_image"),
     )
-    return flatten_posts(good, keep=["capture_id"]), quarantine
+    return good, quarantine
 
 
 def merge_posts(posts: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -182,3 +182,32 @@ def test_score_requests_follow_session_results(spark, sf001):
     verdicts = {}
     for r in scored:
         assert verdicts.setdefault(r["id"], r["verdict"]) == r["verdict"]
+
+
+def test_ingest_reads_mistyped_fields_as_null(spark):
+    # Made-up captures for the test, each breaking one typing rule.
+    ok_time = "Tue Sep 01 02:46:33 +0000 2026"
+    payloads = [
+        {"id": 1, "created_at": ok_time, "user": {"id": 7, "screen_name": 5, "verified": "true"}, "full_text": 12,
+         "lang": ["en"], "retweet_count": "3", "favorite_count": 4.0},
+        {"id": 2, "created_at": ok_time, "user": {}, "entities": {"urls": {"url": "x"}, "hashtags": [1, {"text": "a"}, {"text": None}]},
+         "geo": {"type": "Point", "coordinates": [1, 2.5, "3"]}, "retweeted_status": {"id": "9"}},
+        {"id": 2 ** 64, "created_at": ok_time, "user": {}},
+        {"id": 3, "created_at": "Tue Sep 01 02:46:33 +0100 2026", "user": {}},
+        {"id": 4, "created_at": ok_time, "user": "me"},
+        {"id": 5, "created_at": "Tue Feb 30 02:46:33 +0000 2026", "user": {}},
+        {"id": 6, "created_at": ok_time, "user": {"description": "café — \"quoted\"\n"}, "full_text": "🔥 fire"},
+    ]
+    texts = [json.dumps(p) for p in payloads] + ["", "[1, 2]", '{"id": 7', None]
+    rows = [(i, datetime(2026, 9, 2), "q", "top", 0, t) for i, t in enumerate(texts)]
+    raw = spark.createDataFrame(rows, "capture_id long, fetched_at timestamp_ntz, query string, result_type string, "
+                                      "page int, payload string")
+    parsed, bad = parse_raw_posts(raw)
+    expected = {}
+    for i, t in enumerate(texts):
+        row = parse_by_hand(t)
+        if row is not None:
+            expected[i] = (i, row[0], row[1], datetime(2026, 9, 2), *row[2:])
+    got = rows_of_spark(parsed)
+    assert got == [tuple(tuple(x) if isinstance(x, list) else x for x in expected[k]) for k in sorted(expected)]
+    assert {r["capture_id"] for r in bad.collect()} == set(range(len(texts))) - set(expected)
