@@ -178,7 +178,7 @@ def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
     shuffle.  Requests then pick their page by an equi-join; ``ordinal``
     numbers the shown posts within a session by page, request and position.
     """
-    reqs = valid_requests(requests).cache()
+    reqs = valid_requests(requests)
     deepest = reqs.agg(F.max("page")).first()[0]
     if deepest is None or deepest < 0:
         return reqs.select("session_id", "request_id", "page").withColumn("ordinal", F.lit(0)) \

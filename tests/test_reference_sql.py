@@ -14,3 +14,9 @@ TABLE_SETS = ["sf0.01", "odd"]
 def test_job_matches_reference_sql(spark, job, tables):
     folder = data_dir(tables)
     assert_same(getattr(jobs, job)(spark, folder), duck(folder), reference_sql(job))
+
+
+@pytest.mark.parametrize("stream,batch", [("feedback_stream", "feedback_to_training"),
+                                          ("search_counts_stream", "rollup_searches")])
+def test_stream_jobs_end_where_the_batch_sql_does(spark, sf001, stream, batch):
+    assert_same(getattr(jobs, stream)(spark, sf001), duck(sf001), reference_sql(batch))
