@@ -34,17 +34,16 @@ def fit_vocabulary(filtered: DataFrame, vocab_size: int = VOCAB_SIZE,
                    min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """The ``vocab_size`` most frequent terms found in at least ``min_doc_freq`` rows.
 
-    Every input row is a document (copies count).  Each row emits one record per
-    token (counting occurrences) and one per distinct token (counting
-    documents), so a single partial/final aggregation by term yields both
-    counts.  Ties go to the smaller term in code-point order, so the choice does
+    Every input row is a document (copies count).  Each token occurrence is one
+    record, flagged when it is the first occurrence in its row, so a single
+    partial/final aggregation by term yields both counts.  Ties go to the smaller term in code-point order, so the choice does
     not depend on partitioning; the top-k keeps only ``vocab_size`` rows per task.
     """
-    occurrences = F.transform("filtered", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("d")))
-    documents = F.transform(F.array_distinct("filtered"),
-                            lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("d")))
-    records = filtered.select(F.explode(F.concat(occurrences, documents)).alias("r")).select("r.*")
-    stats = records.groupBy("term").agg(F.sum("n").alias("term_count"), F.sum("d").alias("doc_count"))
+    # A token starts a document's count when it is the token's first position in that row.
+    tokens = filtered.select(F.posexplode("filtered").alias("pos", "term"), "filtered")
+    records = tokens.select("term", (F.array_position("filtered", F.col("term")) == F.col("pos") + 1)
+                            .cast("int").alias("first"))
+    stats = records.groupBy("term").agg(F.count("*").alias("term_count"), F.sum("first").alias("doc_count"))
     top = stats.where(F.col("doc_count") >= min_doc_freq) \
         .orderBy(F.desc("term_count"), F.asc("term")).limit(vocab_size)
     w = Window.orderBy(F.desc("term_count"), F.asc("term"))

@@ -173,12 +173,14 @@ class _Payload:
         numeric = kind.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
         return F.when(numeric, F.try_variant_get(x, "$", "double"))
 
-    def is_object(self, path: str) -> Column:
-        return F.coalesce(self._kind(self.at(path)).startswith("OBJECT"), F.lit(False))
+    @staticmethod
+    def object_test(x: Column) -> Column:
+        """True for a JSON object: only an object converts to a struct."""
+        return F.try_variant_get(x, "$", "struct<>").isNotNull()
 
     def items(self, path: str) -> Column:
-        x = self.at(path)
-        return F.when(self._kind(x).startswith("ARRAY"), F.try_variant_get(x, "$", "array<variant>"))
+        """The elements of a JSON list; NULL for anything else."""
+        return F.try_variant_get(self.at(path), "$", "array<variant>")
 
     def texts_of(self, path: str, field: str) -> Column:
         return F.transform(self.items(path), lambda e: self.text(f"$.{field}", e))
@@ -192,42 +194,48 @@ def parse_raw_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     service-format ``created_at`` and a ``user`` object.  Each payload is parsed
     once into Spark's VARIANT type and every field is read with a check of its
     JSON type: absent, null or mistyped fields (a quoted count) become NULL.
+    Nested objects are extracted once and fields are read relative to them, all
+    in one projection, so nothing is parsed or navigated twice.
     """
     raw = raw.dropDuplicates(["capture_id"])
     j = _Payload(F.col("v"))
     parsed = raw.select("capture_id", "fetched_at", F.try_parse_json(F.col("payload")).alias("v"))
-    created = parse_service_time(j.text("$.created_at"))
-    reason = (
-        F.when(~F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False)),
-               F.lit("not a JSON object"))
-        .when(j.long("$.id").isNull(), F.lit("no integer id"))
-        .when(created.isNull(), F.lit("no readable created_at"))
-        .when(~j.is_object("$.user"), F.lit("no user object"))
+    nested = parsed.select(
+        "capture_id", "fetched_at", "v",
+        j.at("$.user").alias("u"), j.at("$.entities").alias("e"), j.at("$.geo").alias("g"),
     )
-    checked = parsed.withColumn("reason", reason)
-    quarantine = checked.where(F.col("reason").isNotNull()).select("capture_id", "reason")
-    coords = j.items("$.geo.coordinates")
-    good = checked.where(F.col("reason").isNull()).select(
-        "capture_id",
-        j.long("$.id").alias("id"), created.alias("created_at"), "fetched_at",
+    u, e, g = F.col("u"), F.col("e"), F.col("g")
+    fields = nested.select(
+        "capture_id", "fetched_at",
+        _Payload.object_test(F.col("v")).alias("_object"), _Payload.object_test(u).alias("_user"),
+        j.long("$.id").alias("id"), parse_service_time(j.text("$.created_at")).alias("created_at"),
         j.text("$.lang").alias("lang"), j.text("$.full_text").alias("full_text"),
         j.long("$.retweet_count").alias("retweet_count"), j.long("$.favorite_count").alias("favorite_count"),
         j.long("$.retweeted_status.id").alias("retweet_of"),
-        j.text("$.geo.type").alias("geo_type"),
-        F.transform(coords, j.number).alias("geo_coordinates"),
-        j.texts_of("$.entities.urls", "url").alias("urls"),
-        j.texts_of("$.entities.hashtags", "text").alias("hashtags"),
-        j.texts_of("$.entities.user_mentions", "screen_name").alias("mentions"),
-        j.texts_of("$.entities.media", "type").alias("media_types"),
-        j.long("$.user.id").alias("user_id"), j.text("$.user.screen_name").alias("user_screen_name"),
-        j.text("$.user.description").alias("user_description"), j.text("$.user.url").alias("user_url"),
-        j.long("$.user.followers_count").alias("user_followers_count"),
-        j.long("$.user.friends_count").alias("user_friends_count"),
-        j.long("$.user.statuses_count").alias("user_statuses_count"),
-        j.flag("$.user.verified").alias("user_verified"),
-        j.flag("$.user.default_profile").alias("user_default_profile"),
-        j.flag("$.user.default_profile_image").alias("user_default_profile_image"),
+        j.text("$.type", g).alias("geo_type"),
+        F.transform(_Payload(g).items("$.coordinates"), j.number).alias("geo_coordinates"),
+        _Payload(e).texts_of("$.urls", "url").alias("urls"),
+        _Payload(e).texts_of("$.hashtags", "text").alias("hashtags"),
+        _Payload(e).texts_of("$.user_mentions", "screen_name").alias("mentions"),
+        _Payload(e).texts_of("$.media", "type").alias("media_types"),
+        j.long("$.id", u).alias("user_id"), j.text("$.screen_name", u).alias("user_screen_name"),
+        j.text("$.description", u).alias("user_description"), j.text("$.url", u).alias("user_url"),
+        j.long("$.followers_count", u).alias("user_followers_count"),
+        j.long("$.friends_count", u).alias("user_friends_count"),
+        j.long("$.statuses_count", u).alias("user_statuses_count"),
+        j.flag("$.verified", u).alias("user_verified"),
+        j.flag("$.default_profile", u).alias("user_default_profile"),
+        j.flag("$.default_profile_image", u).alias("user_default_profile_image"),
     )
+    reason = (
+        F.when(~F.col("_object"), F.lit("not a JSON object"))
+        .when(F.col("id").isNull(), F.lit("no integer id"))
+        .when(F.col("created_at").isNull(), F.lit("no readable created_at"))
+        .when(~F.col("_user"), F.lit("no user object"))
+    )
+    checked = fields.withColumn("reason", reason)
+    quarantine = checked.where(F.col("reason").isNotNull()).select("capture_id", "reason")
+    good = checked.where(F.col("reason").isNull()).select("capture_id", *schemas.FLAT_POST_COLUMNS)
     return good, quarantine
 
 
