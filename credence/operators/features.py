@@ -9,12 +9,6 @@ from credence.functions.features import FEATURES, compat_feature_columns, featur
 from credence.functions.labels import clean_label, label_index
 
 
-def with_features(posts: DataFrame, compat: bool = False) -> DataFrame:
-    """Append the feature columns to rows in the store layout."""
-    cols = compat_feature_columns() if compat else feature_columns()
-    return posts.select("*", *[c.alias(n) for n, c in cols.items()])
-
-
 def extract_features(posts: DataFrame, compat: bool = False) -> DataFrame:
     """``id`` and the twenty features of each row in the store layout, one select."""
     cols = compat_feature_columns() if compat else feature_columns()
@@ -48,5 +42,5 @@ def training_features(valid: DataFrame) -> DataFrame:
                         *[c.alias(n) for n, c in cols.items()])
 
 
-__all__ = ["FEATURES", "with_features", "extract_features", "split_labelled", "load_training",
+__all__ = ["FEATURES", "extract_features", "split_labelled", "load_training",
            "training_features"]

@@ -35,7 +35,7 @@ from credence.plans import training as TN
 from credence.session import list_dirs, new_path
 from credence.sources.posts import (current_posts as flat_current, flatten_posts, latest_captures,
                                     merge_posts as merged_store, parse_raw_posts)
-from credence.sources.tables import read_table, write_version
+from credence.sources.tables import latest_version, read_table, write_version
 from credence.streaming import jobs as ST
 
 log = logging.getLogger(__name__)
@@ -74,8 +74,9 @@ def ingest_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert parsed captures into the store: a new store version, swapped in atomically."""
     parsed, _ = parse_raw_posts(_t(spark, tables_dir, "raw_posts"))
-    path = write_version(merged_store(_posts(spark, tables_dir), parsed), new_path(spark, "post_store"))
-    return flatten_posts(spark.read.schema(schemas.POSTS).parquet(path))
+    store = new_path(spark, "post_store")
+    write_version(merged_store(_posts(spark, tables_dir), parsed), store)
+    return flatten_posts(spark.read.schema(schemas.POSTS).parquet(latest_version(spark, store)))
 
 
 # -------------------------------------------------------------------- features

@@ -72,10 +72,6 @@ class CredibilityModel:
     def names(self) -> list[str]:
         return feature_names(self.feature_set, self.terms)
 
-    @property
-    def uses_words(self) -> bool:
-        return feature_set(self.feature_set)[1] and bool(self.terms)
-
     def transform(self, prepared: DataFrame) -> DataFrame:
         """Apply the pipeline; adds ``score`` (the class-1 confidence) and ``prediction``."""
         out = self.pipeline.transform(prepared)
