@@ -139,24 +139,29 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _vocabulary(spark, tables_dir)
 
 
-def count_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    terms = TX.vocabulary_terms(_vocabulary(spark, tables_dir))
-    return TX.count_terms(_current_filtered(spark, tables_dir), terms)
+def _terms(spark: SparkSession, tables_dir: str, terms: list[str] | None) -> list[str]:
+    """A frozen vocabulary when given (for example a loaded model's), else one fitted on training."""
+    return list(terms) if terms is not None else TX.vocabulary_terms(_vocabulary(spark, tables_dir))
+
+
+def count_vectorize(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
+    return TX.count_terms(_current_filtered(spark, tables_dir), _terms(spark, tables_dir, terms))
 
 
 def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TX.hashing_tf(_current_filtered(spark, tables_dir))
 
 
-def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    terms = TX.vocabulary_terms(_vocabulary(spark, tables_dir))
+def tf_idf(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
+    terms = _terms(spark, tables_dir, terms)
     filtered = _current_filtered(spark, tables_dir).checkpoint()
     return TX.tf_idf(TX.count_terms(filtered, terms), filtered.count())
 
 
-def assemble_features(spark: SparkSession, tables_dir: str, f: int = 0) -> DataFrame:
+def assemble_features(spark: SparkSession, tables_dir: str, f: int = 0,
+                      terms: list[str] | None = None) -> DataFrame:
     current = latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS).checkpoint()
-    terms = TX.vocabulary_terms(_vocabulary(spark, tables_dir))
+    terms = _terms(spark, tables_dir, terms)
     counts = TX.count_terms(TX.with_filtered(current.select("id", "full_text")), terms)
     return assemble_long(features_of(current), counts, f)
 

@@ -159,3 +159,13 @@ def test_ablation_covers_every_pair(spark, odd):
     for r in rows:
         for k in ("auc", "accuracy", "precision", "recall", "f1"):
             assert r[k] is None or 0 <= r[k] <= 1
+
+
+def test_folds_hold_a_fifth_of_ids_each(spark):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    ids = TN.split_ids(split_labelled(read_table(spark, folder, "training"))[0]).where("side = 'train'")
+    shares = ids.groupBy(TN.fold().alias("fold")).count().collect()
+    total = sum(r["count"] for r in shares)
+    assert sorted(r["fold"] for r in shares) == [0, 1, 2, 3, 4]
+    assert all(abs(r["count"] / total - 0.2) <= 0.03 for r in shares)
