@@ -22,7 +22,7 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(job: str) -> str:
-    """The reference SQL of one job, ready for DuckDB."""
+def expected_sql(job: str) -> str:
+    """The expected-result SQL of one job, ready for DuckDB."""
     text = (resources.files("credence.plans") / "sql" / f"{job}.sql").read_text()
     return text.replace("{STOP_WORDS}", _stop_words_literal())

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL as row multisets."""
+"""Helpers to compare a Spark result with DuckDB expected SQL as row multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions or stated bounds."""
+"""Jobs without expected SQL, checked against plain-Python versions or stated bounds."""
 
 import json
 import re

@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns exactly the rows the SQL states."""
+"""Every job with expected SQL returns exactly the rows the SQL states."""
 
 import pytest
 
 from credence.plans import jobs
-from credence.plans.reference_sql import available, reference_sql
+from credence.plans.expected_sql import available, expected_sql
 from tests.compare import assert_same, data_dir, duck
 
 TABLE_SETS = ["sf0.01", "odd"]
@@ -11,12 +11,12 @@ TABLE_SETS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("tables", TABLE_SETS)
 @pytest.mark.parametrize("job", available())
-def test_job_matches_reference_sql(spark, job, tables):
+def test_job_matches_expected_sql(spark, job, tables):
     folder = data_dir(tables)
-    assert_same(getattr(jobs, job)(spark, folder), duck(folder), reference_sql(job))
+    assert_same(getattr(jobs, job)(spark, folder), duck(folder), expected_sql(job))
 
 
 @pytest.mark.parametrize("stream,batch", [("feedback_stream", "feedback_to_training"),
                                           ("search_counts_stream", "rollup_searches")])
 def test_stream_jobs_end_where_the_batch_sql_does(spark, sf001, stream, batch):
-    assert_same(getattr(jobs, stream)(spark, sf001), duck(sf001), reference_sql(batch))
+    assert_same(getattr(jobs, stream)(spark, sf001), duck(sf001), expected_sql(batch))

@@ -13,7 +13,7 @@ from credence.operators.text import hashing_tf, with_filtered
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Plain MurmurHash3 x86 32-bit, as a brute-force reference."""
+    """Plain MurmurHash3 x86 32-bit, as a brute-force check."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF
     n = len(data) // 4
     for i in range(n):
