@@ -76,7 +76,8 @@ class CredibilityModel:
         """Apply the pipeline; adds ``score`` (the class-1 confidence) and ``prediction``."""
         out = self.pipeline.transform(prepared)
         col = "rawPrediction" if self.classifier == "svc" else "probability"
-        return out.withColumn("score", vector_to_array(F.col(col))[1])
+        # A model fitted on one class has a one-element vector; its class-1 score is then NULL.
+        return out.withColumn("score", F.try_element_at(vector_to_array(F.col(col)), F.lit(2)))
 
 
 def build_pipeline(f: int, clf: str, terms: list[str]) -> Pipeline:

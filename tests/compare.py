@@ -12,9 +12,16 @@ TABLES = ["posts", "raw_posts", "training", "feedback", "searches", "search_requ
 
 
 def data_dir(name: str) -> str:
-    """Folder of one table set below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+    """Folder of one table set below TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd).
+
+    The small 'odd' set of damaged rows is optional; tests on it skip when it is absent.
+    """
+    import pytest
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no table set {name!r} below TEST_DATA_DIR")
+    return folder
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

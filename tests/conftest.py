@@ -26,4 +26,6 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    from tests.compare import data_dir
+
+    return data_dir("odd")

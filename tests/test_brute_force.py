@@ -73,8 +73,8 @@ def parse_by_hand(payload):
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_ingest_matches_plain_python(spark, tables):
-    import os
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    from tests.compare import data_dir
+    folder = data_dir(tables)
     raw = read_table(spark, folder, "raw_posts")
     parsed, bad = parse_raw_posts(raw)
     expected, quarantined = {}, set()

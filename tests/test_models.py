@@ -169,3 +169,11 @@ def test_folds_hold_a_fifth_of_ids_each(spark):
     total = sum(r["count"] for r in shares)
     assert sorted(r["fold"] for r in shares) == [0, 1, 2, 3, 4]
     assert all(abs(r["count"] / total - 0.2) <= 0.03 for r in shares)
+
+
+def test_single_class_training_still_scores(spark, sf001):
+    valid = split_labelled(read_table(spark, sf001, "training"))[0].where("label = 0")
+    model = M.save_model(spark, M.fit_model(M.prepare(valid), 9, "tree"))
+    out = M.score(spark, model, latest_captures(read_table(spark, sf001, "posts"))).select(
+        "prediction", "verdict", "explanation").distinct().collect()
+    assert [(r["prediction"], r["verdict"], r["explanation"]) for r in out] == [(0.0, "uncredible", "")]
