@@ -12,37 +12,37 @@ ROWS_PER_RANGE = 1_000_000
 
 
 def global_position(df: DataFrame, keys: list[Column], name: str = "rank",
-                    single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                    single_task_rows: int = SINGLE_TASK_ROWS, weight: str | None = None) -> DataFrame:
     """Add ``name``: each row's 0-based position when sorted ascending by ``keys``.
 
-    ``keys`` must form a total order (end with a unique column), so positions
-    are deterministic.  Small inputs are numbered in one ordered window.  Large
-    ones are range-partitioned on the keys, sorted within partitions and
-    checkpointed to the shared folder (so the partition contents are fixed and
-    survive executor loss); a row's position is then its index inside its
-    partition plus the number of rows in all earlier partitions, computed from
-    one count per partition.
+    With ``weight``, the position is the sum of that column over all earlier
+    rows (a prefix sum) instead of their number.  ``keys`` must form a total
+    order (end with a unique column), so positions are deterministic.
+
+    Small inputs are numbered in one ordered window.  Large ones are
+    range-partitioned on the keys, sorted within partitions and checkpointed to
+    the shared folder (so the partition contents are fixed and survive executor
+    loss); a row's position is then its prefix inside its partition plus the
+    total of all earlier partitions, computed from one total per partition.
     """
+    w_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     n = df.count()
     if n <= single_task_rows:
-        w = Window.orderBy(*keys)
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
+        running = F.sum(w_col).over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0))
+        return df.withColumn(name, (running - w_col).cast("long"))
     parts = max(2, -(-n // ROWS_PER_RANGE))
     key_names = [f"_k{i}" for i in range(len(keys))]
-    keyed = df.select("*", *[k.alias(a) for k, a in zip(keys, key_names)])
+    keyed = df.select("*", *[k.alias(a) for k, a in zip(keys, key_names)], w_col.alias("_w"))
     ordered = keyed.repartitionByRange(parts, *key_names).sortWithinPartitions(*key_names).checkpoint()
-    located = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
-    ).withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
-    sizes = located.groupBy("_part").count()
-    offsets = sizes.select(
-        "_part",
-        (F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_offset"),
-    )
+    located = ordered.select("*", F.spark_partition_id().alias("_part"),
+                             F.monotonically_increasing_id().alias("_mono"))
+    inside = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)
+    local = located.withColumn("_local", F.sum("_w").over(inside) - F.col("_w"))
+    totals = located.groupBy("_part").agg(F.sum("_w").alias("_total"))
+    offsets = totals.select(
+        "_part", (F.sum("_total").over(Window.orderBy("_part")) - F.col("_total")).alias("_offset"))
     return (
-        located.join(F.broadcast(offsets), "_part")
+        local.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_offset") + F.col("_local"))
-        .drop("_part", "_mono", "_local", "_offset", *key_names)
+        .drop("_part", "_mono", "_local", "_offset", "_w", *key_names)
     )

@@ -214,8 +214,25 @@ def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
         (F.col("r.query") == F.col("k.query")) & (F.col("r.setting") == F.col("k.setting"))
         & F.col("r.lang").eqNullSafe(F.col("k.lang")) & (F.col("r.page") == F.col("k.page")),
     ).select("r.session_id", "r.request_id", "r.page", "k.rank", "k.id")
-    order = Window.partitionBy("session_id").orderBy("page", "request_id", "rank")
-    return shown.select(
+    return number_within_sessions(shown)
+
+
+def number_within_sessions(shown: DataFrame) -> DataFrame:
+    """``ordinal``: position of each shown post in its session, by page, request and rank.
+
+    A session can be arbitrarily large, so it is never windowed whole.  Each
+    request shows at most a page of posts; requests are placed by a distributed
+    prefix sum of their sizes in (session, page, request) order, and posts are
+    numbered only within their request.
+    """
+    blocks = shown.groupBy("session_id", "page", "request_id").agg(F.count("*").alias("_size"))
+    placed = global_position(blocks, [F.col("session_id"), F.col("page"), F.col("request_id")],
+                             name="_start", weight="_size")
+    first = placed.groupBy("session_id").agg(F.min("_start").alias("_session_start"))
+    offsets = placed.join(first, "session_id").select(
+        "request_id", (F.col("_start") - F.col("_session_start")).alias("_offset"))
+    within = Window.partitionBy("request_id").orderBy("rank")
+    return shown.join(offsets, "request_id").select(
         "session_id", "request_id", "page",
-        (F.row_number().over(order) - 1).cast("int").alias("ordinal"), "id",
+        (F.col("_offset") + F.row_number().over(within) - 1).cast("int").alias("ordinal"), "id",
     )

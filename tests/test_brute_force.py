@@ -211,3 +211,23 @@ def test_ingest_reads_mistyped_fields_as_null(spark):
     got = rows_of_spark(parsed)
     assert got == [tuple(tuple(x) if isinstance(x, list) else x for x in expected[k]) for k in sorted(expected)]
     assert {r["capture_id"] for r in bad.collect()} == set(range(len(texts))) - set(expected)
+
+
+def test_weighted_positions_on_the_split_path(spark):
+    import credence.operators.ranking as R
+    df = spark.range(3000).select(F.col("id"), (F.col("id") % 7 + 1).alias("w"), (F.col("id") % 5).alias("g"))
+    keys = [F.col("g"), F.col("id")]
+    small = {r["id"]: r["pos"] for r in global_position(df, keys, name="pos", weight="w").collect()}
+    old = R.ROWS_PER_RANGE
+    R.ROWS_PER_RANGE = 400
+    try:
+        split = {r["id"]: r["pos"] for r in
+                 global_position(df, keys, name="pos", weight="w", single_task_rows=10).collect()}
+    finally:
+        R.ROWS_PER_RANGE = old
+    rows = sorted(((i % 5, i), i % 7 + 1) for i in range(3000))
+    expected, total = {}, 0
+    for (_, i), w in rows:
+        expected[i] = total
+        total += w
+    assert small == expected and split == expected
