@@ -214,7 +214,8 @@ def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
         (F.col("r.query") == F.col("k.query")) & (F.col("r.setting") == F.col("k.setting"))
         & F.col("r.lang").eqNullSafe(F.col("k.lang")) & (F.col("r.page") == F.col("k.page")),
     ).select("r.session_id", "r.request_id", "r.page", "k.rank", "k.id")
-    return number_within_sessions(shown)
+    # Materialized once in the shared folder: numbering reads it twice.
+    return number_within_sessions(shown.checkpoint())
 
 
 def number_within_sessions(shown: DataFrame) -> DataFrame:
