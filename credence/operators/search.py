@@ -169,21 +169,14 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
-    """Replay every reader session: the non-retweet results shown for each request.
+def ranked_results(current: DataFrame, reqs: DataFrame, depth: int) -> DataFrame:
+    """The first ``depth`` results of every distinct (query, order, language) of ``reqs``.
 
-    ``current`` is the flat current-post table.  Each distinct (query, order,
-    language) is matched once and ranked only as deep as the deepest page any
-    request asks for, so Spark keeps a bounded top-k per combination before the
-    shuffle.  Requests then pick their page by an equi-join; ``ordinal``
-    numbers the shown posts within a session by page, request and position.
+    Each combination is matched once and ranked; filtering on the row number
+    lets Spark keep only ``depth`` rows per group in each task before the
+    shuffle (a partial window group limit), so a hot query is never gathered
+    whole.  Retweets are removed after ranking, as paging requires.
     """
-    reqs = valid_requests(requests)
-    deepest = reqs.agg(F.max("page")).first()[0]
-    if deepest is None or deepest < 0:
-        return reqs.select("session_id", "request_id", "page").withColumn("ordinal", F.lit(0)) \
-            .withColumn("id", F.lit(None).cast("long")).limit(0)
-    depth = PAGE_SIZE * (int(deepest) + 1)
     combos = reqs.select("query", "setting", "lang").distinct()
     pairs = match_queries(current, reqs.select("query").where(F.length("query") > 0).distinct())
     popularity = F.coalesce(F.col("retweet_count"), F.lit(0)) + F.coalesce(F.col("favorite_count"), F.lit(0))
@@ -198,15 +191,29 @@ def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
         .select("query", "setting", "lang", "id", "is_retweet", first_key.alias("_k0"))
     )
     w = Window.partitionBy("query", "setting", "lang").orderBy("_k0", F.desc("id"))
-    # Filtering on row_number itself lets Spark keep only `depth` rows per group in
-    # each task before the shuffle (a partial window group limit).
-    ranked = (
+    return (
         candidates.withColumn("_n", F.row_number().over(w))
         .where(F.col("_n") <= depth)
         .withColumn("rank", F.col("_n") - 1)
         .withColumn("page", (F.col("rank") / PAGE_SIZE).cast("int"))
         .where(~F.col("is_retweet"))
     )
+
+
+def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
+    """Replay every reader session: the non-retweet results shown for each request.
+
+    ``current`` is the flat current-post table.  Results are ranked only as
+    deep as the deepest page any request asks for; requests then pick their
+    page by an equi-join, and ``ordinal`` numbers the shown posts within a
+    session by page, request and position.
+    """
+    reqs = valid_requests(requests)
+    deepest = reqs.agg(F.max("page")).first()[0]
+    if deepest is None or deepest < 0:
+        return reqs.select("session_id", "request_id", "page").withColumn("ordinal", F.lit(0)) \
+            .withColumn("id", F.lit(None).cast("long")).limit(0)
+    ranked = ranked_results(current, reqs, PAGE_SIZE * (int(deepest) + 1))
     r = reqs.alias("r")
     k = ranked.alias("k")
     shown = r.join(

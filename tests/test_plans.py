@@ -30,7 +30,10 @@ def test_many_queries_join_on_keys_not_pairs(spark, sf001):
 
 
 def test_session_replay_limits_each_group_before_the_shuffle(spark, sf001):
-    plan = jobs.session_results(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    from credence.sources.posts import current_posts
+    current = current_posts(read_table(spark, sf001, "posts"), columns=S.SEARCH_FIELDS)
+    reqs = S.valid_requests(read_table(spark, sf001, "search_requests"))
+    plan = S.ranked_results(current, reqs, 75)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
 
 
