@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 
 TRAIN_SHARE = 70
 FOLDS = 5
-SPLIT_SALT = "credence:split"
-FOLD_SALT = "credence:fold"
+SPLIT_SALT = "credence:split:"
+FOLD_SALT = "credence:fold:"
 
 
 # Independent fits submitted at once; Spark runs their jobs side by side.
@@ -38,19 +38,27 @@ def in_parallel(fn, items: list, workers: int = CONCURRENT_FITS) -> list:
         return list(pool.map(fn, items))
 
 
+def _bucket(salt: str, id_col: str, buckets: int) -> F.Column:
+    """A stable bucket of a post id: the first 32 bits of md5(salt + id), modulo ``buckets``.
+
+    md5 is standard, so any SQL engine can reproduce the assignment.
+    """
+    digest = F.md5(F.concat(F.lit(salt), F.col(id_col).cast("string")))
+    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"), F.lit(buckets))
+
+
 def side(id_col: str = "id") -> F.Column:
     """'train' or 'test' from a salted hash of the post id alone.
 
     Every copy of a post lands on the same side, and the side never depends on
     row order, partitioning or other rows.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(SPLIT_SALT), F.col(id_col)), F.lit(100))
-    return F.when(bucket < TRAIN_SHARE, F.lit("train")).otherwise(F.lit("test"))
+    return F.when(_bucket(SPLIT_SALT, id_col, 100) < TRAIN_SHARE, F.lit("train")).otherwise(F.lit("test"))
 
 
 def fold(id_col: str = "id", folds: int = FOLDS) -> F.Column:
     """Cross-validation fold of a post id; salted differently from the split."""
-    return F.pmod(F.xxhash64(F.lit(FOLD_SALT), F.col(id_col)), F.lit(folds)).cast("int")
+    return _bucket(FOLD_SALT, id_col, folds).cast("int")
 
 
 def split_ids(valid: DataFrame) -> DataFrame:
