@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from credence.functions.features import FEATURE_FIELDS
 from credence.operators import search as S
 from credence.operators.features import split_labelled
+from credence.session import maybe_broadcast
 from credence.plans.models import CredibilityModel, fit_model, load_model, prepare, save_model, score
 from credence.sources.posts import latest_captures
 from credence.sources.tables import write_version
@@ -72,7 +73,7 @@ def score_requests(spark: SparkSession, current_flat: DataFrame, posts: DataFram
     the same verdict in every request.
     """
     shown = S.session_results(current_flat, requests)
-    ids = shown.select("id").distinct()
+    ids = maybe_broadcast(shown.select("id").distinct())
     scored = score(spark, model, latest_captures(posts.join(ids, "id", "left_semi"), columns=FEATURE_FIELDS)) \
         .select("id", "verdict", "explanation")
     return shown.join(scored, "id").select("request_id", "session_id", "page", "ordinal", "id",

@@ -30,15 +30,17 @@ def latest_captures(posts: DataFrame, where: Column | None = None,
 
     ``where`` is an optional predicate on the post's own columns that the caller
     will apply to the result anyway.  When given, only ids that have at least one
-    matching capture are reduced: a small candidate set is broadcast to the scan
-    (its size is checked first), otherwise the semi-join shares its shuffle on
-    ``id`` with the reduction.  The predicate is re-applied to the latest
+    matching capture are reduced: the candidate ids are materialized once, a
+    small set is broadcast to the scan (its size is checked first), otherwise
+    the semi-join shares its shuffle on ``id`` with the reduction.  The predicate is re-applied to the latest
     capture, so the result equals ``latest_captures(posts).where(where)``.
     """
     keep = POST_FIELDS if columns is None else [c for c in POST_FIELDS if c in ("id", "fetched_at") or c in columns]
     rows = posts.select(*keep)
     if where is not None:
-        candidates = rows.where(where).select("id").distinct()
+        # The filtering scan runs once: its ids are written to the shared folder,
+        # then sized from there before choosing how to join.
+        candidates = rows.where(where).select("id").distinct().checkpoint()
         rows = rows.join(maybe_broadcast(candidates), "id", "left_semi")
     latest = (
         rows.groupBy("id")
