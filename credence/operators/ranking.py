@@ -11,13 +11,21 @@ SINGLE_TASK_ROWS = 2_000_000
 ROWS_PER_RANGE = 1_000_000
 
 
-def global_position(df: DataFrame, keys: list[Column], name: str = "rank",
+SortKey = tuple[Column, bool]
+
+
+def _ordered(names: list[str], ascending: list[bool]) -> list[Column]:
+    return [F.asc_nulls_first(n) if up else F.desc_nulls_last(n) for n, up in zip(names, ascending)]
+
+
+def global_position(df: DataFrame, keys: list[SortKey], name: str = "rank",
                     single_task_rows: int = SINGLE_TASK_ROWS, weight: str | None = None) -> DataFrame:
-    """Add ``name``: each row's 0-based position when sorted ascending by ``keys``.
+    """Add ``name``: each row's 0-based position in the order of ``keys``.
 
-    With ``weight``, the position is the sum of that column over all earlier
-    rows (a prefix sum) instead of their number.  ``keys`` must form a total
-    order (end with a unique column), so positions are deterministic.
+    ``keys`` are (expression, ascending) pairs and must form a total order (end
+    with a unique column), so positions are deterministic.  With ``weight``,
+    the position is the sum of that column over all earlier rows (a prefix sum)
+    instead of their number.
 
     Small inputs are numbered in one ordered window.  Large ones are
     range-partitioned on the keys, sorted within partitions and checkpointed to
@@ -26,14 +34,15 @@ def global_position(df: DataFrame, keys: list[Column], name: str = "rank",
     total of all earlier partitions, computed from one total per partition.
     """
     w_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    key_names = [f"_k{i}" for i in range(len(keys))]
+    order = _ordered(key_names, [up for _, up in keys])
+    keyed = df.select("*", *[k.alias(a) for (k, _), a in zip(keys, key_names)], w_col.alias("_w"))
     n = df.count()
     if n <= single_task_rows:
-        running = F.sum(w_col).over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0))
-        return df.withColumn(name, (running - w_col).cast("long"))
+        running = F.sum("_w").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+        return keyed.withColumn(name, (running - F.col("_w")).cast("long")).drop("_w", *key_names)
     parts = max(2, -(-n // ROWS_PER_RANGE))
-    key_names = [f"_k{i}" for i in range(len(keys))]
-    keyed = df.select("*", *[k.alias(a) for k, a in zip(keys, key_names)], w_col.alias("_w"))
-    ordered = keyed.repartitionByRange(parts, *key_names).sortWithinPartitions(*key_names).checkpoint()
+    ordered = keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint()
     located = ordered.select("*", F.spark_partition_id().alias("_part"),
                              F.monotonically_increasing_id().alias("_mono"))
     inside = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)

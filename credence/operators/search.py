@@ -49,17 +49,18 @@ def is_retweet() -> Column:
     return F.col("retweeted_status").isNotNull()
 
 
-def order_keys(setting: str) -> list[Column]:
-    """Ascending sort keys for a result order; both end with the unique id.
+def order_keys(setting: str) -> list[tuple[Column, bool]]:
+    """(expression, ascending) sort keys of a result order; both end with the unique id.
 
     'top' is most popular first (retweets plus favourites, NULL as 0), 'new' is
-    newest first; ties go to the larger id.
+    newest first; ties go to the larger id.  Times are compared as stored, so
+    the order never depends on the session's time zone.
     """
     if setting == "top":
         popularity = F.coalesce(F.col("retweet_count"), F.lit(0)) + F.coalesce(F.col("favorite_count"), F.lit(0))
-        return [-popularity, -F.col("id")]
+        return [(popularity, False), (F.col("id"), False)]
     if setting == "new":
-        return [-F.unix_micros(F.col("created_at").cast("timestamp")), -F.col("id")]
+        return [(F.col("created_at"), False), (F.col("id"), False)]
     raise ValueError(f"unknown order {setting!r}; expected 'top' or 'new'")
 
 
@@ -72,8 +73,9 @@ def top_results(posts: DataFrame, query: str, setting: str, n: int) -> DataFrame
     keys = order_keys(setting)
     matched = search_posts(posts, query)
     key_names = [f"_k{i}" for i in range(len(keys))]
-    first = matched.select("*", *[k.alias(a) for k, a in zip(keys, key_names)]).orderBy(*key_names).limit(n)
-    w = Window.orderBy(*key_names)
+    order = [F.asc_nulls_first(a) if up else F.desc_nulls_last(a) for a, (_, up) in zip(key_names, keys)]
+    first = matched.select("*", *[k.alias(a) for (k, _), a in zip(keys, key_names)]).orderBy(*order).limit(n)
+    w = Window.orderBy(*order)
     return first.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).drop(*key_names)
 
 
@@ -180,17 +182,19 @@ def ranked_results(current: DataFrame, reqs: DataFrame, depth: int) -> DataFrame
     combos = reqs.select("query", "setting", "lang").distinct()
     pairs = match_queries(current, reqs.select("query").where(F.length("query") > 0).distinct())
     popularity = F.coalesce(F.col("retweet_count"), F.lit(0)) + F.coalesce(F.col("favorite_count"), F.lit(0))
-    first_key = F.when(F.col("setting") == "top", -popularity) \
-        .otherwise(-F.unix_micros(F.col("created_at").cast("timestamp")))
     posts = current.select("id", "lang", "created_at", "retweet_count", "favorite_count",
                            F.col("retweet_of").isNotNull().alias("is_retweet"))
+    # Within one group the order is fixed, so only one of the two keys is set.
     candidates = (
         maybe_broadcast(combos).join(pairs, "query")
         .join(posts.withColumnRenamed("lang", "post_lang"), "id")
         .where(F.col("lang").isNull() | (F.col("post_lang") == F.col("lang")))
-        .select("query", "setting", "lang", "id", "is_retweet", first_key.alias("_k0"))
+        .select("query", "setting", "lang", "id", "is_retweet",
+                F.when(F.col("setting") == "top", popularity).alias("_popularity"),
+                F.when(F.col("setting") == "new", F.col("created_at")).alias("_created"))
     )
-    w = Window.partitionBy("query", "setting", "lang").orderBy("_k0", F.desc("id"))
+    w = Window.partitionBy("query", "setting", "lang").orderBy(
+        F.desc_nulls_last("_popularity"), F.desc_nulls_last("_created"), F.desc("id"))
     return (
         candidates.withColumn("_n", F.row_number().over(w))
         .where(F.col("_n") <= depth)
@@ -234,7 +238,8 @@ def number_within_sessions(shown: DataFrame) -> DataFrame:
     numbered only within their request.
     """
     blocks = shown.groupBy("session_id", "page", "request_id").agg(F.count("*").alias("_size"))
-    placed = global_position(blocks, [F.col("session_id"), F.col("page"), F.col("request_id")],
+    placed = global_position(blocks, [(F.col("session_id"), True), (F.col("page"), True),
+                                      (F.col("request_id"), True)],
                              name="_start", weight="_size")
     first = placed.groupBy("session_id").agg(F.min("_start").alias("_session_start"))
     offsets = placed.join(first, "session_id").select(

@@ -153,7 +153,7 @@ def test_approximate_top_searches_within_bounds(spark, sf001):
 
 def test_global_position_split_path_equals_single_window(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("id"), (F.col("id") % 13).alias("g"))
-    keys = [-F.col("g"), F.col("id")]
+    keys = [(F.col("g"), False), (F.col("id"), True)]
     one = global_position(df, keys).collect()
     import credence.operators.ranking as R
     old = R.ROWS_PER_RANGE
@@ -216,7 +216,7 @@ def test_ingest_reads_mistyped_fields_as_null(spark):
 def test_weighted_positions_on_the_split_path(spark):
     import credence.operators.ranking as R
     df = spark.range(3000).select(F.col("id"), (F.col("id") % 7 + 1).alias("w"), (F.col("id") % 5).alias("g"))
-    keys = [F.col("g"), F.col("id")]
+    keys = [(F.col("g"), True), (F.col("id"), True)]
     small = {r["id"]: r["pos"] for r in global_position(df, keys, name="pos", weight="w").collect()}
     old = R.ROWS_PER_RANGE
     R.ROWS_PER_RANGE = 400

@@ -21,3 +21,14 @@ def test_job_matches_expected_sql(spark, job, tables):
                                           ("search_counts_stream", "rollup_searches")])
 def test_stream_jobs_end_where_the_batch_sql_does(spark, sf001, stream, batch):
     assert_same(getattr(jobs, stream)(spark, sf001), duck(sf001), expected_sql(batch))
+
+
+@pytest.mark.parametrize("job", ["search_new", "paginate", "session_results", "append_searches", "load_searches",
+                                 "recent_searches", "ingest_raw_posts"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(getattr(jobs, job)(spark, sf001), duck(sf001), expected_sql(job))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
