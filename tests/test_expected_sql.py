@@ -32,3 +32,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job):
         assert_same(getattr(jobs, job)(spark, sf001), duck(sf001), expected_sql(job))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("job", ["extract_features", "extract_features_compat", "load_searches",
+                                 "credibility_percentage", "top_searches", "tokenize", "roc_auc",
+                                 "classification_metrics", "ingest_raw_posts", "tf_idf", "trends_panel"])
+def test_results_do_not_depend_on_ansi_mode(spark, odd, job):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same(getattr(jobs, job)(spark, odd), duck(odd), expected_sql(job))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
