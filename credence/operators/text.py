@@ -15,9 +15,13 @@ HASH_BUCKETS = 2000
 
 
 def stop_word_remover(input_col: str = "tokens", output_col: str = "filtered") -> StopWordsRemover:
-    """The 181 English stop words, matched ignoring case."""
+    """The 181 English stop words, matched ignoring case.
+
+    The case folding locale is fixed, so a node's default locale cannot change
+    which tokens are dropped.
+    """
     return StopWordsRemover(inputCol=input_col, outputCol=output_col, caseSensitive=False,
-                            stopWords=list(ENGLISH_STOP_WORDS))
+                            stopWords=list(ENGLISH_STOP_WORDS), locale="en_US")
 
 
 def with_tokens(df: DataFrame, text_col: str = "full_text") -> DataFrame:
