@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credence.session import materialize
+
 # Up to this many rows a single ordered window is used; beyond it the rows are
 # range-partitioned and numbered per partition plus a prefix offset.
 SINGLE_TASK_ROWS = 2_000_000
@@ -42,7 +44,7 @@ def global_position(df: DataFrame, keys: list[SortKey], name: str = "rank",
         running = F.sum("_w").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
         return keyed.withColumn(name, (running - F.col("_w")).cast("long")).drop("_w", *key_names)
     parts = max(2, -(-n // ROWS_PER_RANGE))
-    ordered = keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint()
+    ordered = materialize(keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order))
     located = ordered.select("*", F.spark_partition_id().alias("_part"),
                              F.monotonically_increasing_id().alias("_mono"))
     inside = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from credence.functions import text as T
 from credence.operators.ranking import global_position
-from credence.session import maybe_broadcast
+from credence.session import materialize, maybe_broadcast
 from credence.sources.posts import latest_captures
 
 PAGE_SIZE = 25
@@ -226,7 +226,7 @@ def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
         & F.col("r.lang").eqNullSafe(F.col("k.lang")) & (F.col("r.page") == F.col("k.page")),
     ).select("r.session_id", "r.request_id", "r.page", "k.rank", "k.id")
     # Materialized once in the shared folder: numbering reads it twice.
-    return number_within_sessions(shown.checkpoint())
+    return number_within_sessions(materialize(shown))
 
 
 def number_within_sessions(shown: DataFrame) -> DataFrame:

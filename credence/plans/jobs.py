@@ -32,7 +32,7 @@ from credence.operators.features import training_features as labelled_features
 from credence.plans import models as M
 from credence.plans import scoring as SC
 from credence.plans import training as TN
-from credence.session import list_dirs, new_path
+from credence.session import list_dirs, materialize, new_path
 from credence.sources.posts import (current_posts as flat_current, flatten_posts, latest_captures,
                                     merge_posts as merged_store, parse_raw_posts)
 from credence.sources.tables import latest_version, read_table, write_version
@@ -154,13 +154,13 @@ def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
     terms = _terms(spark, tables_dir, terms)
-    filtered = _current_filtered(spark, tables_dir).checkpoint()
+    filtered = materialize(_current_filtered(spark, tables_dir))
     return TX.tf_idf(TX.count_terms(filtered, terms), filtered.count())
 
 
 def assemble_features(spark: SparkSession, tables_dir: str, f: int = 0,
                       terms: list[str] | None = None) -> DataFrame:
-    current = latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS).checkpoint()
+    current = materialize(latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS))
     terms = _terms(spark, tables_dir, terms)
     counts = TX.count_terms(TX.with_filtered(current.select("id", "full_text")), terms)
     return assemble_long(features_of(current), counts, f)
@@ -207,7 +207,7 @@ def filter_language(spark: SparkSession, tables_dir: str, lang: str = "en") -> D
 
 
 def session_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = flat_current(_posts(spark, tables_dir), columns=S.SEARCH_FIELDS).checkpoint()
+    current = materialize(flat_current(_posts(spark, tables_dir), columns=S.SEARCH_FIELDS))
     return S.session_results(current, _t(spark, tables_dir, "search_requests"))
 
 
@@ -257,7 +257,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request with scored, explained results; write them per request."""
     posts = _posts(spark, tables_dir)
     model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
-    current = flat_current(posts, columns=S.SEARCH_FIELDS).checkpoint()
+    current = materialize(flat_current(posts, columns=S.SEARCH_FIELDS))
     out = SC.score_requests(spark, current, posts, _t(spark, tables_dir, "search_requests"), model)
     path = write_version(out, new_path(spark, "request_results"))
     return spark.read.parquet(path)
@@ -302,7 +302,7 @@ def _linear(spark: SparkSession, tables_dir: str, f: int, clf: str) -> DataFrame
 
 def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial naive Bayes (add-one smoothing) on all valid rows, feature set 0."""
-    prepared = M.prepare(_valid(spark, tables_dir)).checkpoint()
+    prepared = materialize(M.prepare(_valid(spark, tables_dir)))
     model = M.fit_model(prepared, 0, "naive_bayes")
     return TN.naive_bayes_parameters(spark, model)
 
@@ -500,7 +500,7 @@ def update_search_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     posts = _posts(spark, tables_dir)
     model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
-    current = flat_current(posts, columns=S.SEARCH_FIELDS).checkpoint()
+    current = materialize(flat_current(posts, columns=S.SEARCH_FIELDS))
     requests = _t(spark, tables_dir, "search_requests")
     answered = SC.score_requests(spark, current, posts, requests, model)
     queries = S.valid_requests(requests).select("request_id", "query")

@@ -9,7 +9,7 @@ from credence.functions.features import FEATURE_FIELDS
 from credence.operators import search as S
 from credence.operators.features import split_labelled
 from credence.plans.models import CredibilityModel, fit_model, load_model, prepare, save_model, score
-from credence.session import maybe_broadcast
+from credence.session import materialize, maybe_broadcast
 from credence.sources.posts import latest_captures
 from credence.sources.tables import write_version
 
@@ -20,7 +20,7 @@ def train_search_model(spark: SparkSession, training: DataFrame, root: str | Non
     """Fit the search model (tree on feature set 9, all valid labelled rows), save it and
     load the saved version back, so every job scores with a persisted version."""
     valid, _ = split_labelled(training)
-    prepared = prepare(valid).checkpoint()
+    prepared = materialize(prepare(valid))
     model = save_model(spark, fit_model(prepared, SEARCH_FEATURE_SET, "tree"), root)
     return load_model(spark, model.path)
 

@@ -13,6 +13,7 @@ from credence.operators.assemble import FEATURE_SETS, feature_set
 from credence.operators.text import fit_vocabulary, vocabulary_terms
 from credence.plans.models import (CLASSIFIERS, CredibilityModel, fit_model, leaf_paths, prepare,
                                    save_model)
+from credence.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +74,8 @@ def prepared_sides(spark: SparkSession, valid: DataFrame) -> tuple[DataFrame, Da
     follow read the features instead of recomputing them, even after losing an
     executor.
     """
-    prepared = prepare(valid.withColumn("side", side()).withColumn("fold", fold()),
-                       keep=["side", "fold"]).checkpoint()
+    prepared = materialize(prepare(valid.withColumn("side", side()).withColumn("fold", fold()),
+                                   keep=["side", "fold"]))
     return prepared.where("side = 'train'"), prepared.where("side = 'test'")
 
 

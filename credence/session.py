@@ -37,6 +37,16 @@ def workspace(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and continue from the written copy.
+
+    Cuts the lineage, so later stages (and retries after losing an executor)
+    read the saved rows instead of recomputing them.
+    """
+    workspace(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_path(spark: SparkSession, kind: str) -> str:
     """A fresh, unique folder below the workspace for one job's output."""
     return f"{workspace(spark)}/{kind}/{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credence import schemas
-from credence.session import maybe_broadcast
+from credence.session import materialize, maybe_broadcast
 
 POST_FIELDS = [f.name for f in schemas.POSTS.fields]
 
@@ -40,7 +40,7 @@ def latest_captures(posts: DataFrame, where: Column | None = None,
     if where is not None:
         # The filtering scan runs once: its ids are written to the shared folder,
         # then sized from there before choosing how to join.
-        candidates = rows.where(where).select("id").distinct().checkpoint()
+        candidates = materialize(rows.where(where).select("id").distinct())
         rows = rows.join(maybe_broadcast(candidates), "id", "left_semi")
     latest = (
         rows.groupBy("id")
