@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence import schemas
+from credence.functions.features import FEATURE_FIELDS
 from credence.functions.labels import verdict as verdict_word
 from credence.operators import evaluation as E
 from credence.operators import feedback as FB
@@ -23,7 +24,6 @@ from credence.operators import history as H
 from credence.operators import search as S
 from credence.operators import text as TX
 from credence.operators import trends as TR
-from credence.functions.features import FEATURE_FIELDS
 from credence.operators.assemble import assemble_long
 from credence.operators.features import extract_features as features_of
 from credence.operators.features import load_training as validate_labels
@@ -34,7 +34,8 @@ from credence.plans import scoring as SC
 from credence.plans import training as TN
 from credence.session import list_dirs, materialize, new_path
 from credence.sources.posts import (current_posts as flat_current, flatten_posts, latest_captures,
-                                    merge_posts as merged_store, parse_raw_posts)
+                                    merge_posts as merged_store, parse_captures, parse_raw_posts,
+                                    split_captures)
 from credence.sources.tables import latest_version, read_table, write_version
 from credence.streaming import jobs as ST
 
@@ -64,7 +65,7 @@ def current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse raw captures into a post table; quarantine unreadable payloads."""
-    parsed, bad = parse_raw_posts(_t(spark, tables_dir, "raw_posts"))
+    parsed, bad = split_captures(materialize(parse_captures(_t(spark, tables_dir, "raw_posts"))))
     root = new_path(spark, "ingest")
     bad.write.parquet(f"{root}/quarantine")
     parsed.write.parquet(f"{root}/posts")

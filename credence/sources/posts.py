@@ -188,16 +188,16 @@ class _Payload:
         return F.transform(self.items(path), lambda e: self.text(f"$.{field}", e))
 
 
-def parse_raw_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw captures into flat post rows and a quarantine of unreadable payloads.
-
-    Returns ``(parsed, quarantine)``.  Repeated identical captures count once.  A
-    payload is readable when it is a JSON object with an integer ``id``, a
-    service-format ``created_at`` and a ``user`` object.  Each payload is parsed
-    once into Spark's VARIANT type and every field is read with a check of its
-    JSON type: absent, null or mistyped fields (a quoted count) become NULL.
-    Nested objects are extracted once and fields are read relative to them, all
-    in one projection, so nothing is parsed or navigated twice.
+def parse_captures(raw: DataFrame) -> DataFrame:
+    """Every distinct capture parsed into flat post columns plus ``reason``.
+
+    ``reason`` is NULL for a readable payload: a JSON object with an integer
+    ``id``, a service-format ``created_at`` and a ``user`` object; otherwise it
+    says why the payload cannot be used.  Repeated identical captures count
+    once.  Each payload is parsed once into Spark's VARIANT type and every
+    field is read with a check of its JSON type: absent, null or mistyped
+    fields (a quoted count) become NULL.  Nested objects are extracted once and
+    fields are read relative to them, all in one projection.
     """
     raw = raw.dropDuplicates(["capture_id"])
     j = _Payload(F.col("v"))
@@ -235,12 +235,21 @@ def parse_raw_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("created_at").isNull(), F.lit("no readable created_at"))
         .when(~F.col("_user"), F.lit("no user object"))
     )
-    checked = fields.withColumn("reason", reason)
+    return fields.select("capture_id", *schemas.FLAT_POST_COLUMNS, reason.alias("reason"))
+
+
+def split_captures(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readable post rows, quarantine of capture_id and reason) from :func:`parse_captures`."""
     quarantine = checked.where(F.col("reason").isNotNull()).select("capture_id", "reason")
     good = checked.where(F.col("reason").isNull()).select("capture_id", *schemas.FLAT_POST_COLUMNS)
     return good, quarantine
 
 
+def parse_raw_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse raw captures into flat post rows and a quarantine of unreadable payloads."""
+    return split_captures(parse_captures(raw))
+
+
 def merge_posts(posts: DataFrame, parsed: DataFrame) -> DataFrame:
     """New store contents: per post id the capture with the latest ``fetched_at``.
 

@@ -11,7 +11,7 @@ from credence.functions.text import normalize_query
 from credence.operators.feedback import resolve_feedback
 from credence.operators.history import load_searches
 from credence.plans.models import CredibilityModel, score
-from credence.sources.posts import parse_raw_posts
+from credence.sources.posts import parse_captures, split_captures
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
@@ -63,9 +63,13 @@ def ingest_posts_stream(spark: SparkSession, raw: DataFrame, sink: str, checkpoi
     fresh = raw.dropDuplicates(["capture_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed, bad = parse_raw_posts(batch)
-        parsed.write.mode("overwrite").parquet(f"{sink}/posts/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
+        checked = parse_captures(batch).persist()
+        try:
+            parsed, bad = split_captures(checked)
+            parsed.write.mode("overwrite").parquet(f"{sink}/posts/batch={batch_id}")
+            bad.write.mode("overwrite").parquet(f"{sink}/quarantine/batch={batch_id}")
+        finally:
+            checked.unpersist()
 
     writer = fresh.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
