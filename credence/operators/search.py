@@ -162,7 +162,7 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     A setting other than 'top' or 'new' (after trimming, ignoring case) cannot
     be answered and the request is skipped.
     """
-    setting = F.lower(F.trim(F.col("setting")))
+    setting = F.lower(T.strip_space(F.col("setting")))
     return (
         requests.dropDuplicates(["request_id"])
         .select("request_id", "session_id", "page", "lang",

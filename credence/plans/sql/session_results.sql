@@ -1,7 +1,7 @@
 WITH cur AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
 r AS (SELECT DISTINCT ON (request_id) * FROM search_requests),
-rq AS (SELECT request_id, session_id, page, lang, lower(regexp_replace(regexp_replace(regexp_replace(query, '^\s+|\s+$', '', 'g'), '^"(.*)"$', '\1', 's'), '^\s+|\s+$', '', 'g')) AS q, lower(trim(setting)) AS st
-       FROM r WHERE lower(trim(setting)) IN ('top', 'new')),
+rq AS (SELECT request_id, session_id, page, lang, lower(regexp_replace(regexp_replace(regexp_replace(query, '^\s+|\s+$', '', 'g'), '^"(.*)"$', '\1', 's'), '^\s+|\s+$', '', 'g')) AS q, lower(regexp_replace(setting, '^\s+|\s+$', '', 'g')) AS st
+       FROM r WHERE lower(regexp_replace(setting, '^\s+|\s+$', '', 'g')) IN ('top', 'new')),
 combos AS (SELECT DISTINCT q, st, lang FROM rq WHERE length(q) > 0),
 q AS (SELECT DISTINCT q AS query FROM combos),
 tag_m AS (SELECT q.query, p.id FROM q JOIN cur p ON starts_with(q.query, '#')
