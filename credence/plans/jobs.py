@@ -83,10 +83,12 @@ def merge_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- features
 
 def extract_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty numeric features of every current post."""
     return features_of(latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS))
 
 
 def extract_features_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty features with the historical quirks, to compare with old published figures."""
     return features_of(latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS), compat=True)
 
 
@@ -102,6 +104,7 @@ def load_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric class of every valid labelled row: verified 1.0, unverified 0.0."""
     return _valid(spark, tables_dir).select("id", "labelS", F.col("label").cast("double"))
 
 
@@ -129,14 +132,17 @@ def _vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased white-space tokens of every current post."""
     return TX.with_tokens(_current_texts(spark, tables_dir)).select("id", "tokens")
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every current post without English stop words."""
     return _current_filtered(spark, tables_dir).select("id", "filtered")
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bag-of-words vocabulary: the most frequent terms found in enough labelled rows."""
     return _vocabulary(spark, tables_dir)
 
 
@@ -146,14 +152,17 @@ def _terms(spark: SparkSession, tables_dir: str, terms: list[str] | None) -> lis
 
 
 def count_vectorize(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """Per current post, how often each vocabulary term occurs (long form)."""
     return TX.count_terms(_current_filtered(spark, tables_dir), _terms(spark, tables_dir, terms))
 
 
 def hashing_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current post, token counts in 2,000 hashed buckets (long form)."""
     return TX.hashing_tf(_current_filtered(spark, tables_dir))
 
 
 def tf_idf(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """Vocabulary term counts of current posts weighted by inverse document frequency."""
     terms = _terms(spark, tables_dir, terms)
     filtered = materialize(_current_filtered(spark, tables_dir))
     return TX.tf_idf(TX.count_terms(filtered, terms), filtered.count())
@@ -161,6 +170,7 @@ def tf_idf(spark: SparkSession, tables_dir: str, terms: list[str] | None = None)
 
 def assemble_features(spark: SparkSession, tables_dir: str, f: int = 0,
                       terms: list[str] | None = None) -> DataFrame:
+    """One feature set as (id, position, name, value) rows for its non-zero positions."""
     current = materialize(latest_captures(_posts(spark, tables_dir), columns=FEATURE_FIELDS))
     terms = _terms(spark, tables_dir, terms)
     counts = TX.count_terms(TX.with_filtered(current.select("id", "full_text")), terms)
@@ -170,44 +180,53 @@ def assemble_features(spark: SparkSession, tables_dir: str, f: int = 0,
 # ---------------------------------------------------------------------- search
 
 def search_posts(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    """Current posts matching one query (phrase, #tag or @name), flagged when a retweet."""
     return S.search_posts(_posts(spark, tables_dir), query).select("id", S.is_retweet().alias("is_retweet"))
 
 
 def match_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (query, post) match for the distinct queries of the request log."""
     current = flat_current(_posts(spark, tables_dir), columns=["full_text", "entities"])
     return S.match_queries(current, S.distinct_queries(_t(spark, tables_dir, "search_requests")))
 
 
 def search_top(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, n: int = 25) -> DataFrame:
+    """The most popular matching posts, ranked."""
     return S.top_results(_posts(spark, tables_dir), query, "top", n).select("rank", "id")
 
 
 def search_new(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, n: int = 25) -> DataFrame:
+    """The newest matching posts, ranked."""
     return S.top_results(_posts(spark, tables_dir), query, "new", n).select("rank", "id")
 
 
 def paginate(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, setting: str = "top") -> DataFrame:
+    """Every matching post with its rank and page of 25, retweets included."""
     return S.paginate(_posts(spark, tables_dir), query, setting) \
         .select("page", "rank", "id", S.is_retweet().alias("is_retweet"))
 
 
 def number_results(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY,
                    setting: str = "top") -> DataFrame:
+    """Shown results across pages: retweets removed after paging, numbered without gaps."""
     paged = S.paginate(_posts(spark, tables_dir), query, setting)
     return S.number_results(paged, setting).select("page", "ordinal", "id")
 
 
 def drop_retweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current posts that are not retweets."""
     current = latest_captures(_posts(spark, tables_dir), columns=["created_at", "retweeted_status"])
     return S.drop_retweets(current).select("id", "created_at")
 
 
 def filter_language(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
+    """Current posts in one language."""
     current = latest_captures(_posts(spark, tables_dir), columns=["lang"])
     return S.filter_language(current, lang).select("id", "lang")
 
 
 def session_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay of every reader session: the posts each request showed, numbered per session."""
     current = materialize(flat_current(_posts(spark, tables_dir), columns=S.SEARCH_FIELDS))
     return S.session_results(current, _t(spark, tables_dir, "search_requests"))
 
@@ -222,16 +241,19 @@ def score_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUER
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credible or not for every current post, with the model's confidence."""
     model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
     return SC.score_store(spark, _posts(spark, tables_dir), model).select("id", "probability", "prediction")
 
 
 def explain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plain-English reasons behind every current post's verdict."""
     model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
     return SC.score_store(spark, _posts(spark, tables_dir), model).select("id", "prediction", "explanation")
 
 
 def verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict word readers saw for each vote's shown prediction."""
     votes = _t(spark, tables_dir, "feedback").dropDuplicates(["feedback_id"])
     return votes.select("feedback_id", "prediction", verdict_word(F.col("prediction")).alias("verdict"))
 
@@ -267,6 +289,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- training
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The side (train or test) of every labelled post id."""
     return TN.split_ids(_valid(spark, tables_dir))
 
 
@@ -384,28 +407,34 @@ def _stand_in(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True and false positives and negatives of the deterministic stand-in predictions."""
     return E.confusion_counts(_stand_in(spark, tables_dir))
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, precision, recall, F1 and F0.5 of the stand-in predictions."""
     return E.classification_metrics(E.confusion_counts(_stand_in(spark, tables_dir)))
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC area of the stand-in scores."""
     return E.roc_auc(spark, _stand_in(spark, tables_dir))
 
 
 def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area of the stand-in scores from at most 1,000 bins."""
     return E.roc_auc(spark, _stand_in(spark, tables_dir), bins=1000, name="auc_approx")
 
 
 def misclassified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first fifty wrongly predicted labelled rows of the stand-in predictions."""
     return E.misclassified(_stand_in(spark, tables_dir))
 
 
 # -------------------------------------------------------------------- feedback
 
 def resolve_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A training label for every usable vote; unusable votes are quarantined."""
     resolved, bad = FB.resolve_feedback(_t(spark, tables_dir, "feedback"))
     root = new_path(spark, "feedback")
     bad.write.parquet(f"{root}/quarantine")
@@ -450,26 +479,32 @@ def _typed_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search history with numeric counters and parsed times."""
     return _typed_searches(spark, tables_dir)
 
 
 def credibility_percentage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credible share of every history row as a whole percentage."""
     return H.credibility_percentage(_typed_searches(spark, tables_dir))
 
 
 def rollup_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalized query: searches, verdict counts, last search time and rows."""
     return H.rollup_searches(_typed_searches(spark, tables_dir))
 
 
 def top_searches(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most searched queries with their credibility percentage."""
     return H.top_searches(H.rollup_searches(_typed_searches(spark, tables_dir)), k)
 
 
 def recent_searches(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most recently searched queries with their credibility percentage."""
     return H.recent_searches(H.rollup_searches(_typed_searches(spark, tables_dir)), k)
 
 
 def top_searches_approx(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Estimated most searched queries with bounded error, for very large histories."""
     return H.top_searches_approx(_typed_searches(spark, tables_dir), k)
 
 
@@ -522,26 +557,32 @@ def update_search_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ trends, places
 
 def load_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One name per place id."""
     return TR.load_locations(_t(spark, tables_dir, "locations"))
 
 
 def trends_for_location(spark: SparkSession, tables_dir: str, location_id: str = "1") -> DataFrame:
+    """One place's newest trends in their given order."""
     return TR.trends_for_location(_t(spark, tables_dir, "trends"), location_id)
 
 
 def top_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place's first ten newest trends that are not hashtags."""
     return TR.top_trends(_t(spark, tables_dir, "trends")).drop("tweet_volume")
 
 
 def trend_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trend's volume as display text."""
     return TR.trend_volume(_t(spark, tables_dir, "trends"))
 
 
 def location_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place's newest trends with the place name."""
     return TR.location_lookup(_t(spark, tables_dir, "trends"), _t(spark, tables_dir, "locations"))
 
 
 def trends_panel(spark: SparkSession, tables_dir: str, location_id: str = "1") -> DataFrame:
+    """The trends panel of one place: top non-hashtag trends, display volumes, place name."""
     return TR.trends_panel(_t(spark, tables_dir, "trends"), _t(spark, tables_dir, "locations"), location_id)
 
 
