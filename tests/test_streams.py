@@ -5,7 +5,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from credence.operators.feedback import attach_posts, resolve_feedback
 from credence.operators.history import load_searches, rollup_searches
