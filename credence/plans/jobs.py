@@ -372,9 +372,12 @@ def retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/metrics")
 
 
-def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality figures of a retrained model on the held-out side, in one row."""
-    model, metrics, scored = TN.retrain(spark, _valid(spark, tables_dir), 0, "tree")
+def evaluation_report(spark: SparkSession, tables_dir: str, raw_scores: bool = False) -> DataFrame:
+    """Quality figures of a retrained model on the held-out side, in one row.
+
+    ``raw_scores`` ranks the ROC areas by leaf counts, as the old reports did.
+    """
+    model, metrics, scored = TN.retrain(spark, _valid(spark, tables_dir), 0, "tree", raw_scores=raw_scores)
     for row in TN.scored_preview(scored):
         log.info("scored test row: %s", row.asDict())
     return metrics.select("cv_auc", "test_rows", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall",
@@ -483,9 +486,9 @@ def load_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed_searches(spark, tables_dir)
 
 
-def credibility_percentage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def credibility_percentage(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
     """The credible share of every history row as a whole percentage."""
-    return H.credibility_percentage(_typed_searches(spark, tables_dir))
+    return H.credibility_percentage(_typed_searches(spark, tables_dir), compat)
 
 
 def rollup_searches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,10 +72,15 @@ class CredibilityModel:
     def names(self) -> list[str]:
         return feature_names(self.feature_set, self.terms)
 
-    def transform(self, prepared: DataFrame) -> DataFrame:
-        """Apply the pipeline; adds ``score`` (the class-1 confidence) and ``prediction``."""
+    def transform(self, prepared: DataFrame, raw_scores: bool = False) -> DataFrame:
+        """Apply the pipeline; adds ``score`` (the class-1 confidence) and ``prediction``.
+
+        ``raw_scores`` ranks by the raw class-1 output instead, as the old
+        evaluation did: for a tree that is the leaf's count of verified rows,
+        not its share.
+        """
         out = self.pipeline.transform(prepared)
-        col = "rawPrediction" if self.classifier == "svc" else "probability"
+        col = "rawPrediction" if raw_scores or self.classifier == "svc" else "probability"
         # A model fitted on one class has a one-element vector; its class-1 score is then NULL.
         return out.withColumn("score", F.try_element_at(vector_to_array(F.col(col)), F.lit(2)))
 

@@ -79,8 +79,9 @@ def prepared_sides(spark: SparkSession, valid: DataFrame) -> tuple[DataFrame, Da
     return prepared.where("side = 'train'"), prepared.where("side = 'test'")
 
 
-def score_rows(model: CredibilityModel, prepared: DataFrame) -> DataFrame:
-    return model.transform(prepared).select("id", "label", "prediction", "score",
+def score_rows(model: CredibilityModel, prepared: DataFrame, raw_scores: bool = False) -> DataFrame:
+    """id, label, prediction and score (and the leaf for trees) of prepared labelled rows."""
+    return model.transform(prepared, raw_scores).select("id", "label", "prediction", "score",
                                             *(["leaf"] if model.classifier == "tree" else []))
 
 
@@ -94,7 +95,7 @@ def evaluate(scored: DataFrame) -> dict:
 
 
 def cross_validate(spark: SparkSession, train: DataFrame, terms: list[str], f: int = 0,
-                   clf: str = "tree") -> tuple[DataFrame, float | None, CredibilityModel]:
+                   clf: str = "tree", raw_scores: bool = False) -> tuple[DataFrame, float | None, CredibilityModel]:
     """Five-fold ROC AUC on the train side, then a refit on all of it.
 
     Folds split post ids, so every copy of a post is in one fold; all folds share
@@ -105,7 +106,7 @@ def cross_validate(spark: SparkSession, train: DataFrame, terms: list[str], f: i
         if k < 0:
             return fit_model(train, f, clf, terms)
         model = fit_model(train.where(F.col("fold") != k), f, clf, terms)
-        held = score_rows(model, train.where(F.col("fold") == k))
+        held = score_rows(model, train.where(F.col("fold") == k), raw_scores)
         p, n = E.class_counts(held)
         return (k, p + n, E.roc_auc_value(held, counts=(p, n)))
 
@@ -171,7 +172,7 @@ def linear_coefficients(spark: SparkSession, model: CredibilityModel) -> DataFra
 
 
 def retrain(spark: SparkSession, valid: DataFrame, f: int = 0, clf: str = "tree",
-            model_root: str | None = None) -> tuple[CredibilityModel, DataFrame, DataFrame]:
+            model_root: str | None = None, raw_scores: bool = False) -> tuple[CredibilityModel, DataFrame, DataFrame]:
     """Split by post id, fit the vocabulary on the train side, cross-validate and refit,
     save a new model version, then score the test side once.
 
@@ -179,9 +180,9 @@ def retrain(spark: SparkSession, valid: DataFrame, f: int = 0, clf: str = "tree"
     """
     train, test = prepared_sides(spark, valid)
     terms = vocabulary_terms(fit_vocabulary(train)) if feature_set(f)[1] else []
-    _, cv_auc, model = cross_validate(spark, train, terms, f, clf)
+    _, cv_auc, model = cross_validate(spark, train, terms, f, clf, raw_scores)
     model = save_model(spark, model, model_root, info={"cv_auc": cv_auc})
-    scored = score_rows(model, test).persist()
+    scored = score_rows(model, test, raw_scores).persist()
     m = evaluate(scored)
     train_rows, test_rows = train.count(), m["tp"] + m["fp"] + m["fn"] + m["tn"]
     metrics = spark.createDataFrame(

@@ -57,3 +57,18 @@ def test_history_counters_and_times_parse_odd_text(spark):
                                    None, None, datetime(2026, 10, 13, 23, 14, 39)]
     pct = [r["percentage"] for r in H.credibility_percentage(H.load_searches(df)).collect()]
     assert pct == [None, None, 66, 0, 0]
+
+
+def test_percentage_and_its_historical_variant(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(29, 71), (2, 1), (0, 0), (None, 3), (1, 2)], "c long, u long")
+    exact = [r[0] for r in df.select(H.percentage(F.col("c"), F.col("u"))).collect()]
+    old = [r[0] for r in df.select(H.percentage(F.col("c"), F.col("u"), compat=True)).collect()]
+    assert exact == [29, 66, 0, None, 33]
+    assert old == [28, 66, 0, None, 33]
+
+
+def test_raw_score_report_ranks_by_leaf_counts(spark, sf001):
+    row = jobs.evaluation_report(spark, sf001, raw_scores=True).first()
+    assert row["auc"] is None or 0 <= row["auc"] <= 1
+    assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["test_rows"]
