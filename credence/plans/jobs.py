@@ -36,6 +36,7 @@ from credence.session import list_dirs, materialize, new_path
 from credence.sources.posts import (current_posts as flat_current, flatten_posts, latest_captures,
                                     merge_posts as merged_store, parse_captures, parse_raw_posts,
                                     split_captures)
+from credence.sources.store import read_store, write_store
 from credence.sources.tables import latest_version, read_table, write_version
 from credence.streaming import jobs as ST
 
@@ -73,11 +74,16 @@ def ingest_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert parsed captures into the store: a new store version, swapped in atomically."""
+    """Upsert parsed captures into the store: a new store version, swapped in atomically.
+
+    The new version is written as a table bucketed by post id, so later merges
+    (``credence.sources.store.merge_into_store``) and reductions read it in
+    place without shuffling it.
+    """
     parsed, _ = parse_raw_posts(_t(spark, tables_dir, "raw_posts"))
-    store = new_path(spark, "post_store")
-    write_version(merged_store(_posts(spark, tables_dir), parsed), store)
-    return flatten_posts(spark.read.schema(schemas.POSTS).parquet(latest_version(spark, store)))
+    root = new_path(spark, "post_store")
+    write_store(spark, merged_store(_posts(spark, tables_dir), parsed), root)
+    return flatten_posts(read_store(spark, latest_version(spark, root)))
 
 
 # -------------------------------------------------------------------- features

@@ -231,3 +231,22 @@ def test_weighted_positions_on_the_split_path(spark):
         expected[i] = total
         total += w
     assert small == expected and split == expected
+
+
+def test_incremental_merge_into_the_bucketed_store(spark, sf001):
+    from credence.session import new_path
+    from credence.sources.posts import latest_captures
+    from credence.sources.store import merge_into_store, read_store, write_store
+
+    posts = read_table(spark, sf001, "posts")
+    parsed, _ = parse_raw_posts(read_table(spark, sf001, "raw_posts"))
+    root = new_path(spark, "store")
+    store = read_store(spark, write_store(spark, latest_captures(posts), root, buckets=8))
+    incremental = merge_into_store(store, parsed)
+    assert rows_of_spark(incremental.select("id", "fetched_at", "full_text", "user")) == \
+        rows_of_spark(merge_posts(posts, parsed).select("id", "fetched_at", "full_text", "user"))
+    plan = incremental._jdf.queryExecution().executedPlan().toString()
+    store_scan = [line for line in plan.split("\n") if "credence_store_" in line]
+    assert store_scan and all("Bucketed: true" in line for line in store_scan)
+    reduced = latest_captures(store)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in reduced
