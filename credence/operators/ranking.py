@@ -52,6 +52,7 @@ def global_position(df: DataFrame, keys: list[SortKey], name: str = "rank",
     totals = located.groupBy("_part").agg(F.sum("_w").alias("_total"))
     offsets = totals.select(
         "_part", (F.sum("_total").over(Window.orderBy("_part")) - F.col("_total")).alias("_offset"))
+    # One row per range partition (rows / ROWS_PER_RANGE), small even for billions of rows.
     return (
         local.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_offset") + F.col("_local"))

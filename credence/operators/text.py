@@ -103,5 +103,6 @@ def tf_idf(counts: DataFrame, documents: int) -> DataFrame:
     """
     df = counts.where(F.col("count") > 0).groupBy("term_index").agg(F.count("*").alias("df"))
     idf = F.log((F.lit(float(documents)) + 1.0) / (F.col("df") + 1.0))
+    # One row per vocabulary term, so the broadcast is bounded by the vocabulary cap.
     return counts.join(F.broadcast(df), "term_index").select(
         "id", "term_index", "term", (F.col("count") * idf).alias("weight"))
