@@ -177,3 +177,12 @@ def test_single_class_training_still_scores(spark, sf001):
     out = M.score(spark, model, latest_captures(read_table(spark, sf001, "posts"))).select(
         "prediction", "verdict", "explanation").distinct().collect()
     assert [(r["prediction"], r["verdict"], r["explanation"]) for r in out] == [(0.0, "uncredible", "")]
+
+
+def test_vocabulary_does_not_depend_on_partitioning(spark, sf001):
+    from credence.operators.text import fit_vocabulary, with_filtered
+    valid = split_labelled(read_table(spark, sf001, "training"))[0].select("full_text")
+    one = fit_vocabulary(with_filtered(valid.coalesce(1))).collect()
+    many = fit_vocabulary(with_filtered(valid.repartition(17))).collect()
+    assert [tuple(r) for r in one] == [tuple(r) for r in sorted(many, key=lambda r: r["term_index"])]
+    assert sorted(r["term_index"] for r in one) == list(range(len(one)))
