@@ -35,10 +35,8 @@ def score_search(spark: SparkSession, posts: DataFrame, model: CredibilityModel,
     top = S.top_results(posts, query, setting, S.PAGE_SIZE * pages)
     shown = top.where(~S.is_retweet()).withColumn("page", (F.col("rank") / S.PAGE_SIZE).cast("int"))
     numbered = shown.withColumn("ordinal", (F.row_number().over(Window.orderBy("rank")) - 1).cast("int"))
-    scored = score(spark, model, numbered.drop("label") if "label" in numbered.columns else numbered)
-    return numbered.select("id", "page", "ordinal", "rank").join(
-        scored.select("id", "verdict", "explanation"), "id") \
-        .select("page", "ordinal", "id", "verdict", "explanation").orderBy("ordinal")
+    scored = score(spark, model, numbered, keep=["page", "ordinal"])
+    return scored.select("page", "ordinal", "id", "verdict", "explanation").orderBy("ordinal")
 
 
 def score_store(spark: SparkSession, posts: DataFrame, model: CredibilityModel) -> DataFrame:
