@@ -36,6 +36,7 @@ from credence.session import list_dirs, materialize, new_path
 from credence.sources.posts import (current_posts as flat_current, flatten_posts, latest_captures,
                                     merge_posts as merged_store, parse_captures, parse_raw_posts,
                                     split_captures)
+from credence.sources.store import merge_into_store as merge_captures
 from credence.sources.store import read_store, write_store
 from credence.sources.tables import latest_version, read_table, write_version
 from credence.streaming import jobs as ST
@@ -86,6 +87,21 @@ def merge_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_posts(read_store(spark, latest_version(spark, root)))
 
 
+def merge_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert parsed captures into a bucketed store version, moving only the captures.
+
+    The current store is first written once as a table bucketed by post id; the
+    captures are then merged into it with a join that reads the store in
+    place, and the result is written as the next version.  The rows equal
+    ``merge_posts``.
+    """
+    parsed, _ = parse_raw_posts(_t(spark, tables_dir, "raw_posts"))
+    root = new_path(spark, "post_store")
+    first = write_store(spark, latest_captures(_posts(spark, tables_dir)), root)
+    write_store(spark, merge_captures(read_store(spark, first), parsed), root)
+    return flatten_posts(read_store(spark, latest_version(spark, root)))
+
+
 # -------------------------------------------------------------------- features
 
 def extract_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ def test_job_matches_expected_sql(spark, job, tables):
 
 @pytest.mark.parametrize("stream,batch", [("feedback_stream", "feedback_to_training"),
                                           ("ingest_posts_stream", "ingest_raw_posts"),
+                                          ("merge_into_store", "merge_posts"),
                                           ("search_counts_stream", "rollup_searches")])
 def test_stream_jobs_end_where_the_batch_sql_does(spark, sf001, stream, batch):
     assert_same(getattr(jobs, stream)(spark, sf001), duck(sf001), expected_sql(batch))
