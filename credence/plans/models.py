@@ -26,7 +26,7 @@ from credence.functions.features import feature_columns
 from credence.functions.text import tokenize
 from credence.operators.text import (count_vectorizer, fit_vocabulary, stop_word_remover,
                                      vocabulary_terms)
-from credence.session import list_dirs, new_path
+from credence.session import new_path
 from credence.sources.tables import new_version
 
 CLASSIFIERS = ("tree", "logistic", "svc", "naive_bayes")
@@ -180,9 +180,10 @@ def tree_nodes(spark: SparkSession, model: CredibilityModel) -> list[dict]:
     """Nodes of the saved tree (at most 63 for depth 5), read from its data files."""
     if model.path is None:
         raise ValueError("save the model before reading its tree")
-    stages_dir = f"{model.path}/pipeline/stages"
-    last = list_dirs(spark, stages_dir)[-1]
-    rows = spark.read.parquet(f"{stages_dir}/{last}/data").select(
+    # MLlib saves each pipeline stage in a folder named after its index and uid.
+    index = len(model.pipeline.stages) - 1
+    stage_dir = f"{model.path}/pipeline/stages/{index}_{model.pipeline.stages[index].uid}"
+    rows = spark.read.parquet(f"{stage_dir}/data").select(
         "id", "prediction", "impurityStats", "leftChild", "rightChild",
         F.col("split.featureIndex").alias("feature"),
         F.col("split.leftCategoriesOrThreshold").alias("threshold")).collect()
