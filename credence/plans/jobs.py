@@ -32,7 +32,7 @@ from credence.operators.features import training_features as labelled_features
 from credence.plans import models as M
 from credence.plans import scoring as SC
 from credence.plans import training as TN
-from credence.session import list_dirs, materialize, new_path
+from credence.session import list_dirs, materialize, new_path, table_path
 from credence.sources.posts import (current_posts as flat_current, flatten_posts, latest_captures,
                                     merge_posts as merged_store, parse_captures, parse_raw_posts,
                                     split_captures)
@@ -54,6 +54,11 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "posts")
 
 
+def _search_model(spark: SparkSession, tables_dir: str) -> M.CredibilityModel:
+    """The saved search model for these tables' labelled posts (fitted once, then reused)."""
+    return SC.search_model(spark, table_path(tables_dir, "training"))
+
+
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_labelled(_t(spark, tables_dir, "training"))[0]
 
@@ -258,19 +263,19 @@ def session_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_search(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, setting: str = "top",
                  pages: int = 1) -> DataFrame:
     """Flagship: search, page, drop retweets, then a verdict and its reasons per result."""
-    model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
+    model = _search_model(spark, tables_dir)
     return SC.score_search(spark, _posts(spark, tables_dir), model, query, setting, pages)
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credible or not for every current post, with the model's confidence."""
-    model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
+    model = _search_model(spark, tables_dir)
     return SC.score_store(spark, _posts(spark, tables_dir), model).select("id", "probability", "prediction")
 
 
 def explain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plain-English reasons behind every current post's verdict."""
-    model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
+    model = _search_model(spark, tables_dir)
     return SC.score_store(spark, _posts(spark, tables_dir), model).select("id", "prediction", "explanation")
 
 
@@ -282,7 +287,7 @@ def verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the whole store with one model version and write the scores table."""
-    model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
+    model = _search_model(spark, tables_dir)
     scored = SC.score_store(spark, _posts(spark, tables_dir), model)
     path = SC.write_scores(spark, scored, model, new_path(spark, "scores"))
     return spark.read.parquet(path)
@@ -290,7 +295,7 @@ def score_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_new_only(spark: SparkSession, tables_dir: str, cutoff: str = "2026-11-01 00:00:00") -> DataFrame:
     """Score only posts not delivered by the cutoff; append them to the delivered set."""
-    model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
+    model = _search_model(spark, tables_dir)
     fresh = SC.undelivered_posts(_posts(spark, tables_dir), cutoff)
     scored = M.score(spark, model, fresh).select("id", "verdict", "explanation")
     root = new_path(spark, "delivered")
@@ -301,7 +306,7 @@ def score_new_only(spark: SparkSession, tables_dir: str, cutoff: str = "2026-11-
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request with scored, explained results; write them per request."""
     posts = _posts(spark, tables_dir)
-    model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
+    model = _search_model(spark, tables_dir)
     current = materialize(flat_current(posts, columns=S.SEARCH_FIELDS))
     out = SC.score_requests(spark, current, posts, _t(spark, tables_dir, "search_requests"), model)
     path = write_version(out, new_path(spark, "request_results"))
@@ -560,7 +565,7 @@ def update_search_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     updated totals as a new version.
     """
     posts = _posts(spark, tables_dir)
-    model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
+    model = _search_model(spark, tables_dir)
     current = materialize(flat_current(posts, columns=S.SEARCH_FIELDS))
     requests = _t(spark, tables_dir, "search_requests")
     answered = SC.score_requests(spark, current, posts, requests, model)
@@ -623,7 +628,7 @@ def ingest_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream captures through one pinned model version; returns the sink's contents."""
-    model = SC.train_search_model(spark, _t(spark, tables_dir, "training"))
+    model = _search_model(spark, tables_dir)
     root = new_path(spark, "score_stream")
     captures = ST.read_stream(spark, tables_dir, "posts", glob="posts.parquet")
     ST.score_stream(spark, captures, model, f"{root}/sink", f"{root}/checkpoint")

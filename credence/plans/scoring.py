@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from credence import schemas
 from credence.functions.features import FEATURE_FIELDS
 from credence.operators import search as S
 from credence.operators.features import split_labelled
 from credence.plans.models import CredibilityModel, fit_model, load_model, prepare, save_model, score
-from credence.session import materialize, maybe_broadcast
+from credence.session import materialize, maybe_broadcast, workspace
 from credence.sources.posts import latest_captures
-from credence.sources.tables import write_version
+from credence.sources.tables import latest_version, write_version
 
 SEARCH_FEATURE_SET = 9
 
@@ -25,6 +28,32 @@ def train_search_model(spark: SparkSession, training: DataFrame, root: str | Non
     return load_model(spark, model.path)
 
 
+def training_fingerprint(spark: SparkSession, training_path: str) -> str:
+    """Identity of the labelled data: its files' paths, sizes and modification times.
+
+    Read through Spark's binary-file source with only metadata columns, so no
+    file content is loaded.
+    """
+    files = (spark.read.format("binaryFile").load(training_path)
+             .select("path", "length", "modificationTime").orderBy("path").collect())
+    text = "|".join(f"{r['path']}:{r['length']}:{r['modificationTime']}" for r in files)
+    return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
+def search_model(spark: SparkSession, training_path: str) -> CredibilityModel:
+    """The newest saved search model for this labelled data, fitted and saved first if none exists.
+
+    Versions live under the shared folder keyed by the data's fingerprint, so
+    every scoring job pins one saved version and changed data gets a new fit.
+    """
+    root = f"{workspace(spark)}/models/search/{training_fingerprint(spark, training_path)}"
+    path = latest_version(spark, root)
+    if path is not None:
+        return load_model(spark, path)
+    training = spark.read.schema(schemas.TRAINING).parquet(training_path)
+    return train_search_model(spark, training, root)
+
+
 def score_search(spark: SparkSession, posts: DataFrame, model: CredibilityModel, query: str = "power outage",
                  setting: str = "top", pages: int = 1) -> DataFrame:
     """Search, page, drop retweets, then score and explain each shown result.
