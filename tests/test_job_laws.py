@@ -66,3 +66,19 @@ def test_search_counters_add_exactly_the_scored_verdicts(spark, sf001):
     answered = jobs.score_requests(spark, sf001)
     assert sum(r["added_credible"] + r["added_uncredible"] for r in out.values()) == answered.count()
     assert answered.where(~F.col("verdict").isin("credible", "uncredible")).count() == 0
+
+
+def test_search_model_is_reused_until_the_data_changes(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+
+    from credence.plans import scoring as SC
+
+    source = f"{sf001}/training.parquet"
+    first = SC.search_model(spark, source)
+    assert SC.search_model(spark, source).version == first.version
+    # A copy with one row fewer stands in for changed labelled data.
+    changed = tmp_path / "training.parquet"
+    table = pq.read_table(source)
+    pq.write_table(table.slice(0, table.num_rows - 1), changed)
+    other = SC.search_model(spark, str(changed))
+    assert other.version != first.version
