@@ -47,7 +47,7 @@ def search_model(spark: SparkSession, training_path: str) -> CredibilityModel:
     every scoring job pins one saved version and changed data gets a new fit.
     """
     root = f"{workspace(spark)}/models/search/{training_fingerprint(spark, training_path)}"
-    path = latest_version(spark, root)
+    path = latest_version(spark, root, marker="manifest/_SUCCESS")
     if path is not None:
         return load_model(spark, path)
     training = spark.read.schema(schemas.TRAINING).parquet(training_path)

@@ -40,10 +40,14 @@ def write_version(df: DataFrame, root: str, version: str | None = None,
     return path
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete version below ``root``, or None."""
+def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """Path of the newest complete version below ``root``, or None.
+
+    A version is complete when ``marker`` (a path inside it, written last)
+    exists.
+    """
     for name in reversed(list_dirs(spark, root)):
         path = f"{root}/{name}"
-        if name.startswith("v=") and path_exists(spark, f"{path}/_SUCCESS"):
+        if name.startswith("v=") and path_exists(spark, f"{path}/{marker}"):
             return path
     return None
