@@ -250,3 +250,12 @@ def test_incremental_merge_into_the_bucketed_store(spark, sf001):
     assert store_scan and all("Bucketed: true" in line for line in store_scan)
     reduced = latest_captures(store)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in reduced
+
+
+def test_approximate_top_searches_are_exact_with_room_for_every_query(spark, sf001):
+    typed = H.load_searches(read_table(spark, sf001, "searches"))
+    totals = H.rollup_searches(typed)
+    assert totals.count() < H.SUMMARY_COUNTERS
+    exact = [(r["query"], r["searches"]) for r in H.top_searches(totals).collect()]
+    approx = [(r["query"], r["searches_est"]) for r in H.top_searches_approx(typed).collect()]
+    assert approx == exact

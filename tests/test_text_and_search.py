@@ -124,3 +124,23 @@ def test_many_queries_equal_one_at_a_time(spark, sf001):
     got = {(r["query"], r["id"]) for r in pairs.collect()}
     expected = {(S.normalize(q), r["id"]) for q in queries for r in S.search_posts(posts, q).select("id").collect()}
     assert got == expected
+
+
+def test_hashing_job_matches_plain_murmur3_on_every_post(spark, sf001):
+    from credence.plans import jobs
+
+    got = {(r["id"], r["bucket"]): r["count"] for r in jobs.hashing_tf(spark, sf001).collect()}
+    expected = {}
+    for r in jobs.remove_stopwords(spark, sf001).collect():
+        for token in r["filtered"]:
+            key = (r["id"], murmur3_32(token.encode("utf-8")) % 2000)
+            expected[key] = expected.get(key, 0.0) + 1.0
+    assert got == expected
+
+
+def test_runner_prints_a_job(spark, sf001, capsys):
+    from credence.__main__ import main
+
+    main(["top_searches", sf001, "--param", "k=3", "--show", "3"])
+    out = capsys.readouterr().out
+    assert "rank" in out and "percentage" in out
