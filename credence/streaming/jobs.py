@@ -41,7 +41,7 @@ def feedback_stream(spark: SparkSession, votes: DataFrame, current_flat: DataFra
     in the state store).  Current posts are a static table joined to each
     micro-batch; pass a materialized table so it is not recomputed per batch.
     """
-    resolved, _ = resolve_feedback(votes.dropDuplicates(["feedback_id"]))
+    resolved, _ = resolve_feedback(votes)
     rows = resolved.join(current_flat.withColumnRenamed("id", "post_id"), "post_id") \
         .withColumnRenamed("post_id", "id") \
         .select("feedback_id", *schemas.FLAT_POST_COLUMNS, "labelS")
