@@ -24,15 +24,25 @@ def resolve_feedback(feedback: DataFrame) -> tuple[DataFrame, DataFrame]:
     return resolved, bad
 
 
-def attach_posts(resolved: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(votes joined to their current post, votes whose post is not in the store).
+def join_posts(resolved: DataFrame, current: DataFrame) -> DataFrame:
+    """Resolved votes left-joined to their current post (store layout), keyed by post id.
 
-    ``current`` is one row per post id (store layout).  Both sides are keyed by
-    post id; a post with many votes repeats once per vote.  Votes on unknown
-    posts are kept aside for a later run rather than dropped.
+    A post with many votes repeats once per vote; votes on posts missing from
+    the store keep NULL post columns.
     """
-    posts = current.withColumnRenamed("id", "post_id")
-    joined = resolved.join(posts, "post_id", "left")
+    return resolved.join(current.withColumnRenamed("id", "post_id"), "post_id", "left")
+
+
+def split_attached(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(votes with their post, votes whose post is not in the store) from :func:`join_posts`."""
     known = joined.where(F.col("fetched_at").isNotNull()).withColumnRenamed("post_id", "id")
     unknown = joined.where(F.col("fetched_at").isNull()).select("feedback_id", "post_id", "labelS")
     return known, unknown
+
+
+def attach_posts(resolved: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(votes joined to their current post, votes whose post is not in the store).
+
+    Votes on unknown posts are kept aside for a later run rather than dropped.
+    """
+    return split_attached(join_posts(resolved, current))
