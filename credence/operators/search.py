@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from credence.functions import text as T
 from credence.operators.ranking import global_position
 from credence.session import materialize, maybe_broadcast
-from credence.sources.posts import latest_captures
+from credence.sources.posts import current_posts, latest_captures
 
 PAGE_SIZE = 25
 SETTINGS = ("top", "new")
@@ -156,6 +156,22 @@ def match_queries(current: DataFrame, queries: DataFrame) -> DataFrame:
         .select("query", "id")
 
 
+def matching_current(posts: DataFrame, queries: DataFrame, columns: list[str]) -> DataFrame:
+    """Flat current posts (with ``columns``), limited to posts some capture of which matches a query.
+
+    Every capture is matched first (map-side, against the broadcast query
+    keys), so only candidate posts are reduced to their latest capture.  A
+    latest capture that matches is itself a matching capture, so callers that
+    match again on the result miss nothing.
+    """
+    captures = posts.select(
+        "id", "full_text",
+        F.transform("entities.hashtags", lambda h: h["text"]).alias("hashtags"),
+        F.transform("entities.user_mentions", lambda m: m["screen_name"]).alias("mentions"))
+    candidates = materialize(match_queries(captures, queries).select("id").distinct())
+    return current_posts(posts.join(maybe_broadcast(candidates), "id", "left_semi"), columns=columns)
+
+
 def valid_requests(requests: DataFrame) -> DataFrame:
     """Requests counted once per request_id, with a normalized query and order.
 

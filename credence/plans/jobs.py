@@ -213,8 +213,15 @@ def search_posts(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUER
 
 def match_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (query, post) match for the distinct queries of the request log."""
-    current = flat_current(_posts(spark, tables_dir), columns=["full_text", "entities"])
-    return S.match_queries(current, S.distinct_queries(_t(spark, tables_dir, "search_requests")))
+    queries = materialize(S.distinct_queries(_t(spark, tables_dir, "search_requests")))
+    current = S.matching_current(_posts(spark, tables_dir), queries, ["full_text", "entities"])
+    return S.match_queries(current, queries)
+
+
+def _requested_current(spark: SparkSession, tables_dir: str, posts: DataFrame) -> DataFrame:
+    """Current posts (search fields) that can answer some logged request, materialized once."""
+    queries = materialize(S.distinct_queries(_t(spark, tables_dir, "search_requests")))
+    return materialize(S.matching_current(posts, queries, S.SEARCH_FIELDS))
 
 
 def search_top(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, n: int = 25) -> DataFrame:
@@ -254,7 +261,7 @@ def filter_language(spark: SparkSession, tables_dir: str, lang: str = "en") -> D
 
 def session_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay of every reader session: the posts each request showed, numbered per session."""
-    current = materialize(flat_current(_posts(spark, tables_dir), columns=S.SEARCH_FIELDS))
+    current = _requested_current(spark, tables_dir, _posts(spark, tables_dir))
     return S.session_results(current, _t(spark, tables_dir, "search_requests"))
 
 
@@ -307,7 +314,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request with scored, explained results; write them per request."""
     posts = _posts(spark, tables_dir)
     model = _search_model(spark, tables_dir)
-    current = materialize(flat_current(posts, columns=S.SEARCH_FIELDS))
+    current = _requested_current(spark, tables_dir, posts)
     out = SC.score_requests(spark, current, posts, _t(spark, tables_dir, "search_requests"), model)
     path = write_version(out, new_path(spark, "request_results"))
     return spark.read.parquet(path)
@@ -570,7 +577,7 @@ def update_search_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     posts = _posts(spark, tables_dir)
     model = _search_model(spark, tables_dir)
-    current = materialize(flat_current(posts, columns=S.SEARCH_FIELDS))
+    current = _requested_current(spark, tables_dir, posts)
     requests = _t(spark, tables_dir, "search_requests")
     answered = SC.score_requests(spark, current, posts, requests, model)
     queries = S.valid_requests(requests).select("request_id", "query")
