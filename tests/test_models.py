@@ -186,3 +186,16 @@ def test_vocabulary_does_not_depend_on_partitioning(spark, sf001):
     many = fit_vocabulary(with_filtered(valid.repartition(17))).collect()
     assert [tuple(r) for r in one] == [tuple(r) for r in sorted(many, key=lambda r: r["term_index"])]
     assert sorted(r["term_index"] for r in one) == list(range(len(one)))
+
+
+def test_explanations_hold_on_damaged_rows(spark, odd):
+    model = SC.train_search_model(spark, read_table(spark, odd, "training"))
+    current = latest_captures(read_table(spark, odd, "posts"))
+    scored = M.score(spark, model, current).collect()
+    leaves = {x["leaf"]: x for x in M.leaf_paths(spark, model)}
+    assert len(scored) == current.count()
+    for r in scored:
+        leaf = leaves[int(r["leaf"])]
+        assert r["explanation"] == leaf["path"] and r["prediction"] == leaf["prediction"]
+        for line in (r["explanation"].split("\n") if r["explanation"] else []):
+            assert line_holds(line, r.asDict(), r["filtered"]), (r["id"], line)
