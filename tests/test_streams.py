@@ -111,3 +111,13 @@ def test_score_stream_survives_restart(spark, sf001, out):
     expected = M.score(spark, model, captures, keep=["fetched_at"]).select(*got.columns)
     assert rows_of_spark(got) == rows_of_spark(expected)
     assert got.count() == got.select("id", "fetched_at").distinct().count()
+
+
+def test_ingest_stream_on_damaged_captures(spark, odd, out):
+    src, add_rest = staged(odd, "raw_posts", parts=3)
+    run_twice(lambda: ST.ingest_posts_stream(spark, ST.read_stream(spark, src, "raw_posts", files_per_batch=1),
+                                             f"{out}/sink", f"{out}/ckpt"), add_rest)
+    parsed, bad = parse_raw_posts(read_table(spark, odd, "raw_posts"))
+    got = spark.read.parquet(f"{out}/sink/posts").drop("batch")
+    assert rows_of_spark(got) == rows_of_spark(parsed.select(*got.columns))
+    assert rows_of_spark(spark.read.parquet(f"{out}/sink/quarantine").drop("batch")) == rows_of_spark(bad)
