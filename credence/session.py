@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -38,13 +39,25 @@ def workspace(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and continue from the written copy.
+    """Write ``df`` as Parquet to the shared folder and continue from the written copy.
 
     Cuts the lineage, so later stages (and retries after losing an executor)
-    read the saved rows instead of recomputing them.
+    read the saved rows instead of recomputing them; readers load only the
+    columns they use, and Spark knows the size of the copy in bytes when it
+    chooses a join.  The copy goes when the Python process ends.
     """
-    workspace(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_path(spark, "scratch")
+    df.write.parquet(path)
+    atexit.register(_remove, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete one scratch copy that ``materialize`` wrote, if the session still runs."""
+    if spark.sparkContext._jsc is not None:
+        fs, jpath = hadoop_fs(spark, path)
+        fs.delete(jpath, True)
 
 
 def new_path(spark: SparkSession, kind: str) -> str:
