@@ -23,7 +23,8 @@ from credence.llm.words import mix, slices, span_hashes, sums
 
 LEAST = 50
 KEY_BYTES = 20
-BUCKET_BYTES = 4_000_000
+#: Keeps the text that one task sorts at a time under 2 MB, where places and ranks fit into one number.
+BUCKET_BYTES = 1_500_000
 #: Never part of UTF-8, so it can stand between texts.
 BREAK = 0xFF
 LAST = np.iinfo(np.int64).max
