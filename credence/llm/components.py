@@ -26,22 +26,25 @@ def _lead(edges: DataFrame, both_ways: bool) -> DataFrame:
     return tied.where("a > b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour at most, which has none itself."""
+    ties = edges.select("a", "b").union(edges.select("b", "b")).toDF("node", "to")
+    return ties.groupBy("node").agg(F.min("to").alias("low"), F.max("to").alias("high")).where("low < high").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each linked node is connected with: (node, root).
 
     ``edges`` has columns a and b of whole numbers; order, repeats and loops do not
-    matter.  Nodes without an edge to another are not in the result.  Large and small
-    neighbourhoods are tied to their minimum in turn until nothing changes; the number
-    of turns grows with the logarithm of the longest chain.
+    matter.  Nodes without an edge to another are not in the result.  Small and large
+    neighbourhoods are tied to their minimum in turn until every component is a star;
+    the number of turns grows with the logarithm of the longest chain.
     """
     edges = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now
-        edges = materialize(_lead(_lead(edges, True), False))
+    while not _are_stars(edges):
+        edges = materialize(_lead(_lead(edges, False), True))
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
@@ -57,7 +60,8 @@ def _candidates(keys: DataFrame, roots: DataFrame | None, turn: int, least: floa
     else:
         keys = (keys.join(roots, F.col("id") == F.col("node"), "left")
                 .select("id", "n", "key", F.coalesce("root", "id").alias("root")))
-    ranks = [F.xxhash64("id", "key", F.lit(turn * heads + i)) if turn or i else F.col("id") for i in range(heads)]
+    # A chance order is the same for all keys, so a group that shares many keys mostly has one head in them.
+    ranks = [F.xxhash64("id", F.lit(turn * 100 + i)) if turn or i else F.col("id") for i in range(heads)]
     chosen = [F.min(F.struct(rank.alias("rank"), "id", "n", "root")).alias(f"head{i}") for i, rank in enumerate(ranks)]
     found = keys.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), *chosen).where("low < high")
     found = found.select("key", F.explode(F.array_distinct(F.array(*[F.struct(f"head{i}.id", f"head{i}.n", f"head{i}.root")
@@ -67,19 +71,19 @@ def _candidates(keys: DataFrame, roots: DataFrame | None, turn: int, least: floa
             .select(F.greatest("id", "head.id").alias("a"), F.least("id", "head.id").alias("b")).distinct())
 
 
-def link_by_keys(keys: DataFrame, check: Callable[[DataFrame], DataFrame], least: float, heads: int = 2) -> tuple[DataFrame, DataFrame]:
+def link_by_keys(keys: DataFrame, check: Callable[[DataFrame], DataFrame], least: float) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) between things that share a key and pass ``check``, and their components (node, root).
 
     ``keys`` has rows (id, n, key); sizes ``n`` whose ratio is below ``least`` rule a pair
-    out.  In each turn, all things with one key are compared with ``heads`` of them: at
-    first with the one of the smallest id, else with some chosen by chance.  Things that links already
-    join are not compared again, and the turns end when one finds nothing new.  So a
+    out.  At first, all things with one key are compared with two of them, the one with
+    the smallest id and one chosen by chance; those that this leaves apart are
+    compared with eight others in each further turn, until one finds nothing new.  So a
     group of any size takes a few comparisons for each member.
     """
     spark = keys.sparkSession
     links, roots, turn = None, None, 0
     while True:
-        found = materialize(check(_candidates(keys, roots, turn, least, heads)).select("a", "b"))
+        found = materialize(check(_candidates(keys, roots, turn, least, 8 if turn else 2)).select("a", "b"))
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
