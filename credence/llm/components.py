@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from credence.session import materialize
 
+HEADS = 2
+
 
 def _lead(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Tie each node's neighbours to the smallest of them (or to itself).
@@ -77,13 +79,13 @@ def link_by_keys(keys: DataFrame, check: Callable[[DataFrame], DataFrame], least
     ``keys`` has rows (id, n, key); sizes ``n`` whose ratio is below ``least`` rule a pair
     out.  At first, all things with one key are compared with two of them, the one with
     the smallest id and one chosen by chance; those that this leaves apart are
-    compared with eight others in each further turn, until one finds nothing new.  So a
+    compared with two others in each further turn, until one finds nothing new.  So a
     group of any size takes a few comparisons for each member.
     """
     spark = keys.sparkSession
     links, roots, turn = None, None, 0
     while True:
-        found = materialize(check(_candidates(keys, roots, turn, least, 8 if turn else 2)).select("a", "b"))
+        found = materialize(check(_candidates(keys, roots, turn, least, HEADS)).select("a", "b"))
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
