@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from credence.session import materialize
 
 HEADS = 2
+TURNS = 3
 
 
 def _lead(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -73,24 +74,24 @@ def _candidates(keys: DataFrame, roots: DataFrame | None, turn: int, least: floa
             .select(F.greatest("id", "head.id").alias("a"), F.least("id", "head.id").alias("b")).distinct())
 
 
-def link_by_keys(keys: DataFrame, check: Callable[[DataFrame], DataFrame], least: float) -> tuple[DataFrame, DataFrame]:
+def link_by_keys(keys: DataFrame, check: Callable[[DataFrame], DataFrame], least: float, turns: int = TURNS) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) between things that share a key and pass ``check``, and their components (node, root).
 
     ``keys`` has rows (id, n, key); sizes ``n`` whose ratio is below ``least`` rule a pair
     out.  At first, all things with one key are compared with two of them, the one with
     the smallest id and one chosen by chance; those that this leaves apart are
-    compared with two others in each further turn, until one finds nothing new.  So a
-    group of any size takes a few comparisons for each member.
+    compared with two others in each of the further ``turns``.  So a group of any size takes a few
+    comparisons for each member.  A link can be missed only if neither end was chosen
+    for any of the keys that both have, and no chain of other links joins them.
     """
     spark = keys.sparkSession
-    links, roots, turn = None, None, 0
-    while True:
+    links = roots = None
+    for turn in range(turns):
         found = materialize(check(_candidates(keys, roots, turn, least, HEADS)).select("a", "b"))
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         roots = components(links)
-        turn += 1
     if links is None:
         return spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, root long")
     return links, roots

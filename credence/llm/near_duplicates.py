@@ -145,8 +145,8 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     a chain of links joins them; ``links`` counts a document's own links that were
     found.  Documents with the same words are one text and link to its first
     document.  Different texts that agree in a key are each aligned with one of them,
-    first the one with the smallest id, then others by chance, as long as that joins
-    groups which were apart; so no group is ever compared pair by pair.  Documents
+    first the one with the smallest id, then a few others by chance while they are in
+    different groups; so no group is ever compared pair by pair.  Documents
     without words, null ones too, are alone; rows without a doc_id are left out.
     """
     sketched = materialize(_sketched(documents.where(F.col("doc_id").isNotNull())))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credence.llm.labelled import training_texts
-from credence.llm.words import LOWER, Words, flat, slices, split_words
+from credence.llm.words import LOWER, Words, flat, slices, split_many, split_words
 
 WINDOW, STEP = 32, 24
 TRAINING_ROWS = 4_000
@@ -34,11 +34,11 @@ def letter_triples(data: np.ndarray, words: Words, which: np.ndarray) -> tuple[n
     starts, size = words.starts[which], words.ends[which] - words.starts[which]
     first = np.concatenate([[0], np.cumsum(size)])
     at = np.arange(first[-1]) - np.repeat(first[:-1] - starts, size)
-    low = LOWER[data].astype(np.int64)
+    low = LOWER[data]
     begins, ends = np.repeat(starts, size), np.repeat(starts + size, size)
-    left = np.where(at > begins, low[at - 1], 1)
-    right = np.where(at + 1 < ends, low[np.minimum(at + 1, len(low) - 1)], 2)
-    return (left * 31 + low[at] * 1009 + right * 65_599) % LETTER_ROWS, first
+    left = np.where(at > begins, low[at - 1], 1).astype(np.int64)
+    right = np.where(at + 1 < ends, low[np.minimum(at + 1, len(low) - 1)], 2).astype(np.int64)
+    return (left * 31 + low[at].astype(np.int64) * 1009 + right * 65_599) % LETTER_ROWS, first
 
 
 def windows_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,7 +193,7 @@ def fit_network(texts: pa.Array, labels: np.ndarray, rounds: int = 8, seed: int
     """
     rng = np.random.default_rng(seed)
     data, offsets = flat(texts)
-    words = split_words(data, offsets)
+    words = split_many(data, offsets)
     owners = words.owners()
     taught = rng.random(len(labels)) < 0.8
     lean = Words(words.starts[taught[owners]], words.ends[taught[owners]], words.hashes[taught[owners]],

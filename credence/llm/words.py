@@ -62,6 +62,7 @@ class Words(NamedTuple):
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """The words of some texts; best used on a few megabytes at a time."""
     inside = _INSIDE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
@@ -72,6 +73,20 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(starts, ends, span_hashes(LOWER[data], starts, ends), np.searchsorted(starts, offsets))
 
 
+def split_many(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """As ``split_words``, for more text than should be worked on at once."""
+    parts, start = [], 0
+    while start < len(offsets) - 1:
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
+        found = split_words(data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start])
+        parts.append((found.starts + offsets[start], found.ends + offsets[start], found.hashes, np.diff(found.first)))
+        start = stop
+    if not parts:
+        return split_words(data, offsets)
+    starts, ends, hashes, counts = (np.concatenate(p) for p in zip(*parts, strict=True))
+    return Words(starts, ends, hashes, np.concatenate([[0], np.cumsum(counts)]))
+
+
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of ``width`` successive hashes."""
     count = max(0, len(hashes) - width + 1)
