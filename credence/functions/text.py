@@ -81,7 +81,8 @@ def tokenize(text: Column) -> Column:
     Inner empty tokens stay and trailing ones go; empty text gives one empty
     token and text of white space alone gives none.  NULL reads as empty.
     """
-    t = F.lower(F.coalesce(text, F.lit("")))
-    parts = F.split(F.regexp_replace(t, TOKEN_SPACE + "+$", ""), TOKEN_SPACE, -1)
-    only_space = F.regexp_like(t, F.lit("^" + TOKEN_SPACE + "+$"))
+    # These two letters would otherwise turn into a final sigma, or into two characters.
+    t = F.lower(F.translate(F.coalesce(text, F.lit("")), "Σİ", "σi"))
+    parts = F.split(F.regexp_replace(t, TOKEN_SPACE + r"+\z", ""), TOKEN_SPACE, -1)
+    only_space = F.regexp_like(t, F.lit("^" + TOKEN_SPACE + r"+\z"))
     return F.when(only_space, F.array().cast("array<string>")).otherwise(parts)

@@ -7,12 +7,6 @@ from pyspark.sql import functions as F
 
 from credence.session import materialize
 
-# Up to this many rows a single ordered window is used; beyond it the rows are
-# range-partitioned and numbered per partition plus a prefix offset.
-SINGLE_TASK_ROWS = 2_000_000
-ROWS_PER_RANGE = 1_000_000
-
-
 SortKey = tuple[Column, bool]
 
 
@@ -20,8 +14,7 @@ def _ordered(names: list[str], ascending: list[bool]) -> list[Column]:
     return [F.asc_nulls_first(n) if up else F.desc_nulls_last(n) for n, up in zip(names, ascending)]
 
 
-def global_position(df: DataFrame, keys: list[SortKey], name: str = "rank",
-                    single_task_rows: int = SINGLE_TASK_ROWS, weight: str | None = None) -> DataFrame:
+def global_position(df: DataFrame, keys: list[SortKey], name: str = "rank", weight: str | None = None) -> DataFrame:
     """Add ``name``: each row's 0-based position in the order of ``keys``.
 
     ``keys`` are (expression, ascending) pairs and must form a total order (end
@@ -29,32 +22,23 @@ def global_position(df: DataFrame, keys: list[SortKey], name: str = "rank",
     the position is the sum of that column over all earlier rows (a prefix sum)
     instead of their number.
 
-    Small inputs are numbered in one ordered window.  Large ones are
-    range-partitioned on the keys, sorted within partitions and checkpointed to
-    the shared folder (so the partition contents are fixed and survive executor
-    loss); a row's position is then its prefix inside its partition plus the
-    total of all earlier partitions, computed from one total per partition.
+    Rows are dealt into ranges of the keys and written with the number of their
+    range to the shared folder, so the ranges stay as they are if an executor is
+    lost.  A row's position is its place in its range plus the total of all earlier
+    ranges.
     """
     w_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     key_names = [f"_k{i}" for i in range(len(keys))]
     order = _ordered(key_names, [up for _, up in keys])
     keyed = df.select("*", *[k.alias(a) for (k, _), a in zip(keys, key_names)], w_col.alias("_w"))
-    n = df.count()
-    if n <= single_task_rows:
-        running = F.sum("_w").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-        return keyed.withColumn(name, (running - F.col("_w")).cast("long")).drop("_w", *key_names)
-    parts = max(2, -(-n // ROWS_PER_RANGE))
-    ordered = materialize(keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order))
-    located = ordered.select("*", F.spark_partition_id().alias("_part"),
-                             F.monotonically_increasing_id().alias("_mono"))
-    inside = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)
-    local = located.withColumn("_local", F.sum("_w").over(inside) - F.col("_w"))
-    totals = located.groupBy("_part").agg(F.sum("_w").alias("_total"))
-    offsets = totals.select(
-        "_part", (F.sum("_total").over(Window.orderBy("_part")) - F.col("_total")).alias("_offset"))
-    # One row per range partition (rows / ROWS_PER_RANGE), small even for billions of rows.
+    ranged = materialize(keyed.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_total"))
+    # One row per range, however many rows there are.
+    offsets = totals.select("_part", (F.sum("_total").over(Window.orderBy("_part")) - F.col("_total")).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_offset") + F.col("_local"))
-        .drop("_part", "_mono", "_local", "_offset", "_w", *key_names)
+        ranged.withColumn("_local", F.sum("_w").over(inside) - F.col("_w"))
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_part", "_local", "_offset", "_w", *key_names)
     )

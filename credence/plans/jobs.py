@@ -32,7 +32,7 @@ from credence.operators.features import training_features as labelled_features
 from credence.plans import models as M
 from credence.plans import scoring as SC
 from credence.plans import training as TN
-from credence.session import list_dirs, materialize, maybe_broadcast, new_path, table_path
+from credence.session import list_dirs, materialize, maybe_broadcast, new_path, path_exists, table_path
 from credence.sources.posts import (current_posts as flat_current, flatten_posts, latest_captures,
                                     merge_posts as merged_store, parse_captures, parse_raw_posts,
                                     split_captures)
@@ -293,12 +293,19 @@ def score_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def score_new_only(spark: SparkSession, tables_dir: str, cutoff: str = "2026-11-01 00:00:00") -> DataFrame:
-    """Score only posts not delivered by the cutoff; append them to the delivered set."""
+def score_new_only(spark: SparkSession, tables_dir: str, cutoff: str = "2026-11-01 00:00:00",
+                   delivered: str | None = None) -> DataFrame:
+    """Score only posts not delivered by the cutoff; append them to the delivered set.
+
+    ``delivered`` is the folder of that set, which lasts from run to run; without it
+    the verdicts go to a new one.  Returns what this run and earlier ones delivered.
+    """
     model = _search_model(spark, tables_dir)
     fresh = SC.undelivered_posts(_posts(spark, tables_dir), cutoff)
     scored = M.score(spark, model, fresh).select("id", "verdict", "explanation")
-    root = new_path(spark, "delivered")
+    root = delivered or new_path(spark, "delivered")
+    if delivered and path_exists(spark, root):
+        scored = scored.join(spark.read.parquet(root).select("id"), "id", "left_anti")
     scored.write.mode("append").parquet(root)
     return spark.read.parquet(root)
 

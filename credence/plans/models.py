@@ -81,8 +81,8 @@ class CredibilityModel:
         """
         out = self.pipeline.transform(prepared)
         col = "rawPrediction" if raw_scores or self.classifier == "svc" else "probability"
-        # A model fitted on one class has a one-element vector; its class-1 score is then NULL.
-        return out.withColumn("score", F.try_element_at(vector_to_array(F.col(col)), F.lit(2)))
+        # A model that only saw class 0 has a one-element vector; class 1 then has no share.
+        return out.withColumn("score", F.coalesce(F.try_element_at(vector_to_array(F.col(col)), F.lit(2)), F.lit(0.0)))
 
 
 def build_pipeline(f: int, clf: str, terms: list[str]) -> Pipeline:

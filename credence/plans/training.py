@@ -136,7 +136,7 @@ def ablation(spark: SparkSession, train: DataFrame, test: DataFrame, terms: list
 
     Features are computed once (the inputs are checkpointed by the caller);
     each pair is one fit and one scoring of the test side.  Naive Bayes is
-    fitted only where every feature is non-negative, which holds for all sets.
+    fitted only where every feature is non-negative.
     """
     def run_pair(pair: tuple[int, str]):
         f, clf = pair
@@ -147,7 +147,12 @@ def ablation(spark: SparkSession, train: DataFrame, test: DataFrame, terms: list
         log.info("feature set %s with %s: auc %s", f, clf, m["auc"])
         return (f, clf, width, m["auc"], m["accuracy"], m["precision"], m["recall"], m["f1"])
 
-    out = in_parallel(run_pair, [(f, clf) for f in sorted(FEATURE_SETS) for clf in classifiers])
+    scalars = sorted({name for f in FEATURE_SETS for name in feature_set(f)[0]} & set(train.columns))
+    least = train.agg(*[F.min(name).alias(name) for name in scalars]).first().asDict()
+    negative = {name for name, value in least.items() if value is not None and value < 0}
+    pairs = [(f, clf) for f in sorted(FEATURE_SETS) for clf in classifiers
+             if clf != "naive_bayes" or not negative & set(feature_set(f)[0])]
+    out = in_parallel(run_pair, pairs)
     return spark.createDataFrame(out, "feature_set int, classifier string, n_features int, auc double, "
                                       "accuracy double, precision double, recall double, f1 double")
 

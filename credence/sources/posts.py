@@ -116,7 +116,7 @@ def current_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFra
 _WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 # The service's time format: 'EEE MMM dd HH:mm:ss +0000 yyyy', always UTC.
-_CREATED_AT = (rf"^({_WEEKDAYS}) ({'|'.join(_MONTHS)}) (\d\d) (\d\d):(\d\d):(\d\d) \+0000 (\d{{4}})$")
+_CREATED_AT = (rf"^({_WEEKDAYS}) ({'|'.join(_MONTHS)}) (\d\d) (\d\d):(\d\d):([0-5]\d) \+0000 (\d{{4}})\z")
 
 
 def parse_service_time(text: Column) -> Column:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from credence.operators import evaluation as E
@@ -151,17 +152,12 @@ def test_approximate_top_searches_within_bounds(spark, sf001):
             assert q in got
 
 
-def test_global_position_split_path_equals_single_window(spark):
+def test_global_position_equals_single_window(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("id"), (F.col("id") % 13).alias("g"))
     keys = [(F.col("g"), False), (F.col("id"), True)]
-    one = global_position(df, keys).collect()
-    import credence.operators.ranking as R
-    old = R.ROWS_PER_RANGE
-    R.ROWS_PER_RANGE = 700
-    try:
-        split = global_position(df, keys, single_task_rows=100).collect()
-    finally:
-        R.ROWS_PER_RANGE = old
+    order = Window.orderBy(F.desc("g"), F.asc("id"))
+    one = df.withColumn("rank", F.row_number().over(order) - 1).collect()
+    split = global_position(df, keys).collect()
     assert sorted((r["id"], r["rank"]) for r in one) == sorted((r["id"], r["rank"]) for r in split)
     assert sorted(r["rank"] for r in split) == list(range(5000))
 
@@ -213,24 +209,16 @@ def test_ingest_reads_mistyped_fields_as_null(spark):
     assert {r["capture_id"] for r in bad.collect()} == set(range(len(texts))) - set(expected)
 
 
-def test_weighted_positions_on_the_split_path(spark):
-    import credence.operators.ranking as R
+def test_weighted_positions(spark):
     df = spark.range(3000).select(F.col("id"), (F.col("id") % 7 + 1).alias("w"), (F.col("id") % 5).alias("g"))
     keys = [(F.col("g"), True), (F.col("id"), True)]
-    small = {r["id"]: r["pos"] for r in global_position(df, keys, name="pos", weight="w").collect()}
-    old = R.ROWS_PER_RANGE
-    R.ROWS_PER_RANGE = 400
-    try:
-        split = {r["id"]: r["pos"] for r in
-                 global_position(df, keys, name="pos", weight="w", single_task_rows=10).collect()}
-    finally:
-        R.ROWS_PER_RANGE = old
+    found = {r["id"]: r["pos"] for r in global_position(df, keys, name="pos", weight="w").collect()}
     rows = sorted(((i % 5, i), i % 7 + 1) for i in range(3000))
     expected, total = {}, 0
     for (_, i), w in rows:
         expected[i] = total
         total += w
-    assert small == expected and split == expected
+    assert found == expected
 
 
 def test_incremental_merge_into_the_bucketed_store(spark, sf001):
