@@ -3,8 +3,9 @@
 Every string of 50 bytes that also starts in a document with a smaller id goes.
 Strings are compared by sorting suffixes: on the Burrows-Wheeler transform of a set
 of texts, the groups of suffixes that share a prefix of n+1 bytes follow from those
-that share n, by stepping back one byte from every boundary.  The steps stop at the
-wanted length, so longer common prefixes cost nothing more.
+that share n, by stepping back one byte from every boundary.  The steps start from the
+longest prefixes that sorting has ranked on its way, and stop at the wanted length, so
+longer common prefixes cost nothing more.
 
 To spread the work, each string belongs to the smallest hash of the 20-byte strings in
 it.  Equal strings have equal hashes, so runs of neighbouring strings with one hash go
@@ -80,12 +81,17 @@ def _cut_crowded(found, crowded: np.ndarray, buckets: int):
     return first, np.where(single, first + 1, np.repeat(last, many)), np.repeat(keys, many), np.repeat(text, many), single
 
 
-def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes in the order of their first ``depth`` bytes (or more)."""
+def _sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Starts of all suffixes in the order of their first ``depth`` bytes (or more).
+
+    Also returns, in this order, ranks that tell the suffixes' first bytes apart, and
+    how many bytes: the most that sorting had ranked short of ``depth``.
+    """
     n = len(text)
     bits = max(n.bit_length(), 1)
     padded = np.append(text, np.full(8, BREAK, np.uint8)).astype(np.uint64)
     code, known = np.zeros(n, np.uint64), 5
+    sure, rank = 1, text
     for i in range(known):
         code = (code << np.uint64(8)) | padded[i:i + n]
     width = 40
@@ -97,10 +103,11 @@ def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
             order = np.argsort(code, kind="stable")
             ranked = code[order]
         if known >= depth:
-            return order
+            return order, rank[order], sure
         rank = np.empty(n + known, np.uint64)
         rank[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1])).astype(np.uint64)
         rank[n:] = n
+        sure = known
         code, known, width = (rank[:n] << np.uint64(bits)) | rank[known:], known * 2, 2 * bits
 
 
@@ -109,14 +116,16 @@ def equal_prefixes(text: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np
 
     Breaks equal nothing, not even each other.
     """
-    order = _sorted_suffixes(text, least)
+    order, ranks, sure = _sorted_suffixes(text, least)
     before = text[order - 1]  # the transform; the first suffix is preceded by the last byte
     back = np.argsort(before, kind="stable")  # the suffix that is left when one drops its first byte, for each
-    heads = text[order]
-    boundary = np.append(True, heads[1:] != heads[:-1]) | (heads == BREAK)
-    # ``boundary`` now marks common prefixes shorter than 1 byte; each step allows for one more.
+    broken, breaks = np.zeros(len(text), bool), np.flatnonzero(text == BREAK)
+    for ahead in range(sure):
+        broken[breaks[breaks >= ahead] - ahead] = True
+    boundary = np.append(True, ranks[1:] != ranks[:-1]) | broken[order]
+    # ``boundary`` now marks common prefixes shorter than ``sure`` bytes; each step allows for one more.
     open_ = np.flatnonzero(~boundary)
-    for _ in range(1, least):
+    for _ in range(sure, least):
         if not len(open_):
             break
         group = np.cumsum(boundary, dtype=np.int32)
