@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credence import schemas
 from credence.functions import text as T
 from credence.operators.ranking import global_position
-from credence.session import materialize, maybe_broadcast
-from credence.sources.posts import latest_captures
+from credence.session import materialize, sized
+from credence.sources.posts import flatten_posts, latest_captures
 
 PAGE_SIZE = 25
 SETTINGS = ("top", "new")
+# A query's matches are first ranked in so many parts.
+QUERY_PARTS = 16
 
 
 def normalize(query: str) -> str:
@@ -124,7 +127,7 @@ def match_queries(current: DataFrame, queries: DataFrame) -> DataFrame:
     once into keys: its lower-cased tags, its names and the atoms of its text.
     A tag or name query is its key; a phrase query is keyed by its longest atom
     and only those candidates are checked against the whole phrase.  The query
-    side is broadcast when its size is proven small; otherwise the join
+    side is broadcast when its size in bytes is small; otherwise the join
     shuffles and adaptive execution splits hot keys.
     """
     kind = (F.when(F.col("query").startswith("#"), F.lit("tag"))
@@ -151,7 +154,7 @@ def match_queries(current: DataFrame, queries: DataFrame) -> DataFrame:
     )
     keyed_posts = current.select("id", text.alias("text"), F.explode(post_keys).alias("k")) \
         .select("id", "text", "k.kind", "k.key")
-    pairs = keyed_posts.join(maybe_broadcast(keyed_queries), ["kind", "key"])
+    pairs = keyed_posts.join(sized(keyed_queries), ["kind", "key"])
     return pairs.where((F.col("kind") != "phrase") | F.regexp_like(F.col("text"), F.col("pattern"))) \
         .select("query", "id")
 
@@ -171,55 +174,65 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def ranked_results(current: DataFrame, reqs: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` results of every distinct (query, order, language) of ``reqs``.
+def searchable(posts: DataFrame) -> DataFrame:
+    """Flat current posts with the fields that matching and ranking read, plus ``is_retweet``."""
+    latest = latest_captures(posts, columns=SEARCH_FIELDS)
+    for name in ("geo", "user"):
+        latest = latest.withColumn(name, F.lit(None).cast(schemas.POSTS[name].dataType))
+    return flatten_posts(latest.withColumn("is_retweet", is_retweet()), keep=["is_retweet"])
 
-    Each combination is matched once and ranked; filtering on the row number
-    lets Spark keep only ``depth`` rows per group in each task before the
-    shuffle (a partial window group limit), so a hot query is never gathered
-    whole.  Retweets are removed after ranking, as paging requires.
+
+def ranked_results(current: DataFrame, reqs: DataFrame) -> DataFrame:
+    """The results of every distinct (query, order, language) of ``reqs``, with ``rank`` and ``page``.
+
+    Each combination is matched once and ranked as deep as the deepest page asked of
+    it.  A hot query is split into parts by post id: every part keeps its own first
+    results, and only those are ranked together, so a task gets a few times the rows
+    that were asked for, however many posts match.  Retweets are removed after
+    ranking, as paging requires.
     """
-    combos = reqs.select("query", "setting", "lang").distinct()
-    pairs = match_queries(current, reqs.select("query").where(F.length("query") > 0).distinct())
+    combos = (reqs.where((F.length("query") > 0) & (F.col("page") >= 0)).groupBy("query", "setting", "lang")
+              .agg(((F.max("page").cast("long") + 1) * PAGE_SIZE).alias("_depth")))
+    combos = materialize(combos)
+    pairs = match_queries(current, combos.select("query").distinct())
     popularity = F.coalesce(F.col("retweet_count"), F.lit(0)) + F.coalesce(F.col("favorite_count"), F.lit(0))
-    posts = current.select("id", "lang", "created_at", "retweet_count", "favorite_count",
-                           F.col("retweet_of").isNotNull().alias("is_retweet"))
-    # Within one group the order is fixed, so only one of the two keys is set.
+    posts = current.select("id", F.col("lang").alias("post_lang"), "created_at", popularity.alias("_sum"), "is_retweet")
+    # Within one combination the order is fixed, so only one of the two keys is set.
     candidates = (
-        maybe_broadcast(combos).join(pairs, "query")
-        .join(posts.withColumnRenamed("lang", "post_lang"), "id")
+        combos.join(pairs, "query").join(posts, "id")
         .where(F.col("lang").isNull() | (F.col("post_lang") == F.col("lang")))
-        .select("query", "setting", "lang", "id", "is_retweet",
-                F.when(F.col("setting") == "top", popularity).alias("_popularity"),
-                F.when(F.col("setting") == "new", F.col("created_at")).alias("_created"))
+        .select("_depth", "query", "setting", "lang", "id", "is_retweet",
+                F.when(F.col("setting") == "top", F.col("_sum")).alias("_popularity"),
+                F.when(F.col("setting") == "new", F.col("created_at")).alias("_created"),
+                F.pmod(F.xxhash64("id"), F.lit(QUERY_PARTS)).alias("_part_of_query"))
     )
-    w = Window.partitionBy("query", "setting", "lang").orderBy(
-        F.desc_nulls_last("_popularity"), F.desc_nulls_last("_created"), F.desc("id"))
+    order = [F.desc_nulls_last("_popularity"), F.desc_nulls_last("_created"), F.desc("id")]
+    # The common limit lets Spark drop rows before they are shuffled.
+    deepest = combos.agg(F.max("_depth")).first()[0] or 0
+
+    def first_of(rows: DataFrame, *group: str) -> DataFrame:
+        return (rows.withColumn("_n", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+                .where((F.col("_n") <= deepest) & (F.col("_n") <= F.col("_depth"))))
+
+    combo = ["query", "setting", "lang"]
     return (
-        candidates.withColumn("_n", F.row_number().over(w))
-        .where(F.col("_n") <= depth)
-        .withColumn("rank", F.col("_n") - 1)
-        .withColumn("page", (F.col("rank") / PAGE_SIZE).cast("int"))
+        first_of(first_of(candidates, *combo, "_part_of_query"), *combo)
         .where(~F.col("is_retweet"))
+        .withColumn("rank", F.col("_n") - 1).withColumn("page", (F.col("rank") / PAGE_SIZE).cast("int"))
+        .select(*combo, "id", "rank", "page")
     )
 
 
 def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
     """Replay every reader session: the non-retweet results shown for each request.
 
-    ``current`` is the flat current-post table.  Results are ranked only as
-    deep as the deepest page any request asks for; requests then pick their
-    page by an equi-join, and ``ordinal`` numbers the shown posts within a
-    session by page, request and position.
+    ``current`` comes from :func:`searchable`.  Requests pick their page of the
+    ranked results by an equi-join, and ``ordinal`` numbers the shown posts
+    within a session by page, request and position.
     """
     reqs = valid_requests(requests)
-    deepest = reqs.agg(F.max("page")).first()[0]
-    if deepest is None or deepest < 0:
-        return reqs.select("session_id", "request_id", "page").withColumn("ordinal", F.lit(0)) \
-            .withColumn("id", F.lit(None).cast("long")).limit(0)
-    ranked = ranked_results(current, reqs, PAGE_SIZE * (int(deepest) + 1))
     r = reqs.alias("r")
-    k = ranked.alias("k")
+    k = ranked_results(current, reqs).alias("k")
     shown = r.join(
         k,
         (F.col("r.query") == F.col("k.query")) & (F.col("r.setting") == F.col("k.setting"))

@@ -32,7 +32,7 @@ from credence.operators.features import training_features as labelled_features
 from credence.plans import models as M
 from credence.plans import scoring as SC
 from credence.plans import training as TN
-from credence.session import list_dirs, materialize, maybe_broadcast, new_path, path_exists, table_path
+from credence.session import list_dirs, materialize, new_path, path_exists, sized, table_path
 from credence.sources.posts import (current_posts as flat_current, flatten_posts, latest_captures,
                                     merge_posts as merged_store, parse_captures, parse_raw_posts,
                                     split_captures)
@@ -254,7 +254,7 @@ def filter_language(spark: SparkSession, tables_dir: str, lang: str = "en") -> D
 
 def session_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay of every reader session: the posts each request showed, numbered per session."""
-    current = materialize(flat_current(_posts(spark, tables_dir), columns=S.SEARCH_FIELDS))
+    current = materialize(S.searchable(_posts(spark, tables_dir)))
     return S.session_results(current, _t(spark, tables_dir, "search_requests"))
 
 
@@ -314,7 +314,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every logged request with scored, explained results; write them per request."""
     posts = _posts(spark, tables_dir)
     model = _search_model(spark, tables_dir)
-    current = materialize(flat_current(posts, columns=S.SEARCH_FIELDS))
+    current = materialize(S.searchable(posts))
     out = SC.score_requests(spark, current, posts, _t(spark, tables_dir, "search_requests"), model)
     path = write_version(out, new_path(spark, "request_results"))
     return spark.read.parquet(path)
@@ -487,7 +487,7 @@ def feedback_to_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     resolved, bad = FB.resolve_feedback(_t(spark, tables_dir, "feedback"))
     resolved = materialize(resolved)
     # Only posts that received votes are reduced to their latest capture.
-    voted = maybe_broadcast(resolved.select(F.col("post_id").alias("id")).distinct())
+    voted = sized(resolved.select(F.col("post_id").alias("id")).distinct())
     current = latest_captures(_posts(spark, tables_dir).join(voted, "id", "left_semi"))
     known, unknown = FB.split_attached(materialize(FB.join_posts(resolved, current)))
     root = new_path(spark, "feedback_to_training")
@@ -577,7 +577,7 @@ def update_search_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     posts = _posts(spark, tables_dir)
     model = _search_model(spark, tables_dir)
-    current = materialize(flat_current(posts, columns=S.SEARCH_FIELDS))
+    current = materialize(S.searchable(posts))
     requests = _t(spark, tables_dir, "search_requests")
     answered = SC.score_requests(spark, current, posts, requests, model)
     queries = S.valid_requests(requests).select("request_id", "query")

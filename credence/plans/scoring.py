@@ -12,7 +12,7 @@ from credence.functions.features import FEATURE_FIELDS
 from credence.operators import search as S
 from credence.operators.features import split_labelled
 from credence.plans.models import CredibilityModel, fit_model, load_model, prepare, save_model, score
-from credence.session import materialize, maybe_broadcast, workspace
+from credence.session import materialize, sized, workspace
 from credence.sources.posts import latest_captures
 from credence.sources.tables import latest_version, write_version
 
@@ -99,8 +99,8 @@ def score_requests(spark: SparkSession, current_flat: DataFrame, posts: DataFram
     Each distinct shown post is scored once and joined back, so one post gets
     the same verdict in every request.
     """
-    shown = S.session_results(current_flat, requests)
-    ids = maybe_broadcast(shown.select("id").distinct())
+    shown = materialize(S.session_results(current_flat, requests))
+    ids = sized(shown.select("id").distinct())
     scored = score(spark, model, latest_captures(posts.join(ids, "id", "left_semi"), columns=FEATURE_FIELDS)) \
         .select("id", "verdict", "explanation")
     return shown.join(scored, "id").select("request_id", "session_id", "page", "ordinal", "id",

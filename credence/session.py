@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, guarded broadcasts, table paths."""
+"""Session-level helpers: the shared work folder, saved intermediate tables, table paths."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may have before we refuse to broadcast it.
-# At ~100 bytes a row this keeps a broadcast well under 100 MB.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def workspace(spark: SparkSession) -> str:
@@ -69,21 +64,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stops early on a big side.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is proven small.
+def sized(df: DataFrame) -> DataFrame:
+    """``df``, saved so that Spark knows its size in bytes when it chooses how to join it.
 
-    Beyond the bound the side is left to a shuffle join, where adaptive query
-    execution can still split skewed partitions.
+    Without that, Spark can only guess the size of an aggregated or joined side.  A
+    side below ``spark.sql.autoBroadcastJoinThreshold`` is broadcast; a larger one is
+    left to a shuffle join, where adaptive execution can still split hot keys.
     """
-    return F.broadcast(df) if bounded(df, max_rows) else df
+    return materialize(df)
 
 
 def hadoop_fs(spark: SparkSession, path: str):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credence import schemas
-from credence.session import materialize, maybe_broadcast
+from credence.session import materialize
 
 POST_FIELDS = [f.name for f in schemas.POSTS.fields]
 
@@ -39,9 +39,9 @@ def latest_captures(posts: DataFrame, where: Column | None = None,
     rows = posts.select(*keep)
     if where is not None:
         # The filtering scan runs once: its ids are written to the shared folder,
-        # then sized from there before choosing how to join.
+        # so Spark knows their size when it chooses how to join.
         candidates = materialize(rows.where(where).select("id").distinct())
-        rows = rows.join(maybe_broadcast(candidates), "id", "left_semi")
+        rows = rows.join(candidates, "id", "left_semi")
     latest = (
         rows.groupBy("id")
         .agg(F.max_by(F.struct(*[c for c in keep if c != "id"]), F.col("fetched_at")).alias("p"))

@@ -1,5 +1,10 @@
 """The physical plans keep their intended shape: no Python in scoring, bounded top-k, pushed filters."""
 
+import re
+
+from pyspark.sql import functions as F
+
+from credence import schemas
 from credence.operators import history as H
 from credence.operators import search as S
 from credence.plans import jobs
@@ -29,17 +34,26 @@ def test_many_queries_join_on_keys_not_pairs(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_session_replay_limits_each_group_before_the_shuffle(spark, sf001):
-    from credence.sources.posts import current_posts
-    current = current_posts(read_table(spark, sf001, "posts"), columns=S.SEARCH_FIELDS)
-    reqs = S.valid_requests(read_table(spark, sf001, "search_requests"))
-    plan = S.ranked_results(current, reqs, 75)._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" in plan
+def test_deep_pages_of_a_hot_query_are_exact(spark, sf001):
+    # Made-up posts that all match one query; every seventh is a retweet whose original has no id.
+    posts = spark.range(3000).select(
+        "id", F.lit("a storm is near").alias("full_text"), (F.col("id") % 50).alias("retweet_count"),
+        F.when(F.col("id") % 7 == 0, F.struct(F.lit(None).cast("long").alias("id"))).alias("retweeted_status"))
+    for field in schemas.POSTS.fields:
+        if field.name not in posts.columns:
+            posts = posts.withColumn(field.name, F.lit(None).cast(field.dataType))
+    requests = spark.createDataFrame(
+        [(1, 1, "storm", "top", 50, None), (2, 1, "storm", "top", 0, None), (3, 1, "storm", "new", -1, None), (4, 2, "", "top", 0, None)],
+        "request_id long, session_id long, query string, setting string, page int, lang string")
+    order = sorted(range(3000), key=lambda i: (-(i % 50), -i))
+    expected = [(r, i) for r, p in ((2, 0), (1, 50)) for i in order[p * 25:p * 25 + 25] if i % 7]
+    rows = S.session_results(S.searchable(posts.withColumn("fetched_at", F.lit("2026-01-01").cast("timestamp_ntz"))), requests).collect()
+    assert [(r.request_id, r.id) for r in sorted(rows, key=lambda r: r.ordinal)] == expected
 
 
 def test_place_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(jobs.trends_for_location(spark, sf001))
-    assert "PushedFilters: [IsNotNull(location_id), EqualTo(location_id,1)]" in plan
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(location_id,1\)", plan)
 
 
 def test_history_counters_and_times_parse_odd_text(spark):
@@ -60,7 +74,6 @@ def test_history_counters_and_times_parse_odd_text(spark):
 
 
 def test_percentage_and_its_historical_variant(spark):
-    from pyspark.sql import functions as F
     df = spark.createDataFrame([(29, 71), (2, 1), (0, 0), (None, 3), (1, 2)], "c long, u long")
     exact = [r[0] for r in df.select(H.percentage(F.col("c"), F.col("u"))).collect()]
     old = [r[0] for r in df.select(H.percentage(F.col("c"), F.col("u"), compat=True)).collect()]
