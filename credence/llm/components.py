@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credence.session import materialize
 
-HEADS = 2
-TURNS = 3
-
 
 def _lead(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Tie each node's neighbours to the smallest of them (or to itself).
@@ -56,42 +53,46 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return keys.join(often, "key")
 
 
-def _candidates(keys: DataFrame, roots: DataFrame | None, turn: int, least: float, heads: int) -> DataFrame:
-    """Pairs (a, b) with a common key: each thing with ``heads`` others of the key that no link joins it to yet."""
+def _candidates(keys: DataFrame, roots: DataFrame | None, ranks: list[Column], least: float) -> DataFrame:
+    """Pairs (a, b) with a common key: each thing with the first of its key in every order, unless links join them already."""
     if roots is None:
         keys = keys.withColumn("root", F.col("id"))
     else:
-        keys = (keys.join(roots, F.col("id") == F.col("node"), "left")
-                .select("id", "n", "key", F.coalesce("root", "id").alias("root")))
-    # A chance order is the same for all keys, so a group that shares many keys mostly has one head in them.
-    ranks = [F.xxhash64("id", F.lit(turn * 100 + i)) if turn or i else F.col("id") for i in range(heads)]
+        keys = keys.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "id"))
     chosen = [F.min(F.struct(rank.alias("rank"), "id", "n", "root")).alias(f"head{i}") for i, rank in enumerate(ranks)]
     found = keys.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), *chosen).where("low < high")
     found = found.select("key", F.explode(F.array_distinct(F.array(*[F.struct(f"head{i}.id", f"head{i}.n", f"head{i}.root")
-                                                                     for i in range(heads)]))).alias("head"))
+                                                                     for i in range(len(ranks))]))).alias("head"))
     size = F.least("n", "head.n") / F.greatest("n", "head.n")
-    return (keys.join(found, "key").where((F.col("root") != F.col("head.root")) & (size >= least))
+    return (keys.select("key", "id", "n", "root").join(found, "key").where((F.col("root") != F.col("head.root")) & (size >= least))
             .select(F.greatest("id", "head.id").alias("a"), F.least("id", "head.id").alias("b")).distinct())
 
 
-def link_by_keys(keys: DataFrame, check: Callable[[DataFrame], DataFrame], least: float, turns: int = TURNS) -> tuple[DataFrame, DataFrame]:
-    """Links (a, b) between things that share a key and pass ``check``, and their components (node, root).
+def link_by_keys(keys: DataFrame, compare: Callable[[DataFrame], DataFrame], least: float) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) between things that share a key and are alike, and their components (node, root).
 
     ``keys`` has rows (id, n, key); sizes ``n`` whose ratio is below ``least`` rule a pair
-    out.  At first, all things with one key are compared with two of them, the one with
-    the smallest id and one chosen by chance; those that this leaves apart are
-    compared with two others in each of the further ``turns``.  So a group of any size takes a few
-    comparisons for each member.  A link can be missed only if neither end was chosen
-    for any of the keys that both have, and no chain of other links joins them.
+    out.  ``compare`` adds ``likeness`` to pairs (a, b); ``least`` or more makes a link.
+
+    At first, all things with one key are compared with three of them, chosen by chance.
+    The original of many edited copies is more like those three than any copy is, though
+    the copies may be too different from each other to be linked.  So what was most alike on average is
+    compared with the rest of its keys next, and then the same is done for a part that is still
+    apart.  A group of any size takes a few comparisons for each member.  A link can be
+    missed only if neither end was chosen for any of the keys that both have, and no
+    chain of other links joins them.
     """
-    spark = keys.sparkSession
-    links = roots = None
-    for turn in range(turns):
-        found = materialize(check(_candidates(keys, roots, turn, least, HEADS)).select("a", "b"))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-    if links is None:
-        return spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, root long")
+    # A chance order is the same for all keys, so a group that shares many keys mostly has one head in them.
+    chance = lambda turn: F.xxhash64("id", F.lit(turn))
+    central = -F.coalesce("central", F.lit(0.0))
+    compared = materialize(compare(_candidates(keys, None, [chance(i) for i in range(3)], least)).select("a", "b", "likeness"))
+    links = compared.where(F.col("likeness") >= least).select("a", "b")
+    roots = components(links)
+    mean = compared.select(F.explode(F.array("a", "b")).alias("id"), "likeness").groupBy("id").agg(F.avg("likeness").alias("central"))
+    keys = materialize(keys.join(mean, "id", "left"))
+    for ranks in ([central, chance(3)], [F.struct(F.bitwise_not("root"), central), chance(4)]):
+        found = materialize(compare(_candidates(keys, roots, ranks, least)).where(F.col("likeness") >= least).select("a", "b"))
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = components(links)
     return links, roots

@@ -38,6 +38,8 @@ def labelled_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     again = again[np.argsort(own[again], kind="stable")]
     new = np.flatnonzero(np.append(True, own[again][1:] != own[again][:-1])) if len(again) else again
     count = np.arange(len(again)) - np.repeat(new, np.diff(np.append(new, len(again))))
+    # The first occurrence is the same shingle whether or not others follow.
+    again, count = again[count > 0], count[count > 0]
     hashes[again] = mix(hashes[again] + count.astype(np.uint64))
     return hashes, first
 
@@ -144,9 +146,8 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     ``group_id`` is the smallest doc_id of the group.  Two documents are in one group if
     a chain of links joins them; ``links`` counts a document's own links that were
     found.  Documents with the same words are one text and link to its first
-    document.  Different texts that agree in a key are each aligned with one of them,
-    first the one with the smallest id, then a few others by chance while they are in
-    different groups; so no group is ever compared pair by pair.  Documents
+    document.  Different texts that agree in a key are each aligned with a few of them, the
+    most typical ones included; so no group is ever compared pair by pair.  Documents
     without words, null ones too, are alone; rows without a doc_id are left out.
     """
     sketched = materialize(_sketched(documents.where(F.col("doc_id").isNotNull())))
@@ -158,11 +159,11 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     # An id that several rows share stands for the text that was sketched; any of them will do for its length.
     shingled = materialize(_shingled(known).dropDuplicates(["id"]))
 
-    def check(pairs: DataFrame) -> DataFrame:
+    def compare(pairs: DataFrame) -> DataFrame:
         left, right = (shingled.select(F.col("id").alias(i), F.col("shingles").alias(s)) for i, s in (("a", "left"), ("b", "right")))
-        return pairs.join(left, "a").join(right, "b").where(_similarity(F.col("left"), F.col("right"), least) >= least)
+        return pairs.join(left, "a").join(right, "b").withColumn("likeness", _similarity(F.col("left"), F.col("right"), least))
 
-    links, roots = link_by_keys(keys, check, least)
+    links, roots = link_by_keys(keys, compare, least)
     rows = sketched.join(texts.select("same", F.col("doc_id").alias("id")), "same", "left")
     rows = rows.select("doc_id", F.coalesce("id", "doc_id").alias("id"))
     count = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("more"))

@@ -113,13 +113,13 @@ def repeated_paragraphs(documents: DataFrame, similarity: float = SIMILARITY, ro
     different = materialize(different.withColumn("shingles", F.array_distinct("shingles")))
     keys = materialize(shared_keys(different.select("id", F.size("shingles").alias("n"), F.explode("keys").alias("key"))))
 
-    def check(pairs: DataFrame) -> DataFrame:
+    def compare(pairs: DataFrame) -> DataFrame:
         left, right = (different.select(F.col("id").alias(i), F.col("shingles").alias(s)) for i, s in (("a", "left"), ("b", "right")))
         common = F.size(F.array_intersect("left", "right"))
         return (pairs.join(left, "a").join(right, "b").withColumn("common", common)
-                .where(F.col("common") >= similarity * (F.size("left") + F.size("right") - F.col("common"))))
+                .withColumn("likeness", F.col("common") / (F.size("left") + F.size("right") - F.col("common"))))
 
-    _, roots = link_by_keys(keys, check, similarity)
+    _, roots = link_by_keys(keys, compare, similarity)
     grouped = (found.select("doc_id", "first", "last", "start", "end", "same")
                .join(roots, F.col("same") == F.col("node"), "left").withColumn("root", F.coalesce("root", "same")))
     keepers = grouped.groupBy("root").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("latest")).where("kept_doc_id < latest")
