@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credence.functions.labels import label_index
+from credence.functions.labels import VERIFIED, label_index, resolve_vote
 
 RATIO_COLUMNS = ["accuracy", "precision", "recall", "f1", "f_half", "f5_compat"]
 
@@ -64,6 +64,21 @@ def classification_metrics(counts: DataFrame) -> DataFrame:
     return counts.select(*[c.alias(n) for n, c in ratio_columns().items()])
 
 
+def daily_agreement(feedback: DataFrame) -> DataFrame:
+    """Confusion counts and ratios of the shown verdicts against the readers' labels, per day of the vote.
+
+    A vote counts once, however often it was sent; one without a prediction or an answer doesn't count.
+    """
+    votes = (feedback.dropDuplicates(["feedback_id"]).withColumn("reader", resolve_vote(F.col("prediction"), F.col("change")))
+             .where(F.col("reader").isNotNull()))
+    shown, verified = F.col("prediction") == 1, F.col("reader") == VERIFIED
+    counts = votes.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("votes"), F.count_if(shown & verified).alias("tp"), F.count_if(shown & ~verified).alias("fp"),
+        F.count_if(~shown & verified).alias("fn"), F.count_if(~shown & ~verified).alias("tn"))
+    ratios = ratio_columns()
+    return counts.select("*", *[ratios[n].alias(n) for n in ("accuracy", "precision", "recall")])
+
+
 def class_counts(scored: DataFrame) -> tuple[int, int]:
     row = scored.agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")).first()
     return int(row["p"]), int(row["n"])

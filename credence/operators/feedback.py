@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credence.functions.labels import resolve_vote
+from credence.session import materialize, sized
+from credence.sources.posts import latest_captures
 
 
 def resolve_feedback(feedback: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,3 +48,10 @@ def attach_posts(resolved: DataFrame, current: DataFrame) -> tuple[DataFrame, Da
     Votes on unknown posts are kept aside for a later run rather than dropped.
     """
     return split_attached(join_posts(resolved, current))
+
+
+def attach_to_store(resolved: DataFrame, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As :func:`attach_posts`, but only posts that received votes are reduced to their latest capture."""
+    resolved = materialize(resolved)
+    voted = sized(resolved.select(F.col("post_id").alias("id")).distinct())
+    return split_attached(materialize(join_posts(resolved, latest_captures(posts.join(voted, "id", "left_semi")))))

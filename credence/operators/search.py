@@ -182,14 +182,14 @@ def searchable(posts: DataFrame) -> DataFrame:
     return flatten_posts(latest.withColumn("is_retweet", is_retweet()), keep=["is_retweet"])
 
 
-def ranked_results(current: DataFrame, reqs: DataFrame) -> DataFrame:
+def ranked_results(current: DataFrame, reqs: DataFrame, retweets: bool = False) -> DataFrame:
     """The results of every distinct (query, order, language) of ``reqs``, with ``rank`` and ``page``.
 
     Each combination is matched once and ranked as deep as the deepest page asked of
     it.  A hot query is split into parts by post id: every part keeps its own first
     results, and only those are ranked together, so a task gets a few times the rows
     that were asked for, however many posts match.  Retweets are removed after
-    ranking, as paging requires.
+    ranking, as paging requires, or kept and marked with ``is_retweet`` if ``retweets``.
     """
     combos = (reqs.where((F.length("query") > 0) & (F.col("page") >= 0)).groupBy("query", "setting", "lang")
               .agg(((F.max("page").cast("long") + 1) * PAGE_SIZE).alias("_depth")))
@@ -217,12 +217,42 @@ def ranked_results(current: DataFrame, reqs: DataFrame) -> DataFrame:
     combo = ["query", "setting", "lang"]
     return (
         first_of(first_of(candidates, *combo, "_part_of_query"), *combo)
-        .where(~F.col("is_retweet"))
+        .where(F.lit(retweets) | ~F.col("is_retweet"))
         .withColumn("rank", F.col("_n") - 1).withColumn("page", (F.col("rank") / PAGE_SIZE).cast("int"))
-        .select(*combo, "id", "rank", "page")
+        .select(*combo, "id", "rank", "page", *(["is_retweet"] if retweets else []))
     )
 
 
+def next_pages(current: DataFrame, requests: DataFrame) -> DataFrame:
+    """What each session would see on the page after its last one: session_id, page, ordinal, id, is_last.
+
+    A session's last request is the one with the greatest page, then the greatest
+    request_id.  ``ordinal`` goes on from the number of posts the session has been shown;
+    ``is_last`` says that no match, retweets included, comes after this page.
+    """
+    combo = ["query", "setting", "lang"]
+    asked = valid_requests(requests)
+    last = asked.groupBy("session_id").agg(F.max_by(F.struct(*combo, "page"), F.struct("page", "request_id")).alias("r"))
+    coming = last.select("session_id", "r.query", "r.setting", "r.lang", (F.col("r.page") + 1).alias("page"))
+    # One page more than is shown tells whether anything follows.
+    wanted = asked.select(*combo, "page").unionByName(coming.select(*combo, (F.col("page") + 1).alias("page")))
+    ranked = materialize(ranked_results(current, wanted, retweets=True))
+    sizes = ranked.groupBy(*combo, "page").agg(F.count_if(~F.col("is_retweet")).alias("shown"))
+
+    def on(left: DataFrame, right: DataFrame, how: str = "inner", ahead: int = 0) -> DataFrame:
+        right = right.select([F.col(c).alias(f"_{c}") for c in right.columns])
+        return left.join(right, (F.col("query") == F.col("_query")) & (F.col("setting") == F.col("_setting"))
+                         & F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("page") + ahead == F.col("_page")), how)
+
+    seen = on(asked, sizes).groupBy(F.col("session_id").alias("of")).agg(F.sum("_shown").alias("before"))
+    followed = on(coming, sizes, "left", ahead=1).select("session_id", *combo, "page", F.col("_page").isNull().alias("is_last"))
+    rows = on(followed, ranked.where(~F.col("is_retweet"))).join(seen, F.col("session_id") == F.col("of"), "left")
+    # At most a page of rows for each session.
+    place = F.row_number().over(Window.partitionBy("session_id").orderBy("_rank")) - 1
+    return rows.select("session_id", "page", (F.coalesce("before", F.lit(0)) + place).cast("int").alias("ordinal"),
+                       F.col("_id").alias("id"), "is_last")
+
+
 def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
     """Replay every reader session: the non-retweet results shown for each request.
 

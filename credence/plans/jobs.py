@@ -32,7 +32,7 @@ from credence.operators.features import training_features as labelled_features
 from credence.plans import models as M
 from credence.plans import scoring as SC
 from credence.plans import training as TN
-from credence.session import list_dirs, materialize, new_path, path_exists, sized, table_path
+from credence.session import list_dirs, materialize, new_path, path_exists, table_path
 from credence.sources.posts import (current_posts as flat_current, flatten_posts, latest_captures,
                                     merge_posts as merged_store, parse_captures, parse_raw_posts,
                                     split_captures)
@@ -485,11 +485,7 @@ def feedback_to_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     are quarantined.
     """
     resolved, bad = FB.resolve_feedback(_t(spark, tables_dir, "feedback"))
-    resolved = materialize(resolved)
-    # Only posts that received votes are reduced to their latest capture.
-    voted = sized(resolved.select(F.col("post_id").alias("id")).distinct())
-    current = latest_captures(_posts(spark, tables_dir).join(voted, "id", "left_semi"))
-    known, unknown = FB.split_attached(materialize(FB.join_posts(resolved, current)))
+    known, unknown = FB.attach_to_store(resolved, _posts(spark, tables_dir))
     root = new_path(spark, "feedback_to_training")
     bad.write.parquet(f"{root}/quarantine")
     unknown.write.parquet(f"{root}/pending")

@@ -85,27 +85,29 @@ class CredibilityModel:
         return out.withColumn("score", F.coalesce(F.try_element_at(vector_to_array(F.col(col)), F.lit(2)), F.lit(0.0)))
 
 
-def build_pipeline(f: int, clf: str, terms: list[str]) -> Pipeline:
+def build_pipeline(f: int, clf: str, terms: list[str], settings: dict | None = None) -> Pipeline:
     _, words = feature_set(f)
     stages = []
     if words and terms:
         stages.append(count_vectorizer(terms))
     stages.append(assembler(f, with_words=bool(words and terms)))
-    stages.append(classifier(clf))
+    last = classifier(clf)
+    stages.append(last.copy({last.getParam(name): value for name, value in (settings or {}).items()}))
     return Pipeline(stages=stages)
 
 
-def fit_model(prepared: DataFrame, f: int = 9, clf: str = "tree", terms: list[str] | None = None) -> CredibilityModel:
+def fit_model(prepared: DataFrame, f: int = 9, clf: str = "tree", terms: list[str] | None = None,
+              settings: dict | None = None) -> CredibilityModel:
     """Fit the chain on prepared labelled rows (needs ``label`` and ``filtered``).
 
     The vocabulary is fitted on the same rows unless ``terms`` are given, so no
-    held-out row leaks into it.
+    held-out row leaks into it.  ``settings`` replace parameters of the classifier by name.
     """
     if terms is None and feature_set(f)[1]:
         terms = vocabulary_terms(fit_vocabulary(prepared))
     terms = terms or []
     data = prepared.withColumn("label", F.col("label").cast("double"))
-    return CredibilityModel(build_pipeline(f, clf, terms).fit(data), f, clf, terms)
+    return CredibilityModel(build_pipeline(f, clf, terms, settings).fit(data), f, clf, terms)
 
 
 def save_model(spark: SparkSession, model: CredibilityModel, root: str | None = None,

@@ -92,6 +92,12 @@ def undelivered_posts(posts: DataFrame, cutoff: str) -> DataFrame:
     return latest_captures(posts.join(delivered, "id", "left_anti"), columns=FEATURE_FIELDS)
 
 
+def score_ids(spark: SparkSession, posts: DataFrame, ids: DataFrame, model: CredibilityModel) -> DataFrame:
+    """Score and explain the current posts with these ids, each once: id, verdict, explanation."""
+    wanted = posts.join(sized(ids.distinct()), "id", "left_semi")
+    return score(spark, model, latest_captures(wanted, columns=FEATURE_FIELDS)).select("id", "verdict", "explanation")
+
+
 def score_requests(spark: SparkSession, current_flat: DataFrame, posts: DataFrame, requests: DataFrame,
                    model: CredibilityModel) -> DataFrame:
     """Every logged request answered with its shown results, each scored and explained.
@@ -100,8 +106,5 @@ def score_requests(spark: SparkSession, current_flat: DataFrame, posts: DataFram
     the same verdict in every request.
     """
     shown = materialize(S.session_results(current_flat, requests))
-    ids = sized(shown.select("id").distinct())
-    scored = score(spark, model, latest_captures(posts.join(ids, "id", "left_semi"), columns=FEATURE_FIELDS)) \
-        .select("id", "verdict", "explanation")
-    return shown.join(scored, "id").select("request_id", "session_id", "page", "ordinal", "id",
+    return shown.join(score_ids(spark, posts, shown.select("id"), model), "id").select("request_id", "session_id", "page", "ordinal", "id",
                                            "verdict", "explanation")

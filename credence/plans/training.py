@@ -118,6 +118,18 @@ def cross_validate(spark: SparkSession, train: DataFrame, terms: list[str], f: i
     return spark.createDataFrame(rows, "fold int, n_rows long, auc double"), mean, final
 
 
+def grid_auc(train: DataFrame, terms: list[str], grid: list[dict], f: int = 0, clf: str = "tree") -> list[float | None]:
+    """Mean AUC over the folds for each of several classifier settings; all share folds and vocabulary."""
+    def run(task: tuple[dict, int]) -> float | None:
+        settings, k = task
+        model = fit_model(train.where(F.col("fold") != k), f, clf, terms, settings)
+        return E.roc_auc_value(score_rows(model, train.where(F.col("fold") == k)))
+
+    aucs = in_parallel(run, [(settings, k) for settings in grid for k in range(FOLDS)])
+    known = [[a for a in aucs[i * FOLDS:(i + 1) * FOLDS] if a is not None] for i in range(len(grid))]
+    return [sum(a) / len(a) if a else None for a in known]
+
+
 def tree_leaves(spark: SparkSession, model: CredibilityModel, prepared: DataFrame) -> DataFrame:
     """One row per leaf: depth, explanation path, rows reaching it, verified rows, prediction."""
     paths = spark.createDataFrame(
