@@ -24,7 +24,7 @@ from credence.operators.text import fit_vocabulary, vocabulary_terms
 from credence.plans import models as M
 from credence.plans import scoring as SC
 from credence.plans import training as TN
-from credence.session import materialize, new_path, path_exists, sized, table_path
+from credence.session import materialize, new_path, path_exists, table_path
 from credence.sources.posts import (current_posts, flatten_posts, latest_captures, merge_posts, parse_captures,
                                     split_captures)
 from credence.sources.store import read_store, write_store
