@@ -3,14 +3,12 @@
 Sources share the wanted number of words by weight.  A source that would be
 repeated more than ``max_epochs`` times is held at that many, and what it cannot
 take is shared again among the others by weight, until no source is above its
-limit.  Documents are then repeated whole times, and a seeded choice of documents
-once more, up to the target; a few that still fit fill the gap before it.
+limit.  Documents are then repeated whole times, and once more in a seeded order
+wherever they still fit, until no other document fits into what is left of the target.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from credence.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3.0
 ROWS_PER_BIN = 4096
-FILLS = 2
 
 
 def word_count(text: Column) -> Column:
@@ -65,52 +62,54 @@ def water_fill(sources: DataFrame, total: float, max_epochs: float = MAX_EPOCHS)
     return sources.withColumn("target", F.least(limit, level * F.col("weight")).cast("double"))
 
 
-def _cuts(sized: DataFrame, targets: DataFrame, order: Column, bins: int) -> DataFrame:
-    """For each source, the last document (``cut``) that is taken once more than the others.
+def _bin(order: Column, bins: int) -> Column:
+    return F.floor((order / 2.0**64 + 0.5) * bins)
+
+
+def _first_fit(documents: Column, left: Column) -> Column:
+    """Take sorted documents (order, size) wherever they fit into what is ``left``: what is left then, and the limits on the way."""
+    limit = lambda since, left: F.struct(since.alias("since"), left.cast("double").alias("left"))
+
+    def step(now: Column, document: Column) -> Column:
+        fits = document["size"] <= now["left"]
+        stops = ~fits & (document["size"] <= now["limit"])
+        return F.struct(
+            F.when(fits, now["left"] - document["size"]).otherwise(now["left"]).alias("left"),
+            F.when(stops, now["left"]).otherwise(now["limit"]).alias("limit"),
+            F.when(stops, F.array_append(now["limits"], limit(document["order"], now["left"]))).otherwise(now["limits"]).alias("limits"))
+
+    start = F.struct(left.alias("left"), left.alias("limit"), F.array().cast("array<struct<since:bigint,left:double>>").alias("limits"))
+    after = F.element_at(documents, -1)["order"] + 1
+    return F.aggregate(documents, start, step, lambda end: F.struct(
+        end["left"].alias("left"), F.array_append(end["limits"], limit(after, end["left"])).alias("limits")))
 
-    Documents stand in a seeded order.  Sums by bin of that order show in which bin
-    the wanted number of words is reached; only that bin is then searched.
+
+def _next_bin(units: DataFrame, state: DataFrame, bins: int) -> DataFrame:
+    """Go on to the next bin in which some document no longer fits; sources without one have taken all that fits.
+
+    Sums by bin show where that is; only that bin is then gone through document by document.
     """
-    by_bin = (sized.withColumn("bin", F.pmod(F.shiftrightunsigned(order, 20), F.lit(bins)))
-              .withColumn("place", F.struct("bin", order.alias("order"), "doc_id")))
-    sums = by_bin.groupBy("source", "bin").agg(F.sum("size").alias("words"))
-    up_to = Window.partitionBy("source").orderBy("bin")
-    first = (sums.withColumn("reached", F.sum("words").over(up_to))
-             .join(targets.select(F.col("source").alias("of"), "extra"), F.col("source").eqNullSafe(F.col("of")))
-             .where((F.col("reached") >= F.col("extra")) & (F.col("reached") - F.col("words") < F.col("extra")))
-             .select("of", F.col("bin").alias("last_bin"), (F.col("reached") - F.col("words")).alias("before"), "extra"))
-    rows = by_bin.join(first, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("last_bin")))
-    taken = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("place"))
-    below = F.col("taken") <= F.col("extra")
-    return (rows.withColumn("taken", taken).groupBy("of", "last_bin", "before", "extra")
-            .agg(F.max(F.when(below, F.col("place"))).alias("cut"), F.max(F.when(below, F.col("taken"))).alias("taken"))
-            .select("of", (F.col("extra") - F.coalesce("taken", "before")).alias("left"),
-                    F.coalesce("cut", F.struct(F.col("last_bin").alias("bin"),
-                                               F.lit(None).cast("long").alias("order"),
-                                               F.lit(None).cast("long").alias("doc_id"))).alias("cut")))
-
-
-def _place(order: Column, bins: int) -> Column:
-    return F.struct(F.pmod(F.shiftrightunsigned(order, 20), F.lit(bins)).alias("bin"), order.alias("order"), "doc_id")
-
-
-def _fill_up(sized: DataFrame, plan: DataFrame, place: Column) -> DataFrame:
-    """Let each source add the largest document after its cut that still fits into what is ``left`` of its target."""
-    fits = ((F.col("size") > 0) & (F.col("size") <= F.col("left")) & (place > F.col("cut"))
-            & ~F.array_contains("added", F.col("doc_id")))
-    best = (sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).where(fits)
-            .groupBy(F.col("of").alias("to")).agg(F.max(F.struct("size", "doc_id")).alias("best")))
-    return plan.join(best, F.col("of").eqNullSafe(F.col("to")), "left").select(
-        "of", "source_size", "target", "whole", "cut",
-        (F.col("left") - F.coalesce("best.size", F.lit(0))).alias("left"),
-        F.when(F.col("best").isNull(), F.col("added")).otherwise(F.array_append("added", F.col("best.doc_id"))).alias("added"))
+    fits = (units.withColumn("bin", _bin(F.col("order"), bins)).join(state, F.col("source").eqNullSafe(F.col("of")))
+            .where((F.col("bin") > F.col("done")) & (F.col("size") > 0) & (F.col("size") <= F.col("left"))))
+    up_to = Window.partitionBy("of").orderBy("bin")
+    reached = (fits.groupBy("of", "bin", "left").agg(F.sum("size").alias("words"))
+               .withColumn("before", F.sum("words").over(up_to) - F.col("words")))
+    full = (reached.where((F.col("before") <= F.col("left")) & (F.col("before") + F.col("words") > F.col("left")))
+            .select(F.col("of").alias("to"), F.col("bin").alias("in"), (F.col("left") - F.col("before")).alias("rest")))
+    rows = fits.join(full, F.col("of").eqNullSafe(F.col("to")) & (F.col("bin") == F.col("in")))
+    listed = rows.groupBy("of", "bin", "rest").agg(F.array_sort(F.collect_list(F.struct("order", "size"))).alias("documents"))
+    return listed.select("of", F.col("bin").alias("done"), _first_fit(F.col("documents"), F.col("rest")).alias("end")).select("of", "done", "end.*")
 
 
 def _source_plan(sized: DataFrame, weights: Column | None, total_share: float, max_epochs: float,
-                 order: Column) -> tuple[DataFrame, int]:
-    """One row per source: its size, target, whole repetitions and ``cut``; and the number of bins of the order."""
+                 seed: int) -> tuple[DataFrame, DataFrame]:
+    """One row per source: its size, target, whole repetitions and ``limits``; and the words of doc_ids that rows share.
+
+    From the place ``since`` in the seeded order on, only documents of at most ``left`` words are taken once more.
+    """
     weights = F.pmod(F.col("position"), F.lit(3)) + 1 if weights is None else weights
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    units = materialize(sized.groupBy("source", _order(seed).alias("order")).agg(F.sum("size").alias("size"), F.count("*").alias("n")))
+    sources = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("n").alias("n"))
     sources = materialize(_ranked(sources).withColumn("weight", weights.cast("double")))
     total = sources.agg(F.sum("source_size"), F.sum("n")).first()
     filled = water_fill(sources, total_share * (total[0] or 0), max_epochs)
@@ -118,18 +117,28 @@ def _source_plan(sized: DataFrame, weights: Column | None, total_share: float, m
     targets = materialize(filled.withColumn("whole", F.floor(share + 1e-12))
                           .withColumn("extra", F.col("target") - F.col("whole") * F.col("source_size")))
     bins = max(1, (total[1] or 0) // ROWS_PER_BIN)
-    cuts = _cuts(sized, targets.where("extra > 1e-6 * source_size"), order, bins)
-    plan = materialize(targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.col("source").alias("of"), "source_size", "target", "whole", "cut", "left",
-        F.array().cast("array<bigint>").alias("added")))
-    for _ in range(FILLS):
-        plan = materialize(_fill_up(sized, plan, _place(order, bins)))
-    return plan, bins
-
-
-def _with_copies(rows: DataFrame, plan: DataFrame, order: Column, bins: int) -> DataFrame:
-    """Add the plan's columns and ``copies`` to rows of (doc_id, source); the plan has one small row per source."""
-    chosen = (_place(order, bins) <= F.col("cut")) | F.array_contains("added", F.col("doc_id"))
+    start = F.array(F.struct(F.lit(-2**63).cast("long").alias("since"), F.col("extra").alias("left")))
+    state = materialize(targets.where("extra > 1e-6 * source_size").select(
+        F.col("source").alias("of"), F.lit(-1).cast("long").alias("done"), F.col("extra").alias("left"), start.alias("limits")))
+    steps = state
+    while not state.isEmpty():
+        state = materialize(_next_bin(units, state, bins))
+        steps = steps.unionByName(state)
+    limits = steps.groupBy(F.col("of").alias("to")).agg(F.flatten(F.collect_list("limits")).alias("limits"))
+    plan = materialize(targets.join(limits, F.col("source").eqNullSafe(F.col("to")), "left").select(
+        F.col("source").alias("of"), "source_size", "target", "whole", F.try_divide("extra", "source_size").alias("share"), "limits"))
+    shared = materialize(units.where("n > 1").select(F.col("source").alias("within"), F.col("order").alias("at"), F.col("size").alias("together")))
+    return plan, shared
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame, shared: DataFrame, seed: int) -> DataFrame:
+    """Add the plan's columns and ``copies`` to rows of (doc_id, source, size); the plan has one small row per source."""
+    rows = rows.withColumn("order", _order(seed))
+    rows = rows.join(shared, F.col("source").eqNullSafe(F.col("within")) & (F.col("order") == F.col("at")), "left")
+    size = F.coalesce("together", "size")
+    too_long = F.exists("limits", lambda limit: (F.col("order") >= limit.since) & (size > limit.left))
+    # Empty texts always fit, so they are taken by the share that is wanted of their source.
+    chosen = F.when(size > 0, ~too_long).otherwise(F.col("limits").isNotNull() & (F.col("order") / 2.0**64 + 0.5 < F.col("share")))
     once_more = F.coalesce(chosen, F.lit(False)).cast("int")
     return (rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
             .withColumn("copies", (F.col("whole") + once_more).cast("int")))
@@ -156,15 +165,15 @@ def mixing_plan(documents: DataFrame, weights: Column | None = None, total_share
     repeat a doc_id are taken equally often.  An empty table gives an empty plan.
     """
     sized = _sized(documents)
-    plan, bins = _source_plan(sized, weights, total_share, max_epochs, _order(seed))
-    return _with_copies(sized, plan, _order(seed), bins).select(
+    plan, shared = _source_plan(sized, weights, total_share, max_epochs, seed)
+    return _with_copies(sized, plan, shared, seed).select(
         "doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_documents(documents: DataFrame, weights: Column | None = None, total_share: float = 1.0,
                   max_epochs: float = MAX_EPOCHS, seed: int = 17) -> DataFrame:
     """``documents``, all columns, with every row as often as ``mixing_plan`` takes it; some not at all."""
-    plan, bins = _source_plan(_sized(documents), weights, total_share, max_epochs, _order(seed))
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", "source")
-    return (_with_copies(rows, plan, _order(seed), bins).where("copies > 0")
+    plan, shared = _source_plan(_sized(documents), weights, total_share, max_epochs, seed)
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return (_with_copies(rows, plan, shared, seed).where("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
