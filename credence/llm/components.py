@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from credence.llm.words import flat, mix
 from credence.session import materialize
 
+BLOCK_SHINGLES = 1 << 18
+
 
 def _lead(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Tie each node's neighbours to the smallest of them (or to itself).
@@ -68,19 +74,85 @@ def _candidates(keys: DataFrame, roots: DataFrame | None, ranks: list[Column], l
             .select(F.greatest("id", "head.id").alias("a"), F.least("id", "head.id").alias("b")).distinct())
 
 
-def link_by_keys(keys: DataFrame, compare: Callable[[DataFrame], DataFrame], least: float) -> tuple[DataFrame, DataFrame]:
+def _members(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all sets end to end, and each set's first one; sets are lists or 32-bit hashes as bytes."""
+    if pa.types.is_list(column.type):
+        sizes = pc.list_value_length(column).to_numpy()
+        return pc.list_flatten(column).to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(sizes)])
+    data, offsets = flat(column)
+    return data.view(np.uint32).astype(np.uint64), offsets // 4
+
+
+def alike_sets(table: pa.Table, least: float) -> pa.Table:
+    """Pairs (a, b) of an odd row and another row of its key that share enough of their shingles and are not linked yet."""
+    values, first = _members(table.column("shingles"))
+    key, ids, root, odd, left = (table.column(c).to_numpy() for c in ("key", "id", "root", "odd", "left"))
+    sizes = np.diff(first)
+    # With the key mixed in, only rows of one key have anything in common.
+    values = values ^ np.repeat(mix(key.view(np.uint64)), sizes)
+    rights, mine = np.flatnonzero(~left), np.repeat(left, sizes)
+    place = np.cumsum(~left) - 1
+    owners, others = np.repeat(place, sizes)[~mine], values[~mine]
+    order = np.argsort(others)
+    owners, others = owners[order], others[order]
+    a, b = [], []
+    for row in np.flatnonzero(left):
+        own = values[first[row]:first[row + 1]]
+        start = np.searchsorted(others, own)
+        many = np.searchsorted(others, own, "right") - start
+        ends = np.cumsum(many)
+        found = owners[np.arange(many.sum()) + np.repeat(start - ends + many, many)]
+        common = np.bincount(found, minlength=len(rights))
+        near = np.flatnonzero(common >= least * (sizes[row] + sizes[rights] - common) - 1e-9)
+        near = rights[near]
+        near = near[(key[near] == key[row]) & (root[near] != root[row]) & (~odd[near] | (ids[near] < ids[row]))]
+        a.append(np.full(len(near), ids[row]))
+        b.append(ids[near])
+    a, b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (a, b))
+    return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+
+def _remaining(keys: DataFrame, roots: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) with a common key that no links join yet and whose sets are alike enough.
+
+    In each key, what is outside its largest component is held against all the rest, in
+    blocks of a bounded number of shingles, so that no task gets a whole large group.
+    """
+    keys = (keys.select("id", "n", "key").join(roots, F.col("id") == F.col("node"), "left")
+            .select("id", "n", "key", F.coalesce("root", "id").alias("root")))
+    parts = keys.groupBy("key", "root").agg(F.count("*").alias("many"), F.sum("n").alias("size"))
+    # Two things that are alone with their key have been compared.
+    apart = (parts.groupBy("key").agg(F.max(F.struct("many", "root", "size")).alias("main"), F.sum("size").alias("size"),
+                                      F.sum("many").alias("many"), F.count("*").alias("parts")).where("parts > 1 and many > 2"))
+    blocks = lambda size: F.ceil(size / BLOCK_SHINGLES)
+    apart = materialize(apart.select("key", F.col("main.root").alias("main"), "size", blocks(F.col("size")).alias("blocks"),
+                                     blocks(F.col("size") - F.col("main.size")).alias("odd_blocks")))
+    buckets = (apart.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES + int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (keys.join(apart, "key").withColumn("odd", F.col("root") != F.col("main"))
+            .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))))
+    salt = lambda blocks: F.pmod(F.xxhash64("id", F.lit(5)), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    columns = ["bucket", "key", "id", "root", "odd"]
+    lefts = rows.where("odd").select(*columns, F.lit(True).alias("left"), salt("odd_blocks").alias("i"), every("blocks").alias("j"))
+    rights = rows.select(*columns, F.lit(False).alias("left"), salt("blocks").alias("j"), every("odd_blocks").alias("i"))
+    return (lefts.unionByName(rights).join(sets, "id").groupBy("bucket", "i", "j")
+            .applyInArrow(lambda table: alike_sets(table, least), "a long, b long").distinct())
+
+
+def link_by_keys(keys: DataFrame, sets: DataFrame, compare: Callable[[DataFrame], DataFrame],
+                 least: float) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) between things that share a key and are alike, and their components (node, root).
 
     ``keys`` has rows (id, n, key); sizes ``n`` whose ratio is below ``least`` rule a pair
     out.  ``compare`` adds ``likeness`` to pairs (a, b); ``least`` or more makes a link.
+    ``sets`` has the shingles of each id; what they share of all theirs is never below the likeness.
 
     At first, all things with one key are compared with three of them, chosen by chance.
     The original of many edited copies is more like those three than any copy is, though
     the copies may be too different from each other to be linked.  So what was most alike on average is
     compared with the rest of its keys next, and then the same is done for a part that is still
-    apart.  A group of any size takes a few comparisons for each member.  A link can be
-    missed only if neither end was chosen for any of the keys that both have, and no
-    chain of other links joins them.
+    apart.  Last, all pairs with a common key that are still in different components are
+    compared, so the components are those of all links between things that share a key.
     """
     # A chance order is the same for all keys, so a group that shares many keys mostly has one head in them.
     chance = lambda turn: F.xxhash64("id", F.lit(turn))
@@ -95,4 +167,8 @@ def link_by_keys(keys: DataFrame, compare: Callable[[DataFrame], DataFrame], lea
         if not found.isEmpty():
             links = links.unionByName(found)
             roots = components(links)
+    found = materialize(compare(materialize(_remaining(keys, roots, sets, least))).where(F.col("likeness") >= least).select("a", "b"))
+    if not found.isEmpty():
+        links = links.unionByName(found)
+        roots = components(links)
     return links, roots

@@ -147,7 +147,7 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     a chain of links joins them; ``links`` counts a document's own links that were
     found.  Documents with the same words are one text and link to its first
     document.  Different texts that agree in a key are each aligned with a few of them, the
-    most typical ones included; so no group is ever compared pair by pair.  Documents
+    most typical ones included, and then with all that are still in another group.  Documents
     without words, null ones too, are alone; rows without a doc_id are left out.
     """
     sketched = materialize(_sketched(documents.where(F.col("doc_id").isNotNull())))
@@ -163,7 +163,7 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
         left, right = (shingled.select(F.col("id").alias(i), F.col("shingles").alias(s)) for i, s in (("a", "left"), ("b", "right")))
         return pairs.join(left, "a").join(right, "b").withColumn("likeness", _similarity(F.col("left"), F.col("right"), least))
 
-    links, roots = link_by_keys(keys, compare, least)
+    links, roots = link_by_keys(keys, shingled, compare, least)
     rows = sketched.join(texts.select("same", F.col("doc_id").alias("id")), "same", "left")
     rows = rows.select("doc_id", F.coalesce("id", "doc_id").alias("id"))
     count = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("more"))

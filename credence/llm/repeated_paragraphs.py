@@ -119,7 +119,7 @@ def repeated_paragraphs(documents: DataFrame, similarity: float = SIMILARITY, ro
         return (pairs.join(left, "a").join(right, "b").withColumn("common", common)
                 .withColumn("likeness", F.col("common") / (F.size("left") + F.size("right") - F.col("common"))))
 
-    _, roots = link_by_keys(keys, compare, similarity)
+    _, roots = link_by_keys(keys, different.select("id", "shingles"), compare, similarity)
     grouped = (found.select("doc_id", "first", "last", "start", "end", "same")
                .join(roots, F.col("same") == F.col("node"), "left").withColumn("root", F.coalesce("root", "same")))
     keepers = grouped.groupBy("root").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("latest")).where("kept_doc_id < latest")
