@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from credence.llm import (
     decontamination,
+    divergence,
     fingerprints,
     labelled,
     mixing,
@@ -20,7 +21,9 @@ from credence.llm import (
     repeated_text,
     secrets,
     sharding,
+    simhash,
     toxicity,
+    whitening,
 )
 from credence.session import table_path
 
@@ -115,3 +118,22 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that an earlier document has too, one row each: doc_id, start, end, n_words, kept_doc_id."""
     return repeated_paragraphs.repeated_paragraphs(_table(spark, tables_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings on their 32 leading components, one row for each: vec_id, component, n, deviation, whitened, explained, identity_error."""
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    figures = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "figure")
+    return found.select("vec_id", "n", "deviation", "identity_error", figures).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "figure.whitened", "figure.explained", "identity_error")
+
+
+def group_by_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in two bits at most: doc_id, fingerprint, component_id."""
+    found = simhash.simhash_groups(_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", simhash.written(F.col("fingerprint")))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and by which terms: lang, source, part, item, value, rank."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
