@@ -10,77 +10,159 @@ All figures are whole numbers, so results are exact and the same on every run.
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credence.llm.words import NOT_SPACE, SAME, flat, split_many
 from credence.session import materialize
 
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 32_000_000
+BUCKET_BYTES = 4_000_000
+BATCH_ROWS = 50_000
 BLOCK_CELLS = 1_000_000
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
-    """(lang, source, part, text): a source's texts in parts of about ``block_bytes``, so that a large one is split."""
-    rows = documents.select("doc_id", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    sizes = rows.groupBy("lang", "source").agg(F.ceil(F.sum(F.octet_length("text")) / block_bytes).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id", "text"), F.greatest("parts", F.lit(1))).cast("int")
-    return rows.join(materialize(sizes), ["lang", "source"]).select("lang", "source", part.alias("part"), "text")
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of each run, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where a new value begins in sorted ``values``."""
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1])[:len(values)])
+
+
+def _lists(values: pa.Array, starts: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
+    offsets = pa.array(np.append(starts, len(values)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, values, mask=None if missing is None else pa.array(missing))
+
+
+def _codes(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """A number for each text of a column, and the different texts."""
+    found = pa.concat_arrays(column.cast(pa.string()).chunks or [pa.array([], pa.string())]).dictionary_encode()
+    return found.indices.to_numpy().astype(np.int64), found.dictionary
+
+
+def _counted(block: pa.Table, least_documents: int) -> pa.Table:
+    """The rows of ``count_chunks`` for one block of documents."""
+    (lang, langs), (source, sources) = _codes(block["lang"]), _codes(block["source"])
+    data, offsets = flat(block["text"])
+    words = split_many(data, offsets, NOT_SPACE, SAME)
+    _, first, chunk = np.unique(words.hashes, return_index=True, return_inverse=True)
+    # With documents numbered by language and source, one order serves all that is counted.
+    order = np.lexsort((source, lang))
+    number = np.argsort(order)
+    pairs = np.sort(chunk << 32 | number[words.owners()])
+    new = _firsts(pairs)
+    times, chunk, doc = np.diff(np.append(new, len(pairs))), pairs[new] >> 32, order[pairs[new] & 0xFFFFFFFF]
+    row = chunk * len(langs) + lang[doc]
+    rows, uses = _firsts(row), _firsts(row * len(sources) + source[doc])
+    # A repeated document has the same chunks as its first copy, which counts for both.
+    ids = block["doc"].to_numpy()
+    once = np.zeros(len(ids), bool)
+    once[np.unique(np.stack([ids, lang]), axis=1, return_index=True)[1]] = True
+    many = np.add.reduceat(once[doc].astype(np.int64), rows) if len(rows) else rows
+    listed = once[doc] & np.repeat(many < least_documents, np.diff(np.append(rows, len(doc))))
+    few = np.where(many < least_documents, many, 0)
+    spelt = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, *map(pa.py_buffer, (
+        np.concatenate([[0], np.cumsum(words.ends[first] - words.starts[first])]), data[_runs(words.starts[first], words.ends[first] - words.starts[first])]))])
+    return pa.table({
+        "lang": langs.take(pa.array(lang[doc[rows]])), "chunk": spelt.cast(pa.large_string()).cast(pa.string()).take(pa.array(chunk[rows])),
+        "docs": _lists(pa.array(ids[doc[listed]]), np.cumsum(few) - few, many >= least_documents),
+        "sources": _lists(sources.take(pa.array(source[doc[uses]])), np.searchsorted(uses, rows)),
+        "times": _lists(pa.array(np.add.reduceat(times, uses) if len(uses) else times), np.searchsorted(uses, rows))})
+
+
+def count_chunks(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """How often each white-space chunk occurs in a block of texts: (lang, chunk, docs, sources, times).
+
+    ``times`` goes with ``sources``.  ``docs`` has a 64-bit hash of each document of the language that has the chunk; it is null if
+    there are ``least_documents`` or more, which is all that needs to be known.
+    """
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("doc"), text("lang"), text("source"), text("text"))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= block_bytes:
+                yield from _counted(pa.Table.from_batches(waiting), least_documents).to_batches(BATCH_ROWS)
+                waiting, size = [], 0
+        if waiting:
+            yield from _counted(pa.Table.from_batches(waiting), least_documents).to_batches(BATCH_ROWS)
 
-def count_chunks(blocks: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """How often each white-space chunk occurs in a part: (lang, source, part, chunk, times, docs).
+    return rows.mapInArrow(count, "lang string, chunk string, docs array<long>, sources array<string>, times array<long>")
 
-    ``docs`` numbers the first documents of the part that have it, up to ``least_documents``.  That many
-    are enough to keep a term; a shorter list is complete.
-    """
 
-    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times: Counter[bytes] = Counter()
-        docs: dict[bytes, list[int]] = {}
-        number = 0
-        for batch in batches:
-            for text in batch.column("text").cast(pa.large_binary()):
-                # On bytes, split() cuts at ASCII white space only.
-                own = Counter(text.as_py().split())
-                times.update(own)
-                for chunk in own:
-                    seen = docs.setdefault(chunk, [])
-                    if len(seen) < least_documents:
-                        seen.append(number)
-                number += 1
-        chunks = list(times)
-        for start in range(0, len(chunks), 100_000):
-            some = chunks[start:start + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [*[pa.array([k.as_py()] * len(some), kind) for k, kind in zip(key, (pa.string(), pa.string(), pa.int32()), strict=True)],
-                 pa.array(some, pa.binary()).cast(pa.string()), pa.array([times[c] for c in some], pa.int64()),
-                 pa.array([docs[c] for c in some], pa.list_(pa.int32()))], ["lang", "source", "part", "chunk", "times", "docs"])
-
-    return blocks.groupBy("lang", "source", "part").applyInArrow(
-        count, "lang string, source string, part int, chunk string, times long, docs array<int>")
+def split_chunks(chunks: DataFrame, buckets: int, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """The same figures for terms: (lang, term, docs, sources, times), one row for each bucket of chunks that has the term.
+
+    All rows of a chunk are in one bucket, so it is split into terms once.
+    """
+    def split(table: pa.Table) -> pa.Table:
+        (lang, langs), (chunk, spelt) = _codes(table["lang"]), _codes(table["chunk"])
+        own = [re.findall(TERM, text) for text in pc.ascii_lower(spelt).to_pylist()]
+        sizes = np.array([len(terms) for terms in own], np.int64)
+        term, terms = _codes(pa.chunked_array([pa.array([t for some in own for t in some], pa.string())]))
+        row = np.repeat(np.arange(len(chunk)), sizes[chunk])
+        key = lang[row] * len(terms) + term[_runs((np.cumsum(sizes) - sizes)[chunk], sizes[chunk])]
+        order = np.argsort(key, kind="stable")
+        key, row = key[order], row[order]
+        new = _firsts(key)
+        place = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(key))))
+
+        def spread(column: str) -> tuple[np.ndarray, np.ndarray]:
+            """For each entry of the rows' lists, the place of its term and where the entry is."""
+            many = pc.fill_null(pc.list_value_length(table[column]), 0).to_numpy().astype(np.int64)
+            return np.repeat(place, many[row]), _runs((np.cumsum(many) - many)[row], many[row])
+
+        of, at = spread("times")
+        source, sources = _codes(pc.list_flatten(table["sources"]))
+        order = np.argsort(of * len(sources) + source[at], kind="stable")
+        of, source, times = of[order], source[at][order], pc.list_flatten(table["times"]).to_numpy()[at][order]
+        uses = _firsts(of * len(sources) + source)
+        of_doc, at = spread("docs")
+        doc = pc.list_flatten(table["docs"]).to_numpy()[at]
+        sort = np.lexsort((doc, of_doc))
+        of_doc, doc = of_doc[sort], doc[sort]
+        different = np.append(True, (of_doc[1:] != of_doc[:-1]) | (doc[1:] != doc[:-1]))[:len(doc)]
+        enough = np.bincount(of_doc[different], minlength=len(new)) >= least_documents
+        enough[place[pc.is_null(table["docs"]).to_numpy()[row]]] = True
+        listed = different & ~enough[of_doc]
+        starts = np.arange(len(new))
+        return pa.table({
+            "lang": langs.take(pa.array(key[new] // max(len(terms), 1))), "term": terms.take(pa.array(key[new] % max(len(terms), 1))),
+            "docs": _lists(pa.array(doc[listed]), np.searchsorted(of_doc[listed], starts), enough),
+            "sources": _lists(sources.take(pa.array(source[uses])), np.searchsorted(of[uses], starts)),
+            "times": _lists(pa.array(np.add.reduceat(times, uses) if len(uses) else times), np.searchsorted(of[uses], starts))})
+
+    schema = "lang string, term string, docs array<long>, sources array<string>, times array<long>"
+    return chunks.groupBy(F.pmod(F.xxhash64("chunk"), F.lit(buckets))).applyInArrow(split, schema)
 
 
 def count_terms(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Occurrences of the terms that enough documents of a language have: (lang, source, term, times)."""
-    # The numbers of documents hold within the task that gave them, so its rows are written once.
-    chunks = materialize(count_chunks(_blocks(documents, block_bytes), least_documents)).repartition("chunk")
-    terms = F.regexp_extract_all(F.translate("chunk", _UPPER, _LOWER), F.lit(TERM), F.lit(0))
-    known = chunks.select("chunk").distinct().withColumn("terms", terms).where(F.size("terms") > 0)
-    found = chunks.join(known, "chunk").select("lang", "source", "part", F.explode("terms").alias("term"), "times", "docs")
-    docs = F.least(F.size(F.array_distinct(F.flatten(F.collect_list("docs")))), F.lit(least_documents))
-    found = materialize(found.groupBy("lang", "source", "part", "term").agg(F.sum("times").alias("times"), docs.alias("docs")))
-    kept = found.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents).select("lang", "term")
-    return materialize(found.join(kept, ["lang", "term"]).groupBy("lang", "source", "term").agg(F.sum("times").alias("times")))
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(total // BUCKET_BYTES + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    terms = split_chunks(count_chunks(documents, least_documents, block_bytes), buckets, least_documents)
+    # A term has a row in each bucket at most, with a short list of documents.
+    found = terms.groupBy("lang", "term").agg(
+        F.bool_or(F.col("docs").isNull()).alias("enough"), F.flatten(F.collect_list("docs")).alias("docs"),
+        F.flatten(F.collect_list(F.arrays_zip("sources", "times"))).alias("uses"))
+    kept = found.where(F.col("enough") | (F.size(F.array_distinct("docs")) >= least_documents)).select("lang", "term", F.explode("uses").alias("use"))
+    return materialize(kept.groupBy("lang", "use.sources", "term").agg(F.sum("use.times").alias("times")).withColumnRenamed("sources", "source"))
 
 
 def _share(times: Column, total: Column, terms: Column) -> Column:
@@ -131,7 +213,8 @@ def source_divergence(documents: DataFrame, least_documents: int = LEAST_DOCUMEN
     the ``top`` terms that the source uses more than the language does.  Ranks begin with 1 at the largest value; ties go
     by ``item``.
 
-    A null text, lang or source counts as empty.  Every row is a document of its own, repeated rows too.
+    A null text, lang or source counts as empty.  A document that is repeated, id and text, counts once towards
+    ``least_documents`` and each time towards the shares.
     A source without terms is compared like any other; in a language where no term is kept, all distances are 0.  Texts of any
     length are counted whole.  An empty table gives no rows.
     """

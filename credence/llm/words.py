@@ -19,6 +19,8 @@ _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _INSIDE = (_BYTES >= 128) | _UPPER | ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BYTES >= 48) & (_BYTES <= 57))
 LOWER = np.where(_UPPER, _BYTES + 32, _BYTES).astype(np.uint8)
+NOT_SPACE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
+SAME = _BYTES.astype(np.uint8)
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -61,28 +63,31 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of some texts; best used on a few megabytes at a time."""
-    inside = _INSIDE[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = _INSIDE, letters: np.ndarray = LOWER) -> Words:
+    """The words of some texts; best used on a few megabytes at a time.
+
+    ``inside`` says which of the 256 bytes belong to words, and ``letters`` what each counts as.
+    """
+    inside = inside[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
     edge[offsets] = True  # a word never runs on into the next text
     marks = np.flatnonzero(edge)
     within = inside[marks[:-1]] if len(marks) > 1 else np.zeros(0, bool)
     starts, ends = marks[:-1][within], marks[1:][within]
-    return Words(starts, ends, span_hashes(LOWER[data], starts, ends), np.searchsorted(starts, offsets))
+    return Words(starts, ends, span_hashes(letters[data], starts, ends), np.searchsorted(starts, offsets))
 
 
-def split_many(data: np.ndarray, offsets: np.ndarray) -> Words:
+def split_many(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = _INSIDE, letters: np.ndarray = LOWER) -> Words:
     """As ``split_words``, for more text than should be worked on at once."""
     parts, start = [], 0
     while start < len(offsets) - 1:
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
-        found = split_words(data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start])
+        found = split_words(data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start], inside, letters)
         parts.append((found.starts + offsets[start], found.ends + offsets[start], found.hashes, np.diff(found.first)))
         start = stop
     if not parts:
-        return split_words(data, offsets)
+        return split_words(data, offsets, inside, letters)
     starts, ends, hashes, counts = (np.concatenate(p) for p in zip(*parts, strict=True))
     return Words(starts, ends, hashes, np.concatenate([[0], np.cumsum(counts)]))
 
