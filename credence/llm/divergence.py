@@ -19,13 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from credence.llm.words import NOT_SPACE, SAME, flat, split_many
+from credence.llm.words import NOT_SPACE, SAME, flat, slices, split_many
 from credence.session import materialize
 
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 BUCKET_BYTES = 4_000_000
 BATCH_ROWS = 50_000
 BLOCK_CELLS = 1_000_000
@@ -55,7 +55,8 @@ def _codes(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
 
 def _counted(block: pa.Table, least_documents: int) -> pa.Table:
     """The rows of ``count_chunks`` for one block of documents."""
-    (lang, langs), (source, sources) = _codes(block["lang"]), _codes(block["source"])
+    lang, langs = _codes(block["lang"])
+    sources, source = np.unique(block["source"].to_numpy(), return_inverse=True)
     data, offsets = flat(block["text"])
     words = split_many(data, offsets, NOT_SPACE, SAME)
     _, first, chunk = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -79,31 +80,32 @@ def _counted(block: pa.Table, least_documents: int) -> pa.Table:
     return pa.table({
         "lang": langs.take(pa.array(lang[doc[rows]])), "chunk": spelt.cast(pa.large_string()).cast(pa.string()).take(pa.array(chunk[rows])),
         "docs": _lists(pa.array(ids[doc[listed]]), np.cumsum(few) - few, many >= least_documents),
-        "sources": _lists(sources.take(pa.array(source[doc[uses]])), np.searchsorted(uses, rows)),
+        "sources": _lists(pa.array(sources[source[doc[uses]]]), np.searchsorted(uses, rows)),
         "times": _lists(pa.array(np.add.reduceat(times, uses) if len(uses) else times), np.searchsorted(uses, rows))})
 
 
 def count_chunks(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """How often each white-space chunk occurs in a block of texts: (lang, chunk, docs, sources, times).
 
-    ``times`` goes with ``sources``.  ``docs`` has a 64-bit hash of each document of the language that has the chunk; it is null if
+    ``times`` goes with ``sources``, which are hashes of their names.  ``docs`` has a 64-bit hash of each document of the language that has the chunk; it is null if
     there are ``least_documents`` or more, which is all that needs to be known.
     """
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
-    rows = documents.select(F.xxhash64("doc_id", "text").alias("doc"), text("lang"), text("source"), text("text"))
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("doc"), text("lang"), F.xxhash64(text("source")).alias("source"), text("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-        for batch in batches:
-            waiting.append(batch)
-            size += batch.nbytes
-            if size >= block_bytes:
+        pieces = (batch.slice(rows.start, rows.stop - rows.start) for batch in batches for rows, _, _ in slices(batch.column("text"), block_bytes))
+        for piece in pieces:
+            waiting.append(piece)
+            size += pc.sum(pc.binary_length(piece.column("text"))).as_py()
+            if size >= block_bytes // 2:
                 yield from _counted(pa.Table.from_batches(waiting), least_documents).to_batches(BATCH_ROWS)
                 waiting, size = [], 0
         if waiting:
             yield from _counted(pa.Table.from_batches(waiting), least_documents).to_batches(BATCH_ROWS)
 
-    return rows.mapInArrow(count, "lang string, chunk string, docs array<long>, sources array<string>, times array<long>")
+    return rows.mapInArrow(count, "lang string, chunk string, docs array<long>, sources array<long>, times array<long>")
 
 
 def split_chunks(chunks: DataFrame, buckets: int, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -129,7 +131,7 @@ def split_chunks(chunks: DataFrame, buckets: int, least_documents: int = LEAST_D
             return np.repeat(place, many[row]), _runs((np.cumsum(many) - many)[row], many[row])
 
         of, at = spread("times")
-        source, sources = _codes(pc.list_flatten(table["sources"]))
+        sources, source = np.unique(pc.list_flatten(table["sources"]).to_numpy(), return_inverse=True)
         order = np.argsort(of * len(sources) + source[at], kind="stable")
         of, source, times = of[order], source[at][order], pc.list_flatten(table["times"]).to_numpy()[at][order]
         uses = _firsts(of * len(sources) + source)
@@ -145,10 +147,10 @@ def split_chunks(chunks: DataFrame, buckets: int, least_documents: int = LEAST_D
         return pa.table({
             "lang": langs.take(pa.array(key[new] // max(len(terms), 1))), "term": terms.take(pa.array(key[new] % max(len(terms), 1))),
             "docs": _lists(pa.array(doc[listed]), np.searchsorted(of_doc[listed], starts), enough),
-            "sources": _lists(sources.take(pa.array(source[uses])), np.searchsorted(of[uses], starts)),
+            "sources": _lists(pa.array(sources[source[uses]]), np.searchsorted(of[uses], starts)),
             "times": _lists(pa.array(np.add.reduceat(times, uses) if len(uses) else times), np.searchsorted(of[uses], starts))})
 
-    schema = "lang string, term string, docs array<long>, sources array<string>, times array<long>"
+    schema = "lang string, term string, docs array<long>, sources array<long>, times array<long>"
     return chunks.groupBy(F.pmod(F.xxhash64("chunk"), F.lit(buckets))).applyInArrow(split, schema)
 
 
@@ -157,12 +159,11 @@ def count_terms(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, bl
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(total // BUCKET_BYTES + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     terms = split_chunks(count_chunks(documents, least_documents, block_bytes), buckets, least_documents)
-    # A term has a row in each bucket at most, with a short list of documents.
-    found = terms.groupBy("lang", "term").agg(
-        F.bool_or(F.col("docs").isNull()).alias("enough"), F.flatten(F.collect_list("docs")).alias("docs"),
-        F.flatten(F.collect_list(F.arrays_zip("sources", "times"))).alias("uses"))
-    kept = found.where(F.col("enough") | (F.size(F.array_distinct("docs")) >= least_documents)).select("lang", "term", F.explode("uses").alias("use"))
-    return materialize(kept.groupBy("lang", "use.sources", "term").agg(F.sum("use.times").alias("times")).withColumnRenamed("sources", "source"))
+    # A term has a row in each bucket at most.  It is also a chunk, with itself as its only term, so the same step adds up its rows.
+    found = split_chunks(terms.withColumnRenamed("term", "chunk"), buckets, least_documents).where(F.col("docs").isNull())
+    names = materialize(documents.select(F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")).distinct())
+    uses = found.select("lang", "term", F.explode(F.arrays_zip("sources", "times")).alias("use"))
+    return materialize(uses.join(names, F.col("use.sources") == F.xxhash64("source")).select("lang", "source", "term", "use.times"))
 
 
 def _share(times: Column, total: Column, terms: Column) -> Column:
