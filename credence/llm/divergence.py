@@ -53,17 +53,28 @@ def _codes(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return found.indices.to_numpy().astype(np.int64), found.dictionary
 
 
+def _numbered(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The number of each chunk of some texts, which text it is in, and how the different chunks are spelt."""
+    data, offsets = flat(texts)
+    words = split_many(data, offsets, NOT_SPACE, SAME)
+    _, first, chunk = np.unique(words.hashes, return_index=True, return_inverse=True)
+    starts, sizes = words.starts[first], words.ends[first] - words.starts[first]
+    buffers = np.concatenate([[0], np.cumsum(sizes)]), data[_runs(starts, sizes)]
+    spelt = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, *map(pa.py_buffer, buffers)])
+    return chunk, words.owners().astype(np.int32), spelt.cast(pa.large_string()).cast(pa.string())
+
+
 def _counted(block: pa.Table, least_documents: int) -> pa.Table:
     """The rows of ``count_chunks`` for one block of documents."""
     lang, langs = _codes(block["lang"])
     sources, source = np.unique(block["source"].to_numpy(), return_inverse=True)
-    data, offsets = flat(block["text"])
-    words = split_many(data, offsets, NOT_SPACE, SAME)
-    _, first, chunk = np.unique(words.hashes, return_index=True, return_inverse=True)
+    chunk, owner, spelt = _numbered(block["text"])
     # With documents numbered by language and source, one order serves all that is counted.
     order = np.lexsort((source, lang))
     number = np.argsort(order)
-    pairs = np.sort(chunk << 32 | number[words.owners()])
+    pairs = chunk << 32 | number[owner]
+    del chunk, owner
+    pairs.sort()
     new = _firsts(pairs)
     times, chunk, doc = np.diff(np.append(new, len(pairs))), pairs[new] >> 32, order[pairs[new] & 0xFFFFFFFF]
     row = chunk * len(langs) + lang[doc]
@@ -75,10 +86,8 @@ def _counted(block: pa.Table, least_documents: int) -> pa.Table:
     many = np.add.reduceat(once[doc].astype(np.int64), rows) if len(rows) else rows
     listed = once[doc] & np.repeat(many < least_documents, np.diff(np.append(rows, len(doc))))
     few = np.where(many < least_documents, many, 0)
-    spelt = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, *map(pa.py_buffer, (
-        np.concatenate([[0], np.cumsum(words.ends[first] - words.starts[first])]), data[_runs(words.starts[first], words.ends[first] - words.starts[first])]))])
     return pa.table({
-        "lang": langs.take(pa.array(lang[doc[rows]])), "chunk": spelt.cast(pa.large_string()).cast(pa.string()).take(pa.array(chunk[rows])),
+        "lang": langs.take(pa.array(lang[doc[rows]])), "chunk": spelt.take(pa.array(chunk[rows])),
         "docs": _lists(pa.array(ids[doc[listed]]), np.cumsum(few) - few, many >= least_documents),
         "sources": _lists(pa.array(sources[source[doc[uses]]]), np.searchsorted(uses, rows)),
         "times": _lists(pa.array(np.add.reduceat(times, uses) if len(uses) else times), np.searchsorted(uses, rows))})
