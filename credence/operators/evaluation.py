@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.functions.labels import VERIFIED, label_index, resolve_vote
+from credence.operators.ranking import global_position
+from credence.session import materialize
 
 RATIO_COLUMNS = ["accuracy", "precision", "recall", "f1", "f_half", "f5_compat"]
 
@@ -108,6 +110,24 @@ def roc_auc(spark: SparkSession, scored: DataFrame, bins: int = 0, name: str = "
     return spark.createDataFrame([(auc, p, n)], f"{name} double, positives long, negatives long")
 
 
+def roc_auc_by_group(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """The exact ROC area of every group in one job: the ``groups`` columns, rows, positives, negatives and auc.
+
+    Equal scores are merged first.  All groups are then ordered together, and a running total of the negatives gives how many
+    lie below each score, so a large group is spread over tasks like any other.  ``auc`` is null when a class is absent.
+    """
+    merged = materialize(scored.groupBy(*groups, F.col("score").cast("double").alias("_score")).agg(
+        F.count_if(F.col("label") == 1).alias("_p"), F.count_if(F.col("label") == 0).alias("_n")))
+    placed = global_position(merged, [(F.col(c), True) for c in [*groups, "_score"]], "_before", "_n")
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    # Twice the number of pairs in the right order, ties counting one: whole numbers until the end.
+    sums = placed.groupBy(*groups).agg(F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"), F.min("_before").alias("_start"),
+                                       F.sum(wide("_p") * (2 * wide("_before") + wide("_n"))).alias("_pairs"))
+    area = (F.col("_pairs") - 2 * wide("_start") * wide("positives")).cast("double") / (2.0 * F.col("positives") * F.col("negatives"))
+    return sums.select(*groups, (F.col("positives") + F.col("negatives")).alias("rows"), "positives", "negatives",
+                       F.when((F.col("positives") > 0) & (F.col("negatives") > 0), area).alias("auc"))
+
+
 def misclassified(scored: DataFrame, limit: int = 50) -> DataFrame:
     """The first ``limit`` distinct wrongly predicted (id, label) rows by id, then label."""
     return (scored.where(F.col("label") != F.col("prediction"))

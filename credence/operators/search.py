@@ -17,6 +17,8 @@ from credence.session import materialize, sized
 from credence.sources.posts import flatten_posts, latest_captures
 
 PAGE_SIZE = 25
+# What ordering and numbering results reads; whole posts aren't moved for it.
+RANKING_FIELDS = ["created_at", "retweet_count", "favorite_count", "retweeted_status"]
 SETTINGS = ("top", "new")
 # A query's matches are first ranked in so many parts.
 QUERY_PARTS = 16
@@ -31,8 +33,10 @@ def normalize(query: str) -> str:
 
 
 def match_predicate(query: str) -> Column:
-    """Predicate on the store layout: does the post match this (raw) query?"""
+    """Predicate on the store layout: does the post match this (raw) query?  An empty one matches nothing."""
     q = normalize(query)
+    if not q:
+        return F.lit(False)
     if q.startswith("#"):
         tag = q[1:]
         return F.coalesce(F.exists("entities.hashtags", lambda h: F.lower(h["text"]) == F.lit(tag)), F.lit(False))
@@ -43,9 +47,14 @@ def match_predicate(query: str) -> Column:
     return F.coalesce(F.lower(F.col("full_text")).rlike(T.phrase_pattern(q)), F.lit(False))
 
 
-def search_posts(posts: DataFrame, query: str) -> DataFrame:
-    """Current posts matching ``query``, store layout.  Retweets match too."""
-    return latest_captures(posts, where=match_predicate(query))
+def search_posts(posts: DataFrame, query: str, columns: list[str] | None = None) -> DataFrame:
+    """Current posts matching ``query``, store layout.  Retweets match too.
+
+    ``columns`` names the post fields that are wanted; only those and the ones that matching reads are carried.
+    """
+    carried = None if columns is None else [*columns, "full_text", "entities"]
+    found = latest_captures(posts, where=match_predicate(query), columns=carried)
+    return found if columns is None else found.select("id", *[c for c in columns if c != "id"])
 
 
 def is_retweet() -> Column:
@@ -87,11 +96,49 @@ def paginate(posts: DataFrame, query: str, setting: str = "top") -> DataFrame:
 
     Retweets are dropped only after paging, so each page keeps 25 positions.
     """
-    ranked = global_position(search_posts(posts, query), order_keys(setting))
+    ranked = global_position(search_posts(posts, query, RANKING_FIELDS), order_keys(setting))
     return ranked.withColumn("rank", F.col("rank").cast("int")) \
         .withColumn("page", (F.col("rank") / PAGE_SIZE).cast("int"))
 
 
+def place_of(setting: str) -> Column:
+    """A post's place in the order of results, as text: its sort key, a space and its id.
+
+    Larger keys come first in both orders and posts without a key last, with the larger id first among equals.
+    """
+    (key, _), (number, _) = order_keys(setting)
+    return F.concat(F.translate(F.coalesce(key.cast("string"), F.lit("")), " ", "T"), F.lit(" "), number.cast("string"))
+
+
+def comes_after(cursor: str, setting: str) -> Column:
+    """Whether a post comes after a place that :func:`place_of` gave, whatever has become of the post that was there."""
+    (key, _), (number, _) = order_keys(setting)
+    at, _, last = cursor.rpartition(" ")
+    later = number < F.lit(int(last))
+    if not at:
+        return key.isNull() & later
+    mark = F.lit(at).cast("long" if setting == "top" else "timestamp_ntz")
+    return key.isNull() | (key < mark) | ((key == mark) & later)
+
+
+def next_page(posts: DataFrame, query: str, setting: str = "top", cursor: str | None = None) -> DataFrame:
+    """The first 25 matching posts after ``cursor``: position, id, is_retweet and next_cursor, the place to go on from.
+
+    Without a cursor this is the first page.  ``next_cursor`` is null if no matching post follows.  The order
+    is that of :func:`paginate`, but only one page and the post after it are sorted: each task keeps its first 26 posts.
+    """
+    found = search_posts(posts, query, RANKING_FIELDS)
+    if cursor is not None:
+        found = found.where(comes_after(cursor, setting))
+    order = [F.desc_nulls_last("_key"), F.desc("id")]
+    first = (found.select("id", is_retweet().alias("is_retweet"), place_of(setting).alias("_place"), order_keys(setting)[0][0].alias("_key"))
+             .orderBy(*order).limit(PAGE_SIZE + 1))
+    page = first.withColumn("position", F.row_number().over(Window.orderBy(*order)) - 1)
+    whole = Window.partitionBy(F.lit(0))
+    last = F.when(F.max("position").over(whole) == PAGE_SIZE, F.max(F.when(F.col("position") == PAGE_SIZE - 1, F.col("_place"))).over(whole))
+    return page.withColumn("next_cursor", last).where(F.col("position") < PAGE_SIZE).select("position", "id", "is_retweet", "next_cursor")
+
+
 def number_results(paged: DataFrame, setting: str) -> DataFrame:
     """Drop retweets from paged results and number the rest across pages (``ordinal``)."""
     shown = paged.where(~is_retweet())

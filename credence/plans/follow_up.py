@@ -143,6 +143,12 @@ def _sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return TN.prepared_sides(spark, split_labelled(read_table(spark, tables_dir, "training"))[0])
 
 
+def _default_models(spark: SparkSession, train: DataFrame) -> list[str]:
+    """Folders of two newly saved trees, on feature sets 0 and 9."""
+    terms = vocabulary_terms(fit_vocabulary(train))
+    return [M.save_model(spark, M.fit_model(train, f, "tree", terms)).path for f in (0, 9)]
+
+
 def compare_saved_models(spark: SparkSession, tables_dir: str, paths: list[str] | None = None) -> DataFrame:
     """Quality of saved model versions on the same held-out posts, and which one to serve.
 
@@ -150,9 +156,7 @@ def compare_saved_models(spark: SparkSession, tables_dir: str, paths: list[str]
     first.  The choice is written to the work folder with the figures.
     """
     train, test = _sides(spark, tables_dir)
-    if paths is None:
-        terms = vocabulary_terms(fit_vocabulary(train))
-        paths = [M.save_model(spark, M.fit_model(train, f, "tree", terms)).path for f in (0, 9)]
+    paths = paths or _default_models(spark, train)
     figures = []
     for model in (M.load_model(spark, path) for path in paths):
         m = TN.evaluate(TN.score_rows(model, test))
@@ -165,6 +169,55 @@ def compare_saved_models(spark: SparkSession, tables_dir: str, paths: list[str]
     return spark.read.parquet(write_version(rows, new_path(spark, "served_model")))
 
 
+def switch_model(spark: SparkSession, tables_dir: str, served: str | None = None, to: str | None = None) -> DataFrame:
+    """Serve another saved model version, and show every post's verdict before and after.
+
+    ``served`` is the folder that says which version is served; scoring jobs follow it when the session setting
+    ``spark.credence.served`` names it.  ``to`` is the folder of the new version; calling again with the earlier one switches back.
+    By default two trees are saved and compared, and the better one takes over from the other.
+    """
+    root = served or spark.conf.get(SC.SERVED, None) or new_path(spark, "served")
+    before = SC.served_version(spark, root)
+    if to is None:
+        paths = _default_models(spark, _sides(spark, tables_dir)[0])
+        best = compare_saved_models(spark, tables_dir, paths).where("serve").first()["model_version"]
+        to = next(path for path in paths if path.endswith(best))
+        if before is None:
+            before = next(path for path in paths if path != to)
+            SC.serve_version(spark, root, before)
+    models = [M.load_model(spark, path) for path in (before or to, to)]
+    prepared = materialize(M.prepare(latest_captures(read_table(spark, tables_dir, "posts"), columns=FEATURE_FIELDS)))
+    old, new = (m.transform(prepared).select("id", M.verdict(F.col("prediction")).alias("verdict")) for m in models)
+    out = old.withColumnRenamed("verdict", "previous_verdict").join(new, "id").select(
+        "id", F.lit(models[0].version).alias("previous_version"), F.lit(models[1].version).alias("model_version"), "previous_verdict", "verdict")
+    rows = spark.read.parquet(write_version(out, new_path(spark, "switched")))
+    # Last, so that a run that fails leaves the old version served.
+    SC.serve_version(spark, root, to)
+    return rows
+
+
+# Flags of a post or its author by which quality is compared.
+GROUP_FLAGS = ["contains_url", "user_has_url", "has_geo", "user_verified", "changed_profile", "changed_picture", "contains_media"]
+
+
+def quality_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good the verdicts are for each language and kind of post: attribute, value, rows, verified, accuracy and auc.
+
+    Every labelled row is scored once, by a tree that was fitted without the fifth of the posts it belongs to.
+    """
+    valid = split_labelled(read_table(spark, tables_dir, "training"))[0]
+    prepared = materialize(M.prepare(valid.withColumn("fold", TN.fold()), keep=["fold", "lang"]))
+    models = TN.in_parallel(lambda k: M.fit_model(prepared.where(F.col("fold") != k), SC.SEARCH_FEATURE_SET), list(range(TN.FOLDS)))
+    scored = TN.all_rows([m.transform(prepared.where(F.col("fold") == k)).select("label", "score", "lang", *GROUP_FLAGS) for k, m in enumerate(models)])
+    kind = lambda name, value: F.struct(F.lit(name).alias("attribute"), value.alias("value"))
+    kinds = F.array(kind("all", F.lit("all")), kind("lang", F.col("lang")), *[kind(f, F.col(f).cast("int").cast("string")) for f in GROUP_FLAGS])
+    rows = materialize(scored.select("label", "score", F.explode(kinds).alias("kind")).select("label", "score", "kind.*"))
+    right = rows.groupBy("attribute", "value").agg(F.avg(((F.col("score") > 0.5).cast("int") == F.col("label")).cast("double")).alias("accuracy"))
+    areas = E.roc_auc_by_group(rows, ["attribute", "value"]).alias("a")
+    same = (F.col("a.attribute") == F.col("r.attribute")) & F.col("a.value").eqNullSafe(F.col("r.value"))
+    return areas.join(right.alias("r"), same).select("a.attribute", "a.value", "rows", F.col("positives").alias("verified"), "accuracy", "auc")
+
+
 def tune_tree(spark: SparkSession, tables_dir: str, depths: tuple[int, ...] = (3, 5, 8), bins: tuple[int, ...] = (32, 64)) -> DataFrame:
     """Cross-validate trees over a grid of settings; refit with the best ones and save that tree."""
     train, test = _sides(spark, tables_dir)

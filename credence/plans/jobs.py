@@ -36,6 +36,7 @@ from credence.session import list_dirs, materialize, new_path, path_exists, tabl
 from credence.sources.posts import (current_posts as flat_current, flatten_posts, latest_captures,
                                     merge_posts as merged_store, parse_captures, parse_raw_posts,
                                     split_captures)
+from credence.sources.log import AppendedTable
 from credence.sources.store import merge_into_store as merge_captures
 from credence.sources.store import read_store, write_store
 from credence.sources.tables import latest_version, read_table, write_version
@@ -233,6 +234,21 @@ def paginate(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, s
         .select("page", "rank", "id", S.is_retweet().alias("is_retweet"))
 
 
+AFTER_FIRST_PAGE = "after the first page"
+
+
+def next_page(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, setting: str = "top",
+              cursor: str | None = AFTER_FIRST_PAGE) -> DataFrame:
+    """The page of results that follows ``cursor``, and the cursor of the page after it; None gives the first page."""
+    posts = _posts(spark, tables_dir)
+    if cursor == AFTER_FIRST_PAGE:
+        first = S.next_page(posts, query, setting).select("next_cursor").first()
+        if first is None or first[0] is None:
+            return S.next_page(posts, query, setting).where(F.lit(False))
+        cursor = first[0]
+    return S.next_page(posts, query, setting, cursor or None)
+
+
 def number_results(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY,
                    setting: str = "top") -> DataFrame:
     """Shown results across pages: retweets removed after paging, numbered without gaps."""
@@ -478,11 +494,12 @@ def resolve_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved
 
 
-def feedback_to_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attach resolved votes to their posts and write training plus these rows as a new version.
+def feedback_to_training(spark: SparkSession, tables_dir: str, enlarged: str | None = None) -> DataFrame:
+    """Attach resolved votes to their posts and append these rows to the training set.
 
-    Votes on posts missing from the store are kept aside, and unresolvable votes
-    are quarantined.
+    Only the new rows are written; ``enlarged`` names the folder of the growing table
+    (``credence.sources.log``), which takes the same votes only once.  Votes on posts missing from the
+    store are kept aside, and unresolvable votes are quarantined.
     """
     resolved, bad = FB.resolve_feedback(_t(spark, tables_dir, "feedback"))
     known, unknown = FB.attach_to_store(resolved, _posts(spark, tables_dir))
@@ -491,9 +508,9 @@ def feedback_to_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     unknown.write.parquet(f"{root}/pending")
     known.write.parquet(f"{root}/votes")
     votes = spark.read.parquet(f"{root}/votes")
-    training = _t(spark, tables_dir, "training")
-    appended = votes.select(*[f.name for f in schemas.TRAINING.fields])
-    write_version(training.unionByName(appended), f"{root}/training")
+    training = AppendedTable(spark, enlarged or f"{root}/training", schemas.TRAINING)
+    training.add(table_path(tables_dir, "training"), "labelled posts")
+    training.add(f"{root}/votes", SC.training_fingerprint(spark, table_path(tables_dir, "feedback")))
     return flatten_posts(votes, keep=["feedback_id", "labelS"]).select(
         "feedback_id", *schemas.FLAT_POST_COLUMNS, "labelS")
 
@@ -545,13 +562,18 @@ def top_searches_approx(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return H.top_searches_approx(_typed_searches(spark, tables_dir), k)
 
 
-def append_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Record first-page requests as history rows; the history's new version holds old and new rows."""
+def append_searches(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
+    """Record first-page requests as new rows of the search history; returns these rows.
+
+    Only they are written; ``history`` names the folder of the growing table, which takes the same requests only once.
+    """
     rows = H.new_search_rows(_t(spark, tables_dir, "search_requests"))
     root = new_path(spark, "searches")
     rows.write.parquet(f"{root}/appended")
     appended = spark.read.parquet(f"{root}/appended")
-    write_version(_t(spark, tables_dir, "searches").unionByName(appended), f"{root}/history")
+    table = AppendedTable(spark, history or f"{root}/history", schemas.SEARCHES)
+    table.add(table_path(tables_dir, "searches"), "first history")
+    table.add(f"{root}/appended", SC.training_fingerprint(spark, table_path(tables_dir, "search_requests")))
     return appended
 
 

@@ -14,9 +14,11 @@ from credence.operators.features import split_labelled
 from credence.plans.models import CredibilityModel, fit_model, load_model, prepare, save_model, score
 from credence.session import materialize, sized, workspace
 from credence.sources.posts import latest_captures
-from credence.sources.tables import latest_version, write_version
+from credence.sources.log import add_entry, entries
+from credence.sources.tables import latest_version, new_version, write_version
 
 SEARCH_FEATURE_SET = 9
+SERVED = "spark.credence.served"
 
 
 def train_search_model(spark: SparkSession, training: DataFrame, root: str | None = None) -> CredibilityModel:
@@ -40,12 +42,31 @@ def training_fingerprint(spark: SparkSession, training_path: str) -> str:
     return hashlib.md5(text.encode("utf-8")).hexdigest()
 
 
+def serve_version(spark: SparkSession, root: str, path: str) -> None:
+    """Make the saved model in ``path`` the served one of folder ``root``, for all that read it from now on.
+
+    The choice is one new entry in a log: until it is complete, the earlier version is served, and saved models stay untouched.
+    """
+    load_model(spark, path)
+    add_entry(spark, root, {"path": path, "token": new_version()})
+
+
+def served_version(spark: SparkSession, root: str | None) -> str | None:
+    """Path of the model that is served in folder ``root``, or None."""
+    chosen = entries(spark, root) if root else []
+    return chosen[-1]["path"] if chosen else None
+
+
 def search_model(spark: SparkSession, training_path: str) -> CredibilityModel:
     """The newest saved search model for this labelled data, fitted and saved first if none exists.
 
     Versions live under the shared folder keyed by the data's fingerprint, so
-    every scoring job pins one saved version and changed data gets a new fit.
+    every scoring job pins one saved version and changed data gets a new fit.  Where the
+    session setting ``spark.credence.served`` names a folder in which a version is served, that one is used instead.
     """
+    served = served_version(spark, spark.conf.get(SERVED, None))
+    if served is not None:
+        return load_model(spark, served)
     root = f"{workspace(spark)}/models/search/{training_fingerprint(spark, training_path)}"
     path = latest_version(spark, root, marker="manifest/_SUCCESS")
     if path is not None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,11 @@ def evaluate(scored: DataFrame) -> dict:
     return row
 
 
+def all_rows(parts: list[DataFrame]) -> DataFrame:
+    """The rows of tables with equal columns."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def cross_validate(spark: SparkSession, train: DataFrame, terms: list[str], f: int = 0,
                    clf: str = "tree", raw_scores: bool = False) -> tuple[DataFrame, float | None, CredibilityModel]:
     """Five-fold ROC AUC on the train side, then a refit on all of it.
@@ -102,16 +108,11 @@ def cross_validate(spark: SparkSession, train: DataFrame, terms: list[str], f: i
     the train-side vocabulary.  Returns (rows per fold plus the mean as fold -1,
     mean AUC, refitted model).
     """
-    def run_fold(k: int):
-        if k < 0:
-            return fit_model(train, f, clf, terms)
-        model = fit_model(train.where(F.col("fold") != k), f, clf, terms)
-        held = score_rows(model, train.where(F.col("fold") == k), raw_scores)
-        p, n = E.class_counts(held)
-        return (k, p + n, E.roc_auc_value(held, counts=(p, n)))
-
-    results = in_parallel(run_fold, list(range(FOLDS)) + [-1])
-    rows, final = results[:FOLDS], results[FOLDS]
+    final, *models = in_parallel(lambda k: fit_model(train.where(F.col("fold") != k), f, clf, terms), [-1, *range(FOLDS)])
+    held = [score_rows(model, train.where(F.col("fold") == k), raw_scores).select(F.lit(k).alias("fold"), "label", "score")
+            for k, model in enumerate(models)]
+    found = {r["fold"]: (r["rows"], r["auc"]) for r in E.roc_auc_by_group(all_rows(held), ["fold"]).collect()}
+    rows = [(k, *found.get(k, (0, None))) for k in range(FOLDS)]
     aucs = [r[2] for r in rows if r[2] is not None]
     mean = sum(aucs) / len(aucs) if aucs else None
     rows.append((-1, sum(r[1] for r in rows), mean))
@@ -120,13 +121,14 @@ def cross_validate(spark: SparkSession, train: DataFrame, terms: list[str], f: i
 
 def grid_auc(train: DataFrame, terms: list[str], grid: list[dict], f: int = 0, clf: str = "tree") -> list[float | None]:
     """Mean AUC over the folds for each of several classifier settings; all share folds and vocabulary."""
-    def run(task: tuple[dict, int]) -> float | None:
-        settings, k = task
-        model = fit_model(train.where(F.col("fold") != k), f, clf, terms, settings)
-        return E.roc_auc_value(score_rows(model, train.where(F.col("fold") == k)))
-
-    aucs = in_parallel(run, [(settings, k) for settings in grid for k in range(FOLDS)])
-    known = [[a for a in aucs[i * FOLDS:(i + 1) * FOLDS] if a is not None] for i in range(len(grid))]
+    def run(task: tuple[int, int]) -> DataFrame:
+        i, k = task
+        model = fit_model(train.where(F.col("fold") != k), f, clf, terms, grid[i])
+        return score_rows(model, train.where(F.col("fold") == k)).select(F.lit(i).alias("i"), F.lit(k).alias("fold"), "label", "score")
+
+    held = all_rows(in_parallel(run, [(i, k) for i in range(len(grid)) for k in range(FOLDS)]))
+    aucs = E.roc_auc_by_group(held, ["i", "fold"]).where("auc is not null").orderBy("i", "fold").collect()
+    known = [[r["auc"] for r in aucs if r["i"] == i] for i in range(len(grid))]
     return [sum(a) / len(a) if a else None for a in known]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from credence.plans import jobs
+from credence.plans import follow_up, jobs
 from credence.plans.expected_sql import available, expected_sql
 from tests.compare import assert_same, data_dir, duck
 
@@ -13,7 +13,8 @@ TABLE_SETS = ["sf0.01", "odd"]
 @pytest.mark.parametrize("job", available())
 def test_job_matches_expected_sql(spark, job, tables):
     folder = data_dir(tables)
-    assert_same(getattr(jobs, job)(spark, folder), duck(folder), expected_sql(job))
+    run = getattr(jobs, job, None) or getattr(follow_up, job)
+    assert_same(run(spark, folder), duck(folder), expected_sql(job))
 
 
 @pytest.mark.parametrize("stream,batch", [("feedback_stream", "feedback_to_training"),
