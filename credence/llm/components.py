@@ -14,6 +14,7 @@ from credence.llm.words import flat, mix
 from credence.session import materialize
 
 BLOCK_SHINGLES = 1 << 18
+FEW_EDGES = 200_000
 
 
 def _lead(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -47,8 +48,12 @@ def components(edges: DataFrame) -> DataFrame:
     the number of turns grows with the logarithm of the longest chain.
     """
     edges = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    # A bounded number of edges is worked on in one task, where nothing has to be shuffled.
+    few = edges.count() <= FEW_EDGES
+    gathered = lambda rows: rows.coalesce(1) if few else rows
+    edges = gathered(edges)
     while not _are_stars(edges):
-        edges = materialize(_lead(_lead(edges, False), True))
+        edges = gathered(materialize(_lead(_lead(edges, False), True)))
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
 

@@ -200,7 +200,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, width: int = WINDO
         windows = item_windows(rows, width)
         found.append(_passages(F.col("text"), windows, build_index(documents, windows)))
     parts = [f"_part{i}_{name}" for i in range(blocks)]
-    searched = documents.select("*", *[column.alias(part) for column, part in zip(found, parts, strict=True)])
+    # The documents' own columns travel in one struct, so that no name can clash.
+    searched = documents.select(F.struct("*").alias("_row"), *[column.alias(part) for column, part in zip(found, parts, strict=True)])
     runs = F.flatten(F.array(*[F.col(part).runs for part in parts]))
     # Runs in order of their start: each adds the words beyond the furthest end so far.
     step = lambda so_far, run: F.struct(
@@ -209,7 +210,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, width: int = WINDO
     start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("end"))
     hit = F.aggregate(F.array_sort(runs), start, step, lambda total: total.words)
     names = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(part)["items"] for part in parts]))))
-    return searched.select(*[F.col(f"`{c}`") for c in documents.columns if c != name], F.struct(
+    return searched.select(*[F.col(f"_row.`{c}`").alias(c) for c in documents.columns if c != name], F.struct(
         F.col(parts[0]).n_words.alias("n_words"), hit.alias("n_hit"), names.alias("items")).alias(name))
 
 

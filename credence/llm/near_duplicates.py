@@ -150,6 +150,7 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     most typical ones included, and then with all that are still in another group.  Documents
     without words, null ones too, are alone; rows without a doc_id are left out.
     """
+    documents = documents.select("doc_id", "text")
     sketched = materialize(_sketched(documents.where(F.col("doc_id").isNotNull())))
     texts = materialize(sketched.where("n > 0").groupBy("same").agg(F.min(F.struct("doc_id", "n", "keys")).alias("first"))
                         .select("same", "first.*"))
