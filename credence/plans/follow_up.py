@@ -27,6 +27,7 @@ from credence.plans import training as TN
 from credence.session import materialize, new_path, path_exists, table_path
 from credence.sources.posts import (current_posts, flatten_posts, latest_captures, merge_posts, parse_captures,
                                     split_captures)
+from credence.sources.search_index import SearchIndex
 from credence.sources.store import read_store, write_store
 from credence.sources.tables import latest_version, read_table, write_version
 
@@ -134,6 +135,20 @@ def refresh_verdicts(spark: SparkSession, tables_dir: str, scores: str | None =
     return scored.select("id", "change", "fetched_at", "verdict", "explanation")
 
 
+def index_posts(spark: SparkSession, tables_dir: str, index: str | None = None) -> DataFrame:
+    """Index all posts for searching, bring the index up to date with new captures, and count the posts of each word, tag and name.
+
+    ``index`` is the folder that keeps the index from run to run; posts and captures that it has are not indexed again.
+    """
+    posts = read_table(spark, tables_dir, "posts")
+    kept = SearchIndex(spark, index or new_path(spark, "search_index"))
+    kept.build(posts)
+    parsed, bad = split_captures(materialize(parse_captures(read_table(spark, tables_dir, "raw_posts"))))
+    bad.write.parquet(f"{new_path(spark, 'indexed')}/quarantine")
+    kept.update(posts, parsed, SC.training_fingerprint(spark, table_path(tables_dir, "raw_posts")))
+    return kept.counts().where("kind != 'symbol'")
+
+
 def monitor_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day by day, how often readers agreed with the verdicts they were shown."""
     return E.daily_agreement(read_table(spark, tables_dir, "feedback"))
