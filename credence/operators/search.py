@@ -300,42 +300,53 @@ def next_pages(current: DataFrame, requests: DataFrame) -> DataFrame:
                        F.col("_id").alias("id"), "is_last")
 
 
-def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
-    """Replay every reader session: the non-retweet results shown for each request.
+def shown_results(current: DataFrame, requests: DataFrame) -> DataFrame:
+    """The non-retweet results shown for each request: session_id, request_id, page, rank, id.
 
     ``current`` comes from :func:`searchable`.  Requests pick their page of the
-    ranked results by an equi-join, and ``ordinal`` numbers the shown posts
-    within a session by page, request and position.
+    ranked results by an equi-join.
     """
     reqs = valid_requests(requests)
     r = reqs.alias("r")
     k = ranked_results(current, reqs).alias("k")
-    shown = r.join(
+    return r.join(
         k,
         (F.col("r.query") == F.col("k.query")) & (F.col("r.setting") == F.col("k.setting"))
         & F.col("r.lang").eqNullSafe(F.col("k.lang")) & (F.col("r.page") == F.col("k.page")),
     ).select("r.session_id", "r.request_id", "r.page", "k.rank", "k.id")
+
+
+def session_results(current: DataFrame, requests: DataFrame) -> DataFrame:
+    """Replay every reader session: the non-retweet results shown for each request.
+
+    ``ordinal`` numbers the shown posts within a session by page, request and position.
+    """
     # Materialized once in the shared folder: numbering reads it twice.
-    return number_within_sessions(materialize(shown))
+    return number_within_sessions(materialize(shown_results(current, requests)))
+
+
+def seen_before(requests: DataFrame) -> DataFrame:
+    """How many posts a session was shown before each of its requests: request_id, before.
+
+    ``requests`` has session_id, page, request_id and ``size``, the number of posts shown.  A session can be
+    arbitrarily large, so it is never windowed whole: requests are placed by a distributed prefix sum
+    of their sizes in (session, page, request) order.
+    """
+    placed = global_position(requests, [(F.col("session_id"), True), (F.col("page"), True),
+                                        (F.col("request_id"), True)],
+                             name="_start", weight="size")
+    first = placed.groupBy("session_id").agg(F.min("_start").alias("_session_start"))
+    return placed.join(first, "session_id").select("request_id", (F.col("_start") - F.col("_session_start")).alias("before"))
 
 
 def number_within_sessions(shown: DataFrame) -> DataFrame:
     """``ordinal``: position of each shown post in its session, by page, request and rank.
 
-    A session can be arbitrarily large, so it is never windowed whole.  Each
-    request shows at most a page of posts; requests are placed by a distributed
-    prefix sum of their sizes in (session, page, request) order, and posts are
-    numbered only within their request.
+    Each request shows at most a page of posts, and posts are numbered only within their request.
     """
-    blocks = shown.groupBy("session_id", "page", "request_id").agg(F.count("*").alias("_size"))
-    placed = global_position(blocks, [(F.col("session_id"), True), (F.col("page"), True),
-                                      (F.col("request_id"), True)],
-                             name="_start", weight="_size")
-    first = placed.groupBy("session_id").agg(F.min("_start").alias("_session_start"))
-    offsets = placed.join(first, "session_id").select(
-        "request_id", (F.col("_start") - F.col("_session_start")).alias("_offset"))
+    offsets = seen_before(shown.groupBy("session_id", "page", "request_id").agg(F.count("*").alias("size")))
     within = Window.partitionBy("request_id").orderBy("rank")
     return shown.join(offsets, "request_id").select(
         "session_id", "request_id", "page",
-        (F.col("_offset") + F.row_number().over(within) - 1).cast("int").alias("ordinal"), "id",
+        (F.col("before") + F.row_number().over(within) - 1).cast("int").alias("ordinal"), "id",
     )

@@ -526,6 +526,15 @@ def feedback_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/sink")
 
 
+def attach_votes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream votes and raw captures into a training sink, where early votes wait for their post; returns whom each vote met."""
+    root = new_path(spark, "attach_votes_stream")
+    store = read_store(spark, write_store(spark, latest_captures(_posts(spark, tables_dir)), f"{root}/store"))
+    votes, raw = (ST.read_stream(spark, tables_dir, name, glob=f"{name}.parquet") for name in ("feedback", "raw_posts"))
+    ST.attach_votes_stream(spark, votes, raw, store, f"{root}/sink", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/sink/training").select("feedback_id", F.col("id").alias("post_id"), "labelS", "fetched_at")
+
+
 # ------------------------------------------------------------- search history
 
 def _typed_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -663,3 +672,12 @@ def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ST.score_stream(spark, captures, model, f"{root}/sink", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/sink")
 
+
+def answer_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream search requests into scored answers that continue each reader's session; returns all answers."""
+    posts = _posts(spark, tables_dir)
+    model = _search_model(spark, tables_dir)
+    root = new_path(spark, "answer_sessions_stream")
+    requests = ST.read_stream(spark, tables_dir, "search_requests", glob="search_requests.parquet")
+    ST.answer_sessions_stream(spark, requests, materialize(S.searchable(posts)), posts, model, f"{root}/sink", f"{root}/checkpoint")
+    return ST.session_answers(spark, f"{root}/sink")

@@ -1,17 +1,21 @@
-"""Streaming versions of ingesting captures, scoring posts, adding votes and totalling searches."""
+"""Streaming versions of ingesting captures, scoring posts, adding votes, totalling searches and answering readers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from credence import schemas
+from credence.functions.labels import resolve_vote
 from credence.functions.text import normalize_query
+from credence.operators import search as S
 from credence.operators.feedback import resolve_feedback
 from credence.operators.history import load_searches
 from credence.plans.models import CredibilityModel, score
-from credence.sources.posts import parse_captures, split_captures
+from credence.plans.scoring import score_ids
+from credence.session import list_dirs, materialize
+from credence.sources.posts import flatten_posts, parse_captures, split_captures
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
@@ -51,6 +55,39 @@ def feedback_stream(spark: SparkSession, votes: DataFrame, current_flat: DataFra
     return _run(writer.start(), wait and available_now)
 
 
+def attach_votes_stream(spark: SparkSession, votes: DataFrame, raw: DataFrame, store: DataFrame, sink: str,
+                        checkpoint: str, available_now: bool = True, wait: bool = True) -> list[StreamingQuery]:
+    """Add votes to a training sink while votes and raw captures both arrive; a vote may come before its post.
+
+    A vote on a post of ``store`` (one row per post, store layout; best read bucketed by id) is attached at once.
+    Any other vote and any new post wait in the state store for each other, however long it takes, so
+    state grows with unanswered votes and new posts; one capture is kept of each post.  A vote is attached once, whether it
+    or its post comes repeatedly.  Votes without a prediction or change go to ``sink/unusable_votes``, unreadable payloads to
+    ``sink/unreadable_posts``, and training rows to ``sink/training``, each by a query with its own checkpoint.
+    """
+    labelled = votes.withColumn("labelS", resolve_vote(F.col("prediction"), F.col("change")))
+    usable = labelled.where(F.col("labelS").isNotNull()).select("feedback_id", "post_id", "labelS")
+    arrived, unreadable = split_captures(parse_captures(raw))
+    stored = flatten_posts(store).withColumnRenamed("id", "post_id")
+    known = stored.select("post_id")
+    new = (arrived.drop("capture_id").withColumnRenamed("id", "post_id").join(known, "post_id", "left_anti")
+           .dropDuplicates(["post_id"]))
+    early = usable.join(known, "post_id", "left_anti")
+    attached = usable.join(stored, "post_id").unionByName(early.join(new, "post_id")).dropDuplicates(["feedback_id"])
+    results = {
+        "training": attached.withColumnRenamed("post_id", "id").select("feedback_id", *schemas.FLAT_POST_COLUMNS, "labelS"),
+        "unusable_votes": labelled.where(F.col("labelS").isNull()).drop("labelS").dropDuplicates(["feedback_id"]),
+        "unreadable_posts": unreadable,
+    }
+    started = []
+    for name, rows in results.items():
+        writer = rows.writeStream.format("parquet").option("path", f"{sink}/{name}") \
+            .option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        started.append(writer.start())
+    return [_run(query, wait and available_now) for query in started]
+
+
 def ingest_posts_stream(spark: SparkSession, raw: DataFrame, sink: str, checkpoint: str,
                         available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Parse raw captures continuously into ``sink/posts``, unreadable ones into ``sink/quarantine``.
@@ -116,3 +153,52 @@ def search_counts_stream(spark: SparkSession, history: DataFrame, sink: str, che
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return _run(writer.start(), wait and available_now)
+
+
+def _batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
+    """All rows that micro-batches wrote below ``folder``, with their ``batch``; only those of batches up to ``before`` if given."""
+    names = [n for n in list_dirs(spark, folder) if before is None or int(n.removeprefix("batch=")) < before]
+    if not names:
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return (spark.read.schema(f"{schema}, batch long").option("basePath", folder)
+            .parquet(*[f"{folder}/{name}" for name in names]))
+
+
+_ANSWERS = "session_id long, request_id long, page int, place int, id long, verdict string, explanation string"
+_PLACES = "session_id long, request_id long, page int, size long, before long"
+
+
+def answer_sessions_stream(spark: SparkSession, requests: DataFrame, current: DataFrame, posts: DataFrame,
+                           model: CredibilityModel, sink: str, checkpoint: str, available_now: bool = True,
+                           wait: bool = True) -> StreamingQuery:
+    """Answer search requests as they arrive, each session numbered on from what it has been shown.
+
+    ``current`` comes from ``search.searchable`` over ``posts``; both and the model stay the same while the query runs.
+    Each micro-batch matches and scores only its new requests, and writes their results to ``sink/answers``.
+    It then writes to ``sink/places`` how many posts came before each request of the sessions it touched: a late request
+    takes its place by page and request_id, and only these small rows are written anew, no answer is.  Request ids are
+    remembered in the state store, and each batch has a folder named by its id, overwritten on a replay, so no
+    request is lost or answered twice.  Read the result with :func:`session_answers`.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        shown = materialize(S.shown_results(current, materialize(batch)))
+        place = (F.row_number().over(Window.partitionBy("request_id").orderBy("rank")) - 1).alias("place")
+        answers = shown.select("session_id", "request_id", "page", place, "id").join(score_ids(spark, posts, shown.select("id"), model), "id")
+        answers.select("session_id", "request_id", "page", "place", "id", "verdict", "explanation") \
+            .write.mode("overwrite").parquet(f"{sink}/answers/batch={batch_id}")
+        sizes = shown.groupBy("session_id", "request_id", "page").agg(F.count("*").alias("size"))
+        earlier = _batches(spark, f"{sink}/places", _PLACES, before=batch_id).select(sizes.columns).distinct()
+        touched = materialize(sizes.unionByName(earlier.join(sizes.select("session_id").distinct(), "session_id", "left_semi")))
+        touched.join(S.seen_before(touched), "request_id").select("session_id", "request_id", "page", "size", "before") \
+            .write.mode("overwrite").parquet(f"{sink}/places/batch={batch_id}")
+
+    writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return _run(writer.start(), wait and available_now)
+
+
+def session_answers(spark: SparkSession, sink: str) -> DataFrame:
+    """What :func:`answer_sessions_stream` has answered so far: request_id, session_id, page, ordinal, id, verdict, explanation."""
+    places = _batches(spark, f"{sink}/places", _PLACES).groupBy("request_id").agg(F.max_by("before", "batch").alias("before"))
+    return _batches(spark, f"{sink}/answers", _ANSWERS).join(places, "request_id").select(
+        "request_id", "session_id", "page", (F.col("before") + F.col("place")).cast("int").alias("ordinal"), "id", "verdict", "explanation")

@@ -5,11 +5,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from credence.operators.feedback import attach_posts, resolve_feedback
 from credence.operators.history import load_searches, rollup_searches
+from credence.operators.search import searchable
 from credence.plans import models as M
 from credence.plans import scoring as SC
+from credence.session import materialize
 from credence.sources.posts import current_posts, latest_captures, parse_raw_posts
 from credence.sources.tables import read_table
 from credence.streaming import jobs as ST
@@ -121,3 +124,62 @@ def test_ingest_stream_on_damaged_captures(spark, odd, out):
     got = spark.read.parquet(f"{out}/sink/posts").drop("batch")
     assert rows_of_spark(got) == rows_of_spark(parsed.select(*got.columns))
     assert rows_of_spark(spark.read.parquet(f"{out}/sink/quarantine").drop("batch")) == rows_of_spark(bad)
+
+
+def staged_pair(folder, late, early):
+    """Sources of two tables whose rows arrive in opposite order: of one all files at the start, of the other none."""
+    (a, rest_a), (b, rest_b) = staged(folder, early, parts=2), staged(folder, late, parts=2)
+    rest_a()
+    hidden = tempfile.mkdtemp(prefix="stream-src-")
+
+    def release():
+        rest_b()
+        for name in os.listdir(b):
+            os.link(os.path.join(b, name), os.path.join(hidden, name))
+
+    return a, hidden, release
+
+
+@pytest.mark.parametrize("votes_first", [True, False])
+def test_votes_and_posts_wait_for_each_other(spark, sf001, out, votes_first):
+    order = ("raw_posts", "feedback") if votes_first else ("feedback", "raw_posts")
+    early, late, release = staged_pair(sf001, *order)
+    sources = dict(zip(reversed(order), (early, late), strict=True))
+    # Without the posts that captures bring too, many votes have to wait.
+    raw = read_table(spark, sf001, "raw_posts")
+    arriving = parse_raw_posts(raw)[0].select("id").distinct()
+    store = latest_captures(read_table(spark, sf001, "posts")).join(arriving, "id", "left_anti")
+    store.write.parquet(f"{out}/store")
+    store = spark.read.parquet(f"{out}/store")
+    streams = lambda: [ST.read_stream(spark, sources[t], t) for t in ("feedback", "raw_posts")]
+    run_twice(lambda: ST.attach_votes_stream(spark, *streams(), store, f"{out}/sink", f"{out}/ckpt"), release)
+    got = spark.read.parquet(f"{out}/sink/training")
+    resolved, bad = resolve_feedback(read_table(spark, sf001, "feedback"))
+    expected = resolved.join(store.select("id").union(arriving).distinct(), resolved.post_id == F.col("id"), "left_semi")
+    assert resolved.join(arriving, resolved.post_id == F.col("id"), "left_semi").count() > 0
+    assert rows_of_spark(got.select("feedback_id", F.col("id").alias("post_id"), "labelS")) == rows_of_spark(
+        expected.select("feedback_id", "post_id", "labelS"))
+    assert rows_of_spark(spark.read.parquet(f"{out}/sink/unusable_votes").select("feedback_id")) == rows_of_spark(bad.select("feedback_id"))
+    assert rows_of_spark(spark.read.parquet(f"{out}/sink/unreadable_posts")) == rows_of_spark(parse_raw_posts(raw)[1])
+
+
+def test_sessions_are_answered_across_a_restart(spark, sf001, out):
+    # The later requests arrive first, so earlier ones have to take their place before them.
+    src, add_rest = staged(sf001, "search_requests", parts=3)
+    posts, requests = read_table(spark, sf001, "posts"), read_table(spark, sf001, "search_requests")
+    model = SC.train_search_model(spark, read_table(spark, sf001, "training"))
+    current = materialize(searchable(posts))
+    for file in os.listdir(src):
+        os.remove(os.path.join(src, file))
+    add_rest()
+    whole = os.path.join(os.path.dirname(src), "all")
+
+    def add_first():
+        for file in set(os.listdir(whole)) - set(os.listdir(src)):
+            os.link(os.path.join(whole, file), os.path.join(src, file))
+
+    run_twice(lambda: ST.answer_sessions_stream(spark, ST.read_stream(spark, src, "search_requests", files_per_batch=1), current,
+                                                posts, model, f"{out}/sink", f"{out}/ckpt"), add_first)
+    got = ST.session_answers(spark, f"{out}/sink")
+    expected = SC.score_requests(spark, current, posts, requests, model)
+    assert rows_of_spark(got) == rows_of_spark(expected.select(*got.columns))
