@@ -42,9 +42,18 @@ def _firsts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1])[:len(values)])
 
 
-def _lists(values: pa.Array, starts: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
-    offsets = pa.array(np.append(starts, len(values)), pa.int32())
-    return pa.ListArray.from_arrays(offsets, values, mask=None if missing is None else pa.array(missing))
+def _packed(values: np.ndarray, starts: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+    """Each row's 64-bit numbers as bytes, which take less room in a shuffle than Spark's arrays; ``starts`` has each row's first."""
+    offsets = np.append(starts, len(values)).astype(np.int64) * values[:1].nbytes if len(values) else np.zeros(len(starts) + 1, np.int64)
+    present = None if missing is None else pa.array(~missing).buffers()[1]
+    buffers = [present, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, numbers: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """All entries of a packed column, of one or more numbers each, and how many each row has."""
+    data, offsets = flat(column)
+    return data.view(np.int64).reshape(-1, numbers), np.diff(offsets) // (8 * numbers)
 
 
 def _codes(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
@@ -88,16 +97,16 @@ def _counted(block: pa.Table, least_documents: int) -> pa.Table:
     few = np.where(many < least_documents, many, 0)
     return pa.table({
         "lang": langs.take(pa.array(lang[doc[rows]])), "chunk": spelt.take(pa.array(chunk[rows])),
-        "docs": _lists(pa.array(ids[doc[listed]]), np.cumsum(few) - few, many >= least_documents),
-        "sources": _lists(pa.array(sources[source[doc[uses]]]), np.searchsorted(uses, rows)),
-        "times": _lists(pa.array(np.add.reduceat(times, uses) if len(uses) else times), np.searchsorted(uses, rows))})
+        "docs": _packed(ids[doc[listed]], np.cumsum(few) - few, many >= least_documents),
+        "uses": _packed(np.stack([sources[source[doc[uses]]], np.add.reduceat(times, uses) if len(uses) else times], 1),
+                        np.searchsorted(uses, rows))})
 
 
 def count_chunks(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """How often each white-space chunk occurs in a block of texts: (lang, chunk, docs, sources, times).
+    """How often each white-space chunk occurs in a block of texts: (lang, chunk, docs, uses).
 
-    ``times`` goes with ``sources``, which are hashes of their names.  ``docs`` has a 64-bit hash of each document of the language that has the chunk; it is null if
-    there are ``least_documents`` or more, which is all that needs to be known.
+    ``uses`` packs a hash of each source's name with the chunk's occurrences there.  ``docs`` packs a 64-bit hash of each document
+    of the language that has the chunk; it is null if there are ``least_documents`` or more, which is all that needs to be known.
     """
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
     rows = documents.select(F.xxhash64("doc_id", "text").alias("doc"), text("lang"), F.xxhash64(text("source")).alias("source"), text("text"))
@@ -114,13 +123,14 @@ def count_chunks(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, b
         if waiting:
             yield from _counted(pa.Table.from_batches(waiting), least_documents).to_batches(BATCH_ROWS)
 
-    return rows.mapInArrow(count, "lang string, chunk string, docs array<long>, sources array<long>, times array<long>")
+    return rows.mapInArrow(count, "lang string, chunk string, docs binary, uses binary")
 
 
-def split_chunks(chunks: DataFrame, buckets: int, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """The same figures for terms: (lang, term, docs, sources, times), one row for each bucket of chunks that has the term.
+def split_chunks(chunks: DataFrame, buckets: int, least_documents: int = LEAST_DOCUMENTS, last: bool = False) -> DataFrame:
+    """The same figures for terms: (lang, term, docs, uses), one row for each bucket of chunks that has the term.
 
-    All rows of a chunk are in one bucket, so it is split into terms once.
+    All rows of a chunk are in one bucket, so it is split into terms once.  The ``last`` time, the result is
+    (lang, term, source, times) of the terms that enough documents have.
     """
     def split(table: pa.Table) -> pa.Table:
         (lang, langs), (chunk, spelt) = _codes(table["lang"]), _codes(table["chunk"])
@@ -134,32 +144,36 @@ def split_chunks(chunks: DataFrame, buckets: int, least_documents: int = LEAST_D
         new = _firsts(key)
         place = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(key))))
 
-        def spread(column: str) -> tuple[np.ndarray, np.ndarray]:
-            """For each entry of the rows' lists, the place of its term and where the entry is."""
-            many = pc.fill_null(pc.list_value_length(table[column]), 0).to_numpy().astype(np.int64)
+        def spread(many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """For each entry of the rows, the place of its term and where the entry is."""
             return np.repeat(place, many[row]), _runs((np.cumsum(many) - many)[row], many[row])
 
-        of, at = spread("times")
-        sources, source = np.unique(pc.list_flatten(table["sources"]).to_numpy(), return_inverse=True)
+        entries, many = _unpacked(table["uses"], 2)
+        of, at = spread(many)
+        sources, source = np.unique(entries[:, 0], return_inverse=True)
         order = np.argsort(of * len(sources) + source[at], kind="stable")
-        of, source, times = of[order], source[at][order], pc.list_flatten(table["times"]).to_numpy()[at][order]
+        of, source, times = of[order], source[at][order], entries[at[order], 1]
         uses = _firsts(of * len(sources) + source)
-        of_doc, at = spread("docs")
-        doc = pc.list_flatten(table["docs"]).to_numpy()[at]
+        times = np.add.reduceat(times, uses) if len(uses) else times
+        of, source = of[uses], sources[source[uses]]
+        ids, many = _unpacked(table["docs"])
+        of_doc, at = spread(many)
+        doc = ids[at, 0]
         sort = np.lexsort((doc, of_doc))
         of_doc, doc = of_doc[sort], doc[sort]
         different = np.append(True, (of_doc[1:] != of_doc[:-1]) | (doc[1:] != doc[:-1]))[:len(doc)]
         enough = np.bincount(of_doc[different], minlength=len(new)) >= least_documents
         enough[place[pc.is_null(table["docs"]).to_numpy()[row]]] = True
+        named = lambda keys: {"lang": langs.take(pa.array(keys // max(len(terms), 1))), "term": terms.take(pa.array(keys % max(len(terms), 1)))}
+        if last:
+            kept = enough[of]
+            return pa.table({**named(key[new][of[kept]]), "source": source[kept], "times": times[kept]})
         listed = different & ~enough[of_doc]
         starts = np.arange(len(new))
-        return pa.table({
-            "lang": langs.take(pa.array(key[new] // max(len(terms), 1))), "term": terms.take(pa.array(key[new] % max(len(terms), 1))),
-            "docs": _lists(pa.array(doc[listed]), np.searchsorted(of_doc[listed], starts), enough),
-            "sources": _lists(pa.array(sources[source[uses]]), np.searchsorted(of[uses], starts)),
-            "times": _lists(pa.array(np.add.reduceat(times, uses) if len(uses) else times), np.searchsorted(of[uses], starts))})
+        return pa.table({**named(key[new]), "docs": _packed(doc[listed], np.searchsorted(of_doc[listed], starts), enough),
+                         "uses": _packed(np.stack([source, times], 1), np.searchsorted(of, starts))})
 
-    schema = "lang string, term string, docs array<long>, sources array<long>, times array<long>"
+    schema = "lang string, term string, " + ("source long, times long" if last else "docs binary, uses binary")
     return chunks.groupBy(F.pmod(F.xxhash64("chunk"), F.lit(buckets))).applyInArrow(split, schema)
 
 
@@ -169,10 +183,9 @@ def count_terms(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, bl
     buckets = max(total // BUCKET_BYTES + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     terms = split_chunks(count_chunks(documents, least_documents, block_bytes), buckets, least_documents)
     # A term has a row in each bucket at most.  It is also a chunk, with itself as its only term, so the same step adds up its rows.
-    found = split_chunks(terms.withColumnRenamed("term", "chunk"), buckets, least_documents).where(F.col("docs").isNull())
+    found = split_chunks(terms.withColumnRenamed("term", "chunk"), buckets, least_documents, last=True).withColumnRenamed("source", "code")
     names = materialize(documents.select(F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")).distinct())
-    uses = found.select("lang", "term", F.explode(F.arrays_zip("sources", "times")).alias("use"))
-    return materialize(uses.join(names, F.col("use.sources") == F.xxhash64("source")).select("lang", "source", "term", "use.times"))
+    return materialize(found.join(names, F.col("code") == F.xxhash64("source")).select("lang", "source", "term", "times"))
 
 
 def _share(times: Column, total: Column, terms: Column) -> Column:
