@@ -14,6 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from credence import schemas
 from credence.functions.features import FEATURE_FIELDS
@@ -45,6 +46,8 @@ from credence.streaming import jobs as ST
 log = logging.getLogger(__name__)
 
 DEFAULT_QUERY = "power outage"
+# How many results of a request were credible and how many weren't.
+COUNTED_REQUESTS = StructType().add("request_id", "long").add("query", "string").add("credible", "long").add("uncredible", "long")
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -595,31 +598,36 @@ def search_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/sink/{newest}")
 
 
-def update_search_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_search_counters(spark: SparkSession, tables_dir: str, counters: str | None = None) -> DataFrame:
     """Add each scored request's credible and uncredible results to its query's counters.
 
-    Requests are answered and scored as in score_requests; verdicts are counted
-    per normalized query and added to the history's totals.  Writes the
-    updated totals as a new version.
+    Requests are answered and scored as in score_requests.  Only the counts of requests that haven't
+    been counted yet are worked out and written; ``counters`` names the folder of the growing table of
+    these counts, so a run over the same requests adds nothing.  Returns the history's totals per normalized query with
+    all counts added, and in ``added_credible`` and ``added_uncredible`` what this run added.
     """
     posts = _posts(spark, tables_dir)
     model = _search_model(spark, tables_dir)
-    current = materialize(S.searchable(posts))
-    requests = _t(spark, tables_dir, "search_requests")
-    answered = SC.score_requests(spark, current, posts, requests, model)
-    queries = S.valid_requests(requests).select("request_id", "query")
-    added = answered.join(queries, "request_id").groupBy("query").agg(
-        F.count_if(F.col("verdict") == "credible").alias("added_credible"),
-        F.count_if(F.col("verdict") == "uncredible").alias("added_uncredible"))
-    totals = H.rollup_searches(_typed_searches(spark, tables_dir))
-    out = totals.join(added, "query", "full").select(
-        "query", F.coalesce("searches", F.lit(0)).alias("searches"),
-        (F.coalesce("credible", F.lit(0)) + F.coalesce("added_credible", F.lit(0))).alias("credible"),
-        (F.coalesce("uncredible", F.lit(0)) + F.coalesce("added_uncredible", F.lit(0))).alias("uncredible"),
-        "last_search", F.coalesce("added_credible", F.lit(0)).alias("added_credible"),
-        F.coalesce("added_uncredible", F.lit(0)).alias("added_uncredible"))
-    path = write_version(out, new_path(spark, "search_counters"))
-    return spark.read.parquet(path)
+    counted = AppendedTable(spark, counters or new_path(spark, "search_counters"), COUNTED_REQUESTS)
+    earlier = counted.read()
+    requests = _t(spark, tables_dir, "search_requests").join(earlier.select("request_id"), "request_id", "left_anti")
+    requests = materialize(requests)
+    answered = SC.score_requests(spark, materialize(S.searchable(posts)), posts, requests, model)
+    verdicts = answered.groupBy("request_id").agg(F.count_if(F.col("verdict") == "credible").alias("credible"),
+                                                  F.count_if(F.col("verdict") == "uncredible").alias("uncredible"))
+    # A request without results counts as done too.
+    new = materialize(S.valid_requests(requests).select("request_id", "query").join(verdicts, "request_id", "left").fillna(0))
+    if not new.isEmpty():
+        counted.append(new)
+    both = earlier.withColumn("new", F.lit(0)).unionByName(new.withColumn("new", F.lit(1))).where("credible + uncredible > 0")
+    added = both.groupBy("query").agg(F.sum("credible").alias("_credible"), F.sum("uncredible").alias("_uncredible"),
+                                      F.sum(F.col("new") * F.col("credible")).alias("added_credible"),
+                                      F.sum(F.col("new") * F.col("uncredible")).alias("added_uncredible"))
+    number = lambda c: F.coalesce(c, F.lit(0))
+    return H.rollup_searches(_typed_searches(spark, tables_dir)).join(added, "query", "full").select(
+        "query", number("searches").alias("searches"), (number("credible") + number("_credible")).alias("credible"),
+        (number("uncredible") + number("_uncredible")).alias("uncredible"), "last_search",
+        number("added_credible").alias("added_credible"), number("added_uncredible").alias("added_uncredible"))
 
 
 # ------------------------------------------------------------ trends, places

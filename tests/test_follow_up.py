@@ -75,3 +75,17 @@ def test_one_model_and_one_setting_are_chosen(spark, sf001):
     grid = follow_up.tune_tree(spark, sf001, depths=(2, 3), bins=(32,)).collect()
     assert [r["auc"] for r in grid if r["best"]] == [max(r["auc"] for r in grid)]
     assert all((r["test_auc"] is not None) == r["best"] for r in grid)
+
+
+def test_search_counters_count_each_request_once(spark, sf001, tmp_path):
+    totals = lambda found: {r["query"]: (r["credible"], r["uncredible"]) for r in found.collect()}
+    first = jobs.update_search_counters(spark, sf001, str(tmp_path / "counters"))
+    once = totals(first)
+    again = jobs.update_search_counters(spark, sf001, str(tmp_path / "counters"))
+    assert totals(again) == once
+    assert again.where("added_credible > 0 or added_uncredible > 0").isEmpty()
+    shown = jobs.score_requests(spark, sf001).groupBy("verdict").count().collect()
+    history = jobs.rollup_searches(spark, sf001).agg({"credible": "sum", "uncredible": "sum"}).first()
+    for place, word in enumerate(("credible", "uncredible")):
+        added = sum(r["count"] for r in shown if r["verdict"] == word)
+        assert sum(counts[place] for counts in once.values()) == history[f"sum({word})"] + added
