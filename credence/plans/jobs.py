@@ -530,7 +530,7 @@ def feedback_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_votes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream votes and raw captures into a training sink, where early votes wait for their post; returns whom each vote met."""
+    """Stream votes and raw captures into a training sink, where early votes wait for their post; returns the attached votes."""
     root = new_path(spark, "attach_votes_stream")
     store = read_store(spark, write_store(spark, latest_captures(_posts(spark, tables_dir)), f"{root}/store"))
     votes, raw = (ST.read_stream(spark, tables_dir, name, glob=f"{name}.parquet") for name in ("feedback", "raw_posts"))

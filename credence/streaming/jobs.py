@@ -156,7 +156,7 @@ def search_counts_stream(spark: SparkSession, history: DataFrame, sink: str, che
 
 
 def _batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
-    """All rows that micro-batches wrote below ``folder``, with their ``batch``; only those of batches up to ``before`` if given."""
+    """All rows that micro-batches wrote below ``folder``, with their ``batch``; only those of batches earlier than ``before`` if given."""
     names = [n for n in list_dirs(spark, folder) if before is None or int(n.removeprefix("batch=")) < before]
     if not names:
         return spark.createDataFrame([], f"{schema}, batch long")
