@@ -118,7 +118,7 @@ def refresh_verdicts(spark: SparkSession, tables_dir: str, scores: str | None =
     posts = read_table(spark, tables_dir, "posts")
     model = SC.search_model(spark, table_path(tables_dir, "training"))
     root = new_path(spark, "refreshed")
-    parsed, bad = split_captures(materialize(parse_captures(read_table(spark, tables_dir, "raw_posts"))))
+    parsed, bad = split_captures(materialize(parse_captures(read_table(spark, tables_dir, "raw_posts"))), for_store=True)
     bad.write.parquet(f"{root}/quarantine")
     merged = read_store(spark, write_store(spark, merge_posts(posts, parsed), f"{root}/store"))
     same = F.struct("old.*").eqNullSafe(F.struct("new.*"))
@@ -143,7 +143,7 @@ def index_posts(spark: SparkSession, tables_dir: str, index: str | None = None)
     posts = read_table(spark, tables_dir, "posts")
     kept = SearchIndex(spark, index or new_path(spark, "search_index"))
     kept.build(posts)
-    parsed, bad = split_captures(materialize(parse_captures(read_table(spark, tables_dir, "raw_posts"))))
+    parsed, bad = split_captures(materialize(parse_captures(read_table(spark, tables_dir, "raw_posts"))), for_store=True)
     bad.write.parquet(f"{new_path(spark, 'indexed')}/quarantine")
     kept.update(posts, parsed, SC.training_fingerprint(spark, table_path(tables_dir, "raw_posts")))
     return kept.counts().where("kind != 'symbol'")

@@ -90,7 +90,7 @@ def merge_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     (``credence.sources.store.merge_into_store``) and reductions read it in
     place without shuffling it.
     """
-    parsed, _ = parse_raw_posts(_t(spark, tables_dir, "raw_posts"))
+    parsed, _ = parse_raw_posts(_t(spark, tables_dir, "raw_posts"), for_store=True)
     root = new_path(spark, "post_store")
     write_store(spark, merged_store(_posts(spark, tables_dir), parsed), root)
     return flatten_posts(read_store(spark, latest_version(spark, root)))
@@ -104,7 +104,7 @@ def merge_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     place, and the result is written as the next version.  The rows equal
     ``merge_posts``.
     """
-    parsed, _ = parse_raw_posts(_t(spark, tables_dir, "raw_posts"))
+    parsed, _ = parse_raw_posts(_t(spark, tables_dir, "raw_posts"), for_store=True)
     root = new_path(spark, "post_store")
     first = write_store(spark, latest_captures(_posts(spark, tables_dir)), root)
     write_store(spark, merge_captures(read_store(spark, first), parsed), root)

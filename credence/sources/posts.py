@@ -70,7 +70,8 @@ def flatten_posts(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def nest_posts(flat: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Flat post rows back to the store's nested layout (inverse of flatten_posts).
 
-    ``extra`` columns are carried through unchanged after the post fields.
+    ``extra`` columns are carried through unchanged after the post fields.  A column
+    ``is_retweet`` also marks retweets whose original has no readable id.
     """
 
     def wrap(arr: str, field: str) -> Column:
@@ -82,10 +83,12 @@ def nest_posts(flat: DataFrame, extra: list[str] | None = None) -> DataFrame:
         any_user = any_user | F.col(f"user_{c}").isNotNull()
     any_entities = (F.col("urls").isNotNull() | F.col("hashtags").isNotNull()
                     | F.col("mentions").isNotNull() | F.col("media_types").isNotNull())
+    retweet = F.col("retweet_of").isNotNull()
+    if "is_retweet" in flat.columns:
+        retweet = retweet | F.col("is_retweet")
     nested = flat.select(
         "id", "created_at", "fetched_at", "lang", "full_text", "retweet_count", "favorite_count",
-        F.when(F.col("retweet_of").isNotNull(), F.struct(F.col("retweet_of").alias("id")))
-        .alias("retweeted_status"),
+        F.when(retweet, F.struct(F.col("retweet_of").alias("id"))).alias("retweeted_status"),
         F.when(F.col("geo_type").isNotNull() | F.col("geo_coordinates").isNotNull(),
                F.struct(F.col("geo_type").alias("type"), F.col("geo_coordinates").alias("coordinates")))
         .alias("geo"),
@@ -189,7 +192,7 @@ class _Payload:
 
 
 def parse_captures(raw: DataFrame) -> DataFrame:
-    """Every distinct capture parsed into flat post columns plus ``reason``.
+    """Every distinct capture parsed into flat post columns plus ``is_retweet`` and ``reason``.
 
     ``reason`` is NULL for a readable payload: a JSON object with an integer
     ``id``, a service-format ``created_at`` and a ``user`` object; otherwise it
@@ -214,6 +217,7 @@ def parse_captures(raw: DataFrame) -> DataFrame:
         j.text("$.lang").alias("lang"), j.text("$.full_text").alias("full_text"),
         j.long("$.retweet_count").alias("retweet_count"), j.long("$.favorite_count").alias("favorite_count"),
         j.long("$.retweeted_status.id").alias("retweet_of"),
+        F.coalesce(_Payload.object_test(j.at("$.retweeted_status")), F.lit(False)).alias("is_retweet"),
         j.text("$.type", g).alias("geo_type"),
         F.transform(_Payload(g).items("$.coordinates"), j.number).alias("geo_coordinates"),
         _Payload(e).texts_of("$.urls", "url").alias("urls"),
@@ -235,25 +239,28 @@ def parse_captures(raw: DataFrame) -> DataFrame:
         .when(F.col("created_at").isNull(), F.lit("no readable created_at"))
         .when(~F.col("_user"), F.lit("no user object"))
     )
-    return fields.select("capture_id", *schemas.FLAT_POST_COLUMNS, reason.alias("reason"))
+    return fields.select("capture_id", *schemas.FLAT_POST_COLUMNS, "is_retweet", reason.alias("reason"))
 
 
-def split_captures(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(readable post rows, quarantine of capture_id and reason) from :func:`parse_captures`."""
+def split_captures(checked: DataFrame, for_store: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(readable post rows, quarantine of capture_id and reason) from :func:`parse_captures`.
+
+    Rows ``for_store`` keep ``is_retweet``, which the store's layout can hold and the flat one cannot.
+    """
     quarantine = checked.where(F.col("reason").isNotNull()).select("capture_id", "reason")
-    good = checked.where(F.col("reason").isNull()).select("capture_id", *schemas.FLAT_POST_COLUMNS)
+    good = checked.where(F.col("reason").isNull()).select("capture_id", *schemas.FLAT_POST_COLUMNS, *(["is_retweet"] if for_store else []))
     return good, quarantine
 
 
-def parse_raw_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw captures into flat post rows and a quarantine of unreadable payloads."""
-    return split_captures(parse_captures(raw))
+def parse_raw_posts(raw: DataFrame, for_store: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse raw captures into flat post rows and a quarantine of unreadable payloads; see :func:`split_captures`."""
+    return split_captures(parse_captures(raw), for_store)
 
 
 def merge_posts(posts: DataFrame, parsed: DataFrame) -> DataFrame:
     """New store contents: per post id the capture with the latest ``fetched_at``.
 
-    ``parsed`` is the flat output of :func:`parse_raw_posts`.  On a tie a parsed
+    ``parsed`` is the flat output of :func:`parse_raw_posts`, best made ``for_store``.  On a tie a parsed
     capture beats a store row, and among parsed captures the greatest
     capture_id wins, so merging the same captures again changes nothing.
     One shuffle on ``id`` with a map-side partial step; returns the nested

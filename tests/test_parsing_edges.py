@@ -1,11 +1,16 @@
 """Odd times, letters and counters, all made up for the tests."""
 
+import json
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from credence.functions.text import tokenize
 from credence.operators.history import parse_local_time, percentage
 from credence.operators.ranking import global_position
-from credence.sources.posts import parse_service_time
+from credence.schemas import POSTS
+from credence.sources.posts import merge_posts, parse_raw_posts, parse_service_time
+from credence.sources.store import merge_into_store
 
 
 def _one(spark, value, column):
@@ -34,3 +39,16 @@ def test_percentages_are_exact_for_any_counter(spark):
 def test_positions_over_many_ranges(spark):
     rows = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("id")).repartition(7)
     assert global_position(rows, [(F.col("id"), False)]).where("rank != 4999 - id").isEmpty()
+
+
+def test_merged_retweets_of_unknown_posts_stay_retweets(spark):
+    # Captures made up for the test: the original's id is missing, mistyped, given, or there is no original.
+    originals = {1: {}, 2: {"id": "9"}, 3: {"id": 9}, 4: None, 5: "x"}
+    payloads = [json.dumps({"id": i, "created_at": "Tue Sep 01 02:46:33 +0000 2026", "user": {}, "retweeted_status": of})
+                for i, of in originals.items()]
+    raw = spark.createDataFrame([(i, datetime(2026, 9, 2), p) for i, p in enumerate(payloads)],
+                                "capture_id long, fetched_at timestamp_ntz, payload string")
+    parsed, _ = parse_raw_posts(raw, for_store=True)
+    store = spark.createDataFrame([], POSTS)
+    for merged in (merge_posts(store, parsed), merge_into_store(store, parsed)):
+        assert {r.id for r in merged.where("retweeted_status IS NOT NULL").collect()} == {1, 2, 3}
