@@ -31,11 +31,11 @@ def stand_in_predictions(training: DataFrame) -> DataFrame:
             .withColumn("prediction", (F.col("score") >= 0.5).cast("int")))
 
 
-def confusion_counts(scored: DataFrame) -> DataFrame:
-    """tp, fp, fn, tn in one partial/final aggregation."""
+def confusion_counts(scored: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """tp, fp, fn, tn in one partial/final aggregation, of all rows or of each group."""
     p = F.col("prediction") == 1
     y = F.col("label") == 1
-    return scored.agg(
+    return scored.groupBy(*(groups or [])).agg(
         F.count_if(p & y).alias("tp"), F.count_if(p & ~y).alias("fp"),
         F.count_if(~p & y).alias("fn"), F.count_if(~p & ~y).alias("tn"),
     )
@@ -128,6 +128,14 @@ def roc_auc_by_group(scored: DataFrame, groups: list[str]) -> DataFrame:
                        F.when((F.col("positives") > 0) & (F.col("negatives") > 0), area).alias("auc"))
 
 
+def figures_by_group(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """Counts, ratios and exact ROC area of every group, such as one for each of many models."""
+    counts = confusion_counts(scored, groups)
+    ratios = counts.select("*", *[c.alias(n) for n, c in ratio_columns().items()])
+    areas = roc_auc_by_group(scored, groups).select(F.struct(*groups).alias("_group"), "auc")
+    return ratios.join(areas, F.struct(*groups).eqNullSafe(F.col("_group"))).drop("_group")
+
+
 def misclassified(scored: DataFrame, limit: int = 50) -> DataFrame:
     """The first ``limit`` distinct wrongly predicted (id, label) rows by id, then label."""
     return (scored.where(F.col("label") != F.col("prediction"))

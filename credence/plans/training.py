@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -16,8 +15,6 @@ from credence.plans.models import (CLASSIFIERS, CredibilityModel, fit_model, lea
                                    save_model)
 from credence.session import materialize
 
-log = logging.getLogger(__name__)
-
 TRAIN_SHARE = 70
 FOLDS = 5
 SPLIT_SALT = "credence:split:"
@@ -149,26 +146,27 @@ def ablation(spark: SparkSession, train: DataFrame, test: DataFrame, terms: list
     """Fit every feature set with every classifier on one split and compare them.
 
     Features are computed once (the inputs are checkpointed by the caller);
-    each pair is one fit and one scoring of the test side.  Naive Bayes is
-    fitted only where every feature is non-negative.
+    each pair is one fit, and the test side's scores of all pairs are judged
+    together.  Naive Bayes is fitted only where every feature is non-negative.
     """
-    def run_pair(pair: tuple[int, str]):
+    def run_pair(pair: tuple[int, str]) -> DataFrame:
         f, clf = pair
+        scored = score_rows(fit_model(train, f, clf, terms), test)
+        return scored.select(F.lit(f).alias("feature_set"), F.lit(clf).alias("classifier"), "label", "prediction", "score")
+
+    def width(f: int) -> int:
         scalars, words = feature_set(f)
-        width = len(scalars) + (len(terms) if words else 0)
-        model = fit_model(train, f, clf, terms)
-        m = evaluate(score_rows(model, test))
-        log.info("feature set %s with %s: auc %s", f, clf, m["auc"])
-        return (f, clf, width, m["auc"], m["accuracy"], m["precision"], m["recall"], m["f1"])
+        return len(scalars) + (len(terms) if words else 0)
 
     scalars = sorted({name for f in FEATURE_SETS for name in feature_set(f)[0]} & set(train.columns))
     least = train.agg(*[F.min(name).alias(name) for name in scalars]).first().asDict()
     negative = {name for name, value in least.items() if value is not None and value < 0}
     pairs = [(f, clf) for f in sorted(FEATURE_SETS) for clf in classifiers
              if clf != "naive_bayes" or not negative & set(feature_set(f)[0])]
-    out = in_parallel(run_pair, pairs)
-    return spark.createDataFrame(out, "feature_set int, classifier string, n_features int, auc double, "
-                                      "accuracy double, precision double, recall double, f1 double")
+    figures = E.figures_by_group(materialize(all_rows(in_parallel(run_pair, pairs))), ["feature_set", "classifier"])
+    fitted = spark.createDataFrame([(f, clf, width(f)) for f, clf in pairs], "feature_set int, classifier string, n_features int")
+    return fitted.join(figures, ["feature_set", "classifier"], "left").select(
+        "feature_set", "classifier", "n_features", "auc", "accuracy", "precision", "recall", "f1")
 
 
 def naive_bayes_parameters(spark: SparkSession, model: CredibilityModel) -> DataFrame:

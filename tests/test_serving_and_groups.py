@@ -21,6 +21,18 @@ def test_area_of_each_group_equals_its_own(spark):
         assert (r.positives, r.negatives) == E.class_counts(own) and r.rows == own.count()
 
 
+def test_figures_of_each_model_equal_its_own(spark):
+    from credence.plans.training import evaluate
+
+    rows = [(m, i % 3 == 0, (i * 7 % 11) / 10) for m, n in (("a", 40), (None, 9), ("b", 1)) for i in range(n)]
+    scored = spark.createDataFrame([(m, int(y), int(s > 0.4), s) for m, y, s in rows], "model string, label int, prediction int, score double")
+    found = E.figures_by_group(scored, ["model"]).collect()
+    assert {r.model for r in found} == {"a", "b", None}
+    for r in found:
+        own = evaluate(scored.where(F.col("model").eqNullSafe(F.lit(r.model))))
+        assert {k: r[k] for k in own} == pytest.approx(own)
+
+
 def test_the_served_version_scores_until_it_is_switched_back(spark, sf001, tmp_path):
     served = str(tmp_path / "served")
     first = follow_up.switch_model(spark, sf001, served)
