@@ -1,10 +1,11 @@
 """Find paragraphs that documents share, exactly or nearly.
 
-Texts are cut into paragraphs of about eleven words where their own words say so,
+Texts are cut into paragraphs of about nine words where their own words say so,
 not at line ends, so a passage yields the same paragraphs wherever it stands.
 Paragraphs whose shingles agree in one band of minimum hashes are compared by the
 exact overlap of their shingles; those that are alike, directly or through others,
-form a group.  The first document that has a group keeps it.
+form a group.  The first document that has a group keeps it.  What others repeat is then
+extended, word by word, as far as the text around it equals that of the first document.
 """
 
 from __future__ import annotations
@@ -13,19 +14,22 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.llm.chunks import by_chunk, has_key, joined, keys_elsewhere
 from credence.llm.components import link_by_keys, shared_keys
-from credence.llm.words import Words, mix, run_hashes, shingles, slices, split_words
+from credence.llm.words import Words, flat, mix, shingles, slices, split_words
 from credence.session import materialize
 
 SIMILARITY = 0.8
 RECALL = 0.99
-REACH = 5
+REACH = 4
+LONGEST = 4 * REACH
 SHINGLE_WORDS = 5
 LEAST_WORDS = 15
+CHANGED_WORDS = 1
+AROUND_BYTES = 400
 
 
 def bands_for(similarity: float, rows: int, recall: float) -> int:
@@ -36,6 +40,7 @@ def bands_for(similarity: float, rows: int, recall: float) -> int:
 def paragraphs(words: Words) -> Words:
     """Cut each text at words whose hash is smaller than that of the ``REACH`` words on either side.
 
+    Where no word is smallest for long, as in a word that is repeated, every ``LONGEST`` words are a paragraph.
     The result lists paragraphs the way ``Words`` lists words, by their first and last word.
     """
     rank = mix(words.hashes)
@@ -45,6 +50,9 @@ def paragraphs(words: Words) -> Words:
         lowest[:-step] &= rank[:-step] < rank[step:]
     place = np.arange(len(rank)) - np.repeat(words.first[:-1], np.diff(words.first))
     starts = np.flatnonzero(lowest | (place == 0))
+    parts = np.maximum((np.diff(starts, append=len(rank)) - REACH - 1) // LONGEST, 0) + 1
+    turn = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts = np.repeat(starts, parts) + turn * LONGEST
     ends = np.append(starts[1:], len(rank))[:len(starts)]
     return Words(starts, ends, words.hashes, np.searchsorted(starts, words.first))
 
@@ -64,12 +72,79 @@ def _described(data: np.ndarray, offsets: np.ndarray, bands: int, rows: int):
     return words, parts, hashes, first, keys
 
 
+def _around(words: Words, found: Words, wanted: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte where the text kept before each wanted paragraph starts, and where that kept after it ends.
+
+    It spans the paragraph next to it and ``REACH`` words more, as far as the document and ``AROUND_BYTES`` go:
+    a passage that two texts share starts and ends within that.
+    """
+    start, end = words.starts[found.starts[wanted]], words.ends[found.ends[wanted] - 1]
+    low = np.maximum(found.starts[np.maximum(wanted - 1, 0)] - REACH, words.first[text])
+    high = np.minimum(found.ends[np.minimum(wanted + 1, len(found.ends) - 1)] + REACH, words.first[text + 1])
+    low = np.minimum(np.maximum(low, np.searchsorted(words.starts, start - AROUND_BYTES)), found.starts[wanted])
+    high = np.maximum(np.minimum(high, np.searchsorted(words.ends, end + AROUND_BYTES, "right")), found.ends[wanted])
+    return words.starts[low], words.ends[high - 1]
+
+
+def _in_common(own: pa.Array, other: pa.Array, at_end: bool) -> tuple[np.ndarray, np.ndarray]:
+    """How many words two texts of each row share at their start (or end), and how many bytes of ``own`` those span."""
+    data, offsets = flat(own)
+    mine, theirs = split_words(data, offsets), split_words(*flat(other))
+    sizes = np.minimum(np.diff(mine.first), np.diff(theirs.first))
+    shared, rows = np.zeros(len(sizes), np.int64), np.arange(len(sizes))
+    for step in range(sizes.max(initial=0)):
+        rows = rows[sizes[rows] > step]
+        a, b = ((w.first[rows + 1] - 1 - step if at_end else w.first[rows] + step) for w in (mine, theirs))
+        rows = rows[mine.hashes[a] == theirs.hashes[b]]
+        shared[rows] += 1
+    some = np.flatnonzero(shared)
+    span = np.zeros(len(sizes), np.int64)
+    if at_end:
+        span[some] = offsets[some + 1] - mine.starts[mine.first[some + 1] - shared[some]]
+    else:
+        span[some] = mine.ends[mine.first[some] + shared[some] - 1] - offsets[some]
+    return shared, span
+
+
+def _shared_with(own: str, other: str, at_end: bool) -> Column:
+    @F.arrow_udf("struct<words: long, bytes: long>")
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(v) for v in _in_common(a, b, at_end)], ["words", "bytes"])
+
+    return compare(own, other)
+
+
+def _runs(later: DataFrame, kept: DataFrame) -> DataFrame:
+    """Runs of neighbouring paragraphs, extended as far as the documents that keep them agree, and joined where they meet.
+
+    ``later`` has the paragraphs to judge; ``kept`` has, for each group, the text around it in the document that keeps it.
+    """
+    order = Window.partitionBy("doc_id").orderBy("first")
+    starts_run = F.coalesce(F.col("first") != F.lag("last").over(order), F.lit(True))
+    ends_run = F.coalesce(F.col("last") != F.lead("first").over(order), F.lit(True))
+    # Only the outer paragraphs of a run matter from here on.
+    edges = (later.withColumn("opens", starts_run).withColumn("closes", ends_run).where("opens or closes")
+             .join(kept, "root"))
+    edges = (edges.withColumn("left", F.when(F.col("opens"), _shared_with("before", "kept_before", True)))
+             .withColumn("right", F.when(F.col("closes"), _shared_with("after", "kept_after", False))))
+    edges = edges.select("doc_id", "first", "opens", "kept_doc_id",
+                         (F.col("first") - F.coalesce("left.words", F.lit(0))).alias("low"), (F.col("last") + F.coalesce("right.words", F.lit(0))).alias("high"),
+                         (F.col("start") - F.coalesce("left.bytes", F.lit(0))).alias("start"), (F.col("end") + F.coalesce("right.bytes", F.lit(0))).alias("end"))
+    # A run that is opened here joins the one before if one changed word at most lies between them.
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.col("opens") & F.coalesce(F.col("low") > F.max("high").over(before) + CHANGED_WORDS, F.lit(True))
+    runs = edges.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(order))
+    return runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                             (F.max("high") - F.min("low")).alias("n_words"), F.min("kept_doc_id").alias("kept_doc_id")).drop("run")
+
+
 def repeated_paragraphs(documents: DataFrame, similarity: float = SIMILARITY, rows: int = 1, least_words: int = LEAST_WORDS,
                         chunk_bytes: int = 2_000_000) -> DataFrame:
     """Runs of paragraphs that an earlier document has too, exactly or nearly.
 
     One row per run: doc_id, start and end (bytes of the UTF-8 text), n_words, and
-    kept_doc_id, the smallest doc_id that keeps one of its paragraphs.  Runs of fewer than
+    kept_doc_id, the smallest doc_id that keeps one of its outer paragraphs.  A run may have
+    single changed words between at least ``REACH + 1`` equal ones.  Runs of fewer than
     ``least_words`` words, such as license lines, stay.  What repeats within one
     document only is left alone.  Null and empty texts have no paragraphs; rows without a
     doc_id are left out.
@@ -81,16 +156,16 @@ def repeated_paragraphs(documents: DataFrame, similarity: float = SIMILARITY, ro
     def keys_of(table: pa.Table) -> np.ndarray:
         return np.concatenate([_described(data, offsets, bands, rows)[4].ravel() for _, data, offsets in each(table)])
 
-    elsewhere, buckets = keys_elsewhere(chunks, keys_of, total * bands // 60)
+    elsewhere, buckets = keys_elsewhere(chunks, keys_of, total * bands // 50)
 
     def pick(key, table: pa.Table, marks: pa.Table) -> pa.Table:
         """The paragraphs of a chunk that share a key with another one."""
         shared, ids, out, parts = np.sort(joined(marks, "shared")), table.column("doc_id").to_numpy(), [], []
         for own, data, offsets in each(table):
-            parts.append((ids[own], offsets, *_described(data, offsets, bands, rows)))
-        seen = np.sort(np.concatenate([p[6].ravel() for p in parts])) if parts else np.zeros(0, np.uint64)
+            parts.append((ids[own], data, offsets, *_described(data, offsets, bands, rows)))
+        seen = np.sort(np.concatenate([p[7].ravel() for p in parts])) if parts else np.zeros(0, np.uint64)
         here = np.unique(seen[1:][seen[1:] == seen[:-1]])
-        for own, offsets, words, found, hashes, first, keys in parts:
+        for own, data, offsets, words, found, hashes, first, keys in parts:
             wanted = np.flatnonzero((has_key(keys.ravel(), shared, buckets) | np.isin(keys.ravel(), here)).reshape(keys.shape).any(1))
             text = np.searchsorted(found.first, wanted, "right") - 1
             sizes = np.diff(first)[wanted]
@@ -99,16 +174,20 @@ def repeated_paragraphs(documents: DataFrame, similarity: float = SIMILARITY, ro
             # Equal sequences of words have equal shingles in equal order, and so one hash.
             order = mix(hashes[inside] + (np.arange(starts[-1]) - np.repeat(starts[:-1], sizes)).astype(np.uint64))
             same = np.add.reduceat(order, starts[:-1]) if len(wanted) else order
+            start, end = words.starts[found.starts[wanted]], words.ends[found.ends[wanted] - 1]
+            low, high = _around(words, found, wanted, text)
+            whole = data.tobytes()
+            cut = lambda a, b: pa.array([whole[i:j] for i, j in zip(a.tolist(), b.tolist(), strict=True)], pa.binary())
             out.append(pa.table({
                 "doc_id": own[text], "first": found.starts[wanted] - words.first[text], "last": found.ends[wanted] - words.first[text],
-                "start": words.starts[found.starts[wanted]] - offsets[text], "end": words.ends[found.ends[wanted] - 1] - offsets[text],
+                "start": start - offsets[text], "end": end - offsets[text], "before": cut(low, start), "after": cut(end, high),
                 "same": mix(same).view(np.int64),
                 "keys": pa.ListArray.from_arrays(pa.array(np.arange(len(wanted) + 1) * bands, pa.int32()), pa.array(keys[wanted].ravel().view(np.int64))),
-                "shingles": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(hashes[inside].view(np.int64)))}))
+                "shingles": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array((hashes[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32)))}))
         return pa.concat_tables(out)
 
     found = materialize(chunks.groupBy("chunk").cogroup(elsewhere.groupBy("chunk")).applyInArrow(
-        pick, "doc_id long, first long, last long, start long, end long, same long, keys array<long>, shingles array<long>"))
+        pick, "doc_id long, first long, last long, start long, end long, before binary, after binary, same long, keys array<long>, shingles array<int>"))
     different = found.groupBy(F.col("same").alias("id")).agg(F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
     different = materialize(different.withColumn("shingles", F.array_distinct("shingles")))
     keys = materialize(shared_keys(different.select("id", F.size("shingles").alias("n"), F.explode("keys").alias("key"))))
@@ -119,17 +198,13 @@ def repeated_paragraphs(documents: DataFrame, similarity: float = SIMILARITY, ro
         return (pairs.join(left, "a").join(right, "b").withColumn("common", common)
                 .withColumn("likeness", F.col("common") / (F.size("left") + F.size("right") - F.col("common"))))
 
-    _, roots = link_by_keys(keys, different.select("id", "shingles"), compare, similarity)
-    grouped = (found.select("doc_id", "first", "last", "start", "end", "same")
-               .join(roots, F.col("same") == F.col("node"), "left").withColumn("root", F.coalesce("root", "same")))
+    _, roots = link_by_keys(keys, different.select("id", F.col("shingles").cast("array<long>")), compare, similarity)
+    grouped = (found.drop("keys", "shingles").join(roots, F.col("same") == F.col("node"), "left").withColumn("root", F.coalesce("root", "same")))
     keepers = grouped.groupBy("root").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("latest")).where("kept_doc_id < latest")
-    later = grouped.join(keepers, "root").where("doc_id > kept_doc_id")
-    order = Window.partitionBy("doc_id").orderBy("first")
-    starts_run = F.coalesce(F.col("first") != F.lag("last").over(order), F.lit(True)).cast("int")
-    return (later.withColumn("new", starts_run).withColumn("run", F.sum("new").over(order))
-            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                          F.sum(F.col("last") - F.col("first")).alias("n_words"), F.min("kept_doc_id").alias("kept_doc_id"))
-            .where(F.col("n_words") >= least_words).drop("run"))
+    grouped = grouped.join(materialize(keepers.drop("latest")), "root")
+    kept = (grouped.where("doc_id = kept_doc_id").groupBy("root")
+            .agg(F.min_by(F.struct(F.col("before").alias("kept_before"), F.col("after").alias("kept_after")), "first").alias("kept")).select("root", "kept.*"))
+    return _runs(grouped.where("doc_id > kept_doc_id"), kept).where(F.col("n_words") >= least_words)
 
 
 def cut_paragraphs(documents: DataFrame, found: DataFrame) -> DataFrame:
