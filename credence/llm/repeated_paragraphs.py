@@ -114,22 +114,30 @@ def _shared_with(own: str, other: str, at_end: bool) -> Column:
     return compare(own, other)
 
 
-def _runs(later: DataFrame, kept: DataFrame) -> DataFrame:
+def _runs(later: DataFrame, around: DataFrame) -> DataFrame:
     """Runs of neighbouring paragraphs, extended as far as the documents that keep them agree, and joined where they meet.
 
-    ``later`` has the paragraphs to judge; ``kept`` has, for each group, the text around it in the document that keeps it.
+    ``later`` has the paragraphs to judge, with the place (kept_doc_id, kept_first) that keeps each; ``around`` has the
+    text before and after every paragraph.
     """
     order = Window.partitionBy("doc_id").orderBy("first")
     starts_run = F.coalesce(F.col("first") != F.lag("last").over(order), F.lit(True))
     ends_run = F.coalesce(F.col("last") != F.lead("first").over(order), F.lit(True))
-    # Only the outer paragraphs of a run matter from here on.
-    edges = (later.withColumn("opens", starts_run).withColumn("closes", ends_run).where("opens or closes")
-             .join(kept, "root"))
+    # Only the outer paragraphs of a run matter from here on, and only their surroundings travel.
+    edges = materialize(later.repartition("doc_id").dropDuplicates(["doc_id", "first"])
+                        .withColumn("opens", starts_run).withColumn("closes", ends_run).where("opens or closes"))
+    kept = edges.select(F.col("kept_doc_id").alias("doc_id"), F.col("kept_first").alias("first"))
+    wanted = materialize(edges.select("doc_id", "first").union(kept).distinct())
+    around = materialize(around.join(wanted, ["doc_id", "first"], "left_semi").groupBy("doc_id", "first")
+                         .agg(F.min(F.struct("before", "after")).alias("own")).select("doc_id", "first", "own.*"))
+    there = around.toDF("kept_doc_id", "kept_first", "kept_before", "kept_after")
+    edges = edges.join(around, ["doc_id", "first"]).join(there, ["kept_doc_id", "kept_first"])
     edges = (edges.withColumn("left", F.when(F.col("opens"), _shared_with("before", "kept_before", True)))
              .withColumn("right", F.when(F.col("closes"), _shared_with("after", "kept_after", False))))
+    more = lambda c: F.coalesce(c, F.lit(0))
     edges = edges.select("doc_id", "first", "opens", "kept_doc_id",
-                         (F.col("first") - F.coalesce("left.words", F.lit(0))).alias("low"), (F.col("last") + F.coalesce("right.words", F.lit(0))).alias("high"),
-                         (F.col("start") - F.coalesce("left.bytes", F.lit(0))).alias("start"), (F.col("end") + F.coalesce("right.bytes", F.lit(0))).alias("end"))
+                         (F.col("first") - more("left.words")).alias("low"), (F.col("last") + more("right.words")).alias("high"),
+                         (F.col("start") - more("left.bytes")).alias("start"), (F.col("end") + more("right.bytes")).alias("end"))
     # A run that is opened here joins the one before if one changed word at most lies between them.
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     apart = F.col("opens") & F.coalesce(F.col("low") > F.max("high").over(before) + CHANGED_WORDS, F.lit(True))
@@ -199,12 +207,12 @@ def repeated_paragraphs(documents: DataFrame, similarity: float = SIMILARITY, ro
                 .withColumn("likeness", F.col("common") / (F.size("left") + F.size("right") - F.col("common"))))
 
     _, roots = link_by_keys(keys, different.select("id", F.col("shingles").cast("array<long>")), compare, similarity)
-    grouped = (found.drop("keys", "shingles").join(roots, F.col("same") == F.col("node"), "left").withColumn("root", F.coalesce("root", "same")))
-    keepers = grouped.groupBy("root").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("latest")).where("kept_doc_id < latest")
-    grouped = grouped.join(materialize(keepers.drop("latest")), "root")
-    kept = (grouped.where("doc_id = kept_doc_id").groupBy("root")
-            .agg(F.min_by(F.struct(F.col("before").alias("kept_before"), F.col("after").alias("kept_after")), "first").alias("kept")).select("root", "kept.*"))
-    return _runs(grouped.where("doc_id > kept_doc_id"), kept).where(F.col("n_words") >= least_words)
+    grouped = (found.select("doc_id", "first", "last", "start", "end", "same")
+               .join(roots, F.col("same") == F.col("node"), "left").select("*", F.coalesce("root", "same").alias("group")).drop("same", "node", "root"))
+    keepers = (grouped.groupBy("group").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.max("doc_id").alias("latest"))
+               .where("kept.doc_id < latest").select("group", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.first").alias("kept_first")))
+    later = grouped.join(keepers, "group").where("doc_id > kept_doc_id").drop("group")
+    return _runs(later, found.select("doc_id", "first", "before", "after")).where(F.col("n_words") >= least_words)
 
 
 def cut_paragraphs(documents: DataFrame, found: DataFrame) -> DataFrame:
