@@ -14,7 +14,7 @@ from credence.operators.feedback import resolve_feedback
 from credence.operators.history import load_searches
 from credence.plans.models import CredibilityModel, score
 from credence.plans.scoring import score_ids
-from credence.session import list_dirs, materialize
+from credence.session import list_dirs, materialize, table_path
 from credence.sources.posts import flatten_posts, parse_captures, split_captures
 
 
@@ -29,6 +29,12 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str | No
     return reader.parquet(source_dir)
 
 
+def stream_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """A stream over one table of ``tables_dir``, which may be a single Parquet file or a folder of them."""
+    # The braces make the path a pattern: streams accept a single file only as the match of one.
+    return read_stream(spark, table_path(tables_dir, f"{{{table}}}"), table)
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from credence.operators.feedback import attach_posts, resolve_feedback
 from credence.operators.history import load_searches, rollup_searches
 from credence.operators.search import searchable
+from credence.plans import jobs
 from credence.plans import models as M
 from credence.plans import scoring as SC
 from credence.session import materialize
 from credence.sources.posts import current_posts, latest_captures, parse_raw_posts
 from credence.sources.tables import read_table
 from credence.streaming import jobs as ST
-from tests.compare import rows_of_spark
+from tests.compare import TABLES, data_dir, rows_of_spark
 
 
 def split_files(src: str, dest: str, parts: int, repeat_first: bool = True) -> list[str]:
@@ -183,3 +184,19 @@ def test_sessions_are_answered_across_a_restart(spark, sf001, out):
     got = ST.session_answers(spark, f"{out}/sink")
     expected = SC.score_requests(spark, current, posts, requests, model)
     assert rows_of_spark(got) == rows_of_spark(expected.select(*got.columns))
+
+
+@pytest.fixture(scope="module")
+def in_parts():
+    """The smallest table set with each table as a folder of two files."""
+    root = tempfile.mkdtemp(prefix="tables-in-parts-")
+    for name in TABLES:
+        os.makedirs(os.path.join(root, f"{name}.parquet"))
+        split_files(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), os.path.join(root, f"{name}.parquet"), 2, repeat_first=False)
+    return root
+
+
+@pytest.mark.parametrize("job", ["attach_votes_stream"])
+def test_streams_read_tables_of_several_files(spark, in_parts, job):
+    got = rows_of_spark(getattr(jobs, job)(spark, in_parts))
+    assert got and got == rows_of_spark(getattr(jobs, job)(spark, data_dir("sf0.001")))
