@@ -18,12 +18,9 @@ from credence.session import list_dirs, materialize, table_path
 from credence.sources.posts import flatten_posts, parse_captures, split_captures
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
-                files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream over the Parquet files of ``source_dir`` with the table's fixed schema."""
     reader = spark.readStream.schema(schemas.TABLES[table])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)

@@ -196,7 +196,7 @@ def in_parts():
     return root
 
 
-@pytest.mark.parametrize("job", ["attach_votes_stream", "feedback_stream", "ingest_posts_stream", "score_stream", "search_counts_stream"])
+@pytest.mark.parametrize("job", ["attach_votes_stream", "feedback_stream", "ingest_posts_stream", "score_stream", "search_counts_stream", "answer_sessions_stream"])
 def test_streams_read_tables_of_several_files(spark, in_parts, job):
     got = rows_of_spark(getattr(jobs, job)(spark, in_parts))
     assert got and got == rows_of_spark(getattr(jobs, job)(spark, data_dir("sf0.001")))
