@@ -199,3 +199,13 @@ def test_explanations_hold_on_damaged_rows(spark, odd):
         assert r["explanation"] == leaf["path"] and r["prediction"] == leaf["prediction"]
         for line in (r["explanation"].split("\n") if r["explanation"] else []):
             assert line_holds(line, r.asDict(), r["filtered"]), (r["id"], line)
+
+
+def test_fits_spread_large_training_sets_over_more_tasks(spark, monkeypatch):
+    rows = spark.range(1000, numPartitions=1).withColumn("label", F.lit(1.0))
+    assert M.spread_rows(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 20)
+    spread = M.spread_rows(rows)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 25
+    assert spread.select("id").distinct().count() == 1000
