@@ -1,6 +1,7 @@
 """The physical plans keep their intended shape: no Python in scoring, bounded top-k, pushed filters."""
 
 import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,14 @@ def test_raw_score_report_ranks_by_leaf_counts(spark, sf001):
     row = jobs.evaluation_report(spark, sf001, raw_scores=True).first()
     assert row["auc"] is None or 0 <= row["auc"] <= 1
     assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["test_rows"]
+
+
+def test_a_search_moves_no_texts(spark):
+    # Captures made up for this test.
+    capture = lambda number, day, text: {"id": number, "fetched_at": datetime(2026, 1, day), "full_text": text, "lang": "en"}
+    posts = spark.createDataFrame([capture(1, 1, "power outage"), capture(1, 2, "all is well"), capture(2, 1, "all is well"),
+                                   capture(2, 2, "Power outage!"), capture(3, 1, None)], schemas.POSTS)
+    found = S.search_posts(posts, "power outage", ["lang"])
+    assert [tuple(row) for row in found.collect()] == [(2, "en")]
+    moved = [line for line in plan_of(found).splitlines() if "max_by" in line]
+    assert moved and not any("full_text" in line for line in moved)
