@@ -47,12 +47,12 @@ def keys_elsewhere(chunks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray],
     ``keys_of`` gives the evenly spread 64-bit keys of a chunk's rows; ``expected`` is
     about how many keys there are in all.  Returns rows (chunk, shared, crowded) of
     codes for ``has_key``, and the number of buckets it needs; ``crowded`` has those
-    that more than ``crowded`` chunks share.
+    that the chunks gave more than ``crowded`` times in all, repeats within a chunk included.
     """
     buckets = expected // KEYS_PER_BUCKET + 1
 
     def send(table: pa.Table) -> pa.Table:
-        codes = np.unique(_codes(keys_of(table), buckets))
+        codes = np.sort(_codes(keys_of(table), buckets))
         to = (codes & np.uint64(0xFFFFFFFF)).astype(np.int32)
         order = np.argsort(to, kind="stable")
         used, first = np.unique(to[order], return_index=True)
@@ -66,11 +66,14 @@ def keys_elsewhere(chunks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray],
         packed = np.sort((np.concatenate(parts).astype(np.uint64) << np.uint64(32)) | sender)
         bits = packed >> np.uint64(32)
         new = np.flatnonzero(np.append(True, bits[1:] != bits[:-1]))
-        many = np.repeat(np.diff(np.append(new, len(bits))), np.diff(np.append(new, len(bits))))
+        count = np.diff(np.append(new, len(bits)))
+        once = np.append(True, packed[1:] != packed[:-1])  # the first of a key's repeats in a chunk
+        shared = once & np.repeat(np.add.reduceat(once, new, dtype=np.int64) > 1, count)
+        packed, bits, many = packed[shared], bits[shared], np.repeat(count, count)[shared]
         bucket = np.uint64(table.column("bucket")[0].as_py())
         codes, sender = (bits << np.uint64(32)) | bucket, (packed & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        order = np.argsort(sender[many > 1], kind="stable")
-        codes, sender, many = codes[many > 1][order], sender[many > 1][order], many[many > 1][order]
+        order = np.argsort(sender, kind="stable")
+        codes, sender, many = codes[order], sender[order], many[order]
         used, first = np.unique(sender, return_index=True)
         ends = np.append(first, len(sender))[1:]
         return pa.table({

@@ -162,7 +162,7 @@ def repeated_paragraphs(documents: DataFrame, similarity: float = SIMILARITY, ro
     each = lambda table: slices(table.column("text"), 1 << 19)
 
     def keys_of(table: pa.Table) -> np.ndarray:
-        return np.concatenate([_described(data, offsets, bands, rows)[4].ravel() for _, data, offsets in each(table)])
+        return np.unique(np.concatenate([_described(data, offsets, bands, rows)[4].ravel() for _, data, offsets in each(table)]))
 
     elsewhere, buckets = keys_elsewhere(chunks, keys_of, total * bands // 50)
 

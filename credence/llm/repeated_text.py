@@ -24,8 +24,12 @@ from credence.llm.words import mix, slices, span_hashes, sums
 
 LEAST = 50
 KEY_BYTES = 20
-#: Keeps the text that one task sorts at a time under 2 MB, where places and ranks fit into one number.
-BUCKET_BYTES = 1_500_000
+#: Text of the corpus for each bucket; few buckets mean few messages between them and the chunks.
+BUCKET_BYTES = 4_000_000
+#: A bucket sorts its segments in so many parts, which fit into a processor's cache.
+PARTS = 20
+#: More segments than this with one hash, over 1 MB, are cut up and spread.
+CROWDED = 20_000
 #: Never part of UTF-8, so it can stand between texts.
 BREAK = 0xFF
 LAST = np.iinfo(np.int64).max
@@ -38,13 +42,17 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - reach)], values[width - reach:]) if reach < width else values
 
 
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as a number."""
+    return np.ndarray((max(len(data) - 7, 0),), np.uint64, np.ascontiguousarray(data), strides=(1,))
+
+
 def runs(data: np.ndarray, offsets: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring ``least``-byte strings with one smallest hash: first start, last start + 1, hash, text."""
     none = np.zeros(0, np.int64)
     if len(data) < least:
         return none, none, none.astype(np.uint64), none
-    data = np.ascontiguousarray(data)
-    eight = np.ndarray((len(data) - 7,), np.uint64, data, strides=(1,))
+    eight = _eight_bytes(data)
     count = len(data) - KEY_BYTES + 1
     hashes = eight[:count] * np.uint64(0x9E3779B97F4A7C15)
     hashes ^= hashes >> np.uint64(31)
@@ -158,7 +166,7 @@ def earliest(segments: list[bytes], documents: np.ndarray, least: int = LEAST):
     return segment[edge], at[edge], at[ends] + 1, found[edge]
 
 
-def remove_repeated(documents: DataFrame, least: int = LEAST, chunk_bytes: int = 2_000_000, crowded: int = 1000) -> DataFrame:
+def remove_repeated(documents: DataFrame, least: int = LEAST, chunk_bytes: int = 2_000_000, crowded: int = CROWDED) -> DataFrame:
     """Texts without the strings of ``least`` bytes that also start in a document with a smaller doc_id.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept (the
@@ -168,11 +176,17 @@ def remove_repeated(documents: DataFrame, least: int = LEAST, chunk_bytes: int =
     each other.  Null texts are empty; texts of fewer bytes than ``least`` stay as they are.
     """
     chunks, total = by_chunk(documents.select(F.coalesce("doc_id", F.lit(int(LAST))).alias("doc_id"), "text"), chunk_bytes)
-    each = lambda table: slices(table.column("text"), 1 << 18)
+    each = lambda table: slices(table.column("text"), 1 << 17)
 
     def keys_of(table: pa.Table) -> np.ndarray:
-        found = [np.unique(runs(data, offsets, least)[2]) for _, data, offsets in each(table)]
-        return np.concatenate(found)
+        """The hash of each different segment, so a hash counts as often as segments would be sent for it."""
+        found = []
+        for _, data, offsets in each(table):
+            first, last, keys, _ = runs(data, offsets, least)
+            eight = _eight_bytes(data)  # segments with one hash differ at their ends
+            found.append(np.stack([keys ^ mix(eight[first] ^ mix(eight[last + least - 9])), keys]))
+        segments, keys = np.concatenate(found, 1)
+        return keys[np.unique(segments, return_index=True)[1]]
 
     elsewhere, key_buckets = keys_elsewhere(chunks, keys_of, total // 18, crowded)
     buckets = total // BUCKET_BYTES + 1
@@ -185,49 +199,68 @@ def remove_repeated(documents: DataFrame, least: int = LEAST, chunk_bytes: int =
         for rows, data, offsets in each(table):
             found = runs(data, offsets, least)
             parts.append((data, ids[rows], found))
-        pairs = np.unique(np.concatenate([np.stack([f[2], i[f[3]].astype(np.uint64)], 1) for _, i, f in parts]), axis=0) \
-            if parts else np.zeros((0, 2), np.uint64)
-        here = np.unique(pairs[1:, 0][pairs[1:, 0] == pairs[:-1, 0]])
+        keys, owners = np.concatenate([f[2] for *_, f in parts]), np.concatenate([own[f[3]] for _, own, f in parts])
+        order = np.argsort(keys)
+        keys, owners = keys[order], owners[order]
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        here = keys[new][np.minimum.reduceat(owners, new) < np.maximum.reduceat(owners, new)] if len(keys) else keys
         segments: dict[bytes, list[int]] = {}
         for data, own, found in parts:
             wanted = has_key(found[2], shared, key_buckets) | np.isin(found[2], here)
             first, last, keys, text, single = _cut_crowded([f[wanted] for f in found], many, key_buckets)
-            to = np.where(single, span_hashes(data, first, last + least - 1), keys) % np.uint64(buckets)
+            to = keys.copy()
+            if single.any():
+                to[single] = span_hashes(data, first[single], last[single] + least - 1)
+            to %= np.uint64(buckets * PARTS)
             whole = data.tobytes()
-            for a, b, document, bucket in zip(first.tolist(), (last + least - 1).tolist(), own[text].tolist(), to.tolist(), strict=True):
-                known = segments.setdefault(whole[a:b], [document, document, bucket])
+            for a, b, document, part in zip(first.tolist(), (last + least - 1).tolist(), own[text].tolist(), to.tolist(), strict=True):
+                known = segments.setdefault(whole[a:b], [document, document, part])
                 known[0], known[1] = min(known[0], document), max(known[1], document)
         texts = list(segments)
         facts = np.array(list(segments.values()), np.int64).reshape(-1, 3)
         order = np.argsort(facts[:, 2], kind="stable")
-        used, start = np.unique(facts[order, 2], return_index=True)
-        groups = np.split(order, start[1:]) if len(used) else []
+        low, high, to = facts[order].T.copy()
+        used, start = np.unique(to // PARTS, return_index=True)
+        part = (to % PARTS).astype(np.uint8)
+        groups = list(zip(start.tolist(), [*start[1:].tolist(), len(order)], strict=False))
+        texts = [texts[i] for i in order.tolist()]
         return pa.table({
             "bucket": pa.array(used, pa.int32()), "chunk": pa.array([key[0].as_py()] * len(used), pa.int32()),
-            "segments": pa.array([b"\xff".join(texts[i] for i in g) for g in groups], pa.binary()),
-            "low": pa.array([facts[g, 0].tobytes() for g in groups], pa.binary()),
-            "high": pa.array([facts[g, 1].tobytes() for g in groups], pa.binary())})
+            "segments": pa.array([b"\xff".join(texts[a:b]) for a, b in groups], pa.binary()),
+            "low": pa.array([low[a:b].tobytes() for a, b in groups], pa.binary()),
+            "high": pa.array([high[a:b].tobytes() for a, b in groups], pa.binary()),
+            "part": pa.array([part[a:b].tobytes() for a, b in groups], pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
         """Tell each chunk which strings of its segments an earlier document has."""
         number: dict[bytes, int] = {}
         sent = [[number.setdefault(s, len(number)) for s in blob.split(b"\xff")] for blob in table.column("segments").to_pylist()]
-        which, low = np.concatenate([np.array(s) for s in sent]), joined(table, "low", np.int64)
-        smallest = np.full(len(number), LAST)
-        np.minimum.at(smallest, which, low)
-        segment, first, last, document = earliest(list(number), smallest, least)
-        text = np.frombuffer(b"".join(number), np.uint8)
-        ends = np.cumsum([len(s) for s in number])
+        own, low, high = np.concatenate(sent), joined(table, "low", np.int64), joined(table, "high", np.int64)
+        part = np.zeros(len(number), np.uint8)
+        part[own] = joined(table, "part", np.uint8)
+        order = np.argsort(part, kind="stable")
+        texts, part, own = list(number), part[order], np.argsort(order)[own]
+        texts = [texts[i] for i in order.tolist()]
+        smallest = np.full(len(texts), LAST)
+        np.minimum.at(smallest, own, low)
+        found, begin = [], np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(texts)], strict=True):
+            segment, *others = earliest(texts[a:b], smallest[a:b], least)
+            found.append((segment + a, *others))
+        segment, first, last, document = (np.concatenate(c) for c in zip(*found, strict=True))
+        text = np.frombuffer(b"".join(texts), np.uint8)
+        ends = np.cumsum([len(s) for s in texts])
         names = span_hashes(text, np.append(0, ends[:-1]), ends)
-        start = np.searchsorted(segment, np.arange(len(number) + 1))
-        out = []
-        for own, high in zip(sent, table.column("high").to_pylist(), strict=True):
-            own = np.array(own)
-            many = start[own + 1] - start[own]
-            row = np.arange(many.sum()) + np.repeat(start[own] - np.cumsum(many) + many, many)
-            row = row[document[row] < np.repeat(np.frombuffer(high, np.int64), many)]
-            out.append(np.stack([names[segment[row]].view(np.int64), first[row], last[row], document[row]]).tobytes())
-        return pa.table({"chunk": table.column("chunk").cast(pa.int32()), "covers": pa.array(out, pa.binary()),
+        start = np.searchsorted(segment, np.arange(len(texts) + 1))
+        many = start[own + 1] - start[own]
+        row = np.arange(many.sum()) + np.repeat(start[own] - np.cumsum(many) + many, many)
+        to = np.repeat(np.repeat(np.arange(len(sent)), [len(s) for s in sent]), many)
+        earlier = document[row] < np.repeat(high, many)
+        row, to = row[earlier], to[earlier]
+        found = np.stack([names[segment[row]].view(np.int64), first[row], last[row], document[row]])
+        told, begin = np.unique(to, return_index=True)
+        out = [found[:, a:b].tobytes() for a, b in zip(begin, np.append(begin, len(to))[1:], strict=True)]
+        return pa.table({"chunk": table.column("chunk").take(pa.array(told, pa.int64())).cast(pa.int32()), "covers": pa.array(out, pa.binary()),
                          "crowded": pa.nulls(len(out), pa.binary())})
 
     def remove(key, table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -259,7 +292,7 @@ def remove_repeated(documents: DataFrame, least: int = LEAST, chunk_bytes: int =
         return pa.concat_tables(out)
 
     sent = chunks.groupBy("chunk").cogroup(elsewhere.groupBy("chunk")).applyInArrow(
-        send, "bucket int, chunk int, segments binary, low binary, high binary")
+        send, "bucket int, chunk int, segments binary, low binary, high binary, part binary")
     covers = sent.groupBy("bucket").applyInArrow(compare, "chunk int, covers binary, crowded binary")
     answers = covers.unionByName(elsewhere.where(F.length("crowded") > 0).select("chunk", F.lit(None).cast("binary").alias("covers"), "crowded"))
     cleaned = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
