@@ -126,6 +126,20 @@ def test_many_queries_equal_one_at_a_time(spark, sf001):
     assert got == expected
 
 
+def test_words_and_phrases_match_whole_words_only(spark):
+    """Single words need no pattern, and texts are put into lower case for candidates only, not for every key of a post."""
+    texts = ["Rain!! and more", "rainy a+b", "Été: A+B c", "rain_2"]
+    expected = {("rain", 1), ("été", 3), ("b c", 3), ("rain_2", 4)}
+    current = spark.createDataFrame([(i, text, [], []) for i, text in enumerate(texts, 1)],
+                                    "id long, full_text string, hashtags array<string>, mentions array<string>")
+    queries = spark.createDataFrame([(q,) for q in ("rain", "été", "b c", "rain_2")], "query string")
+    pairs = S.match_queries(current, queries)
+    assert {(r["query"], r["id"]) for r in pairs.collect()} == expected
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Join"):].splitlines()[1:]
+    assert not [line for line in below if "lower(full_text" in line and "Generate" not in line]
+
+
 def test_hashing_job_matches_plain_murmur3_on_every_post(spark, sf001):
     from credence.plans import jobs
 
