@@ -30,15 +30,17 @@ def terms_of(posts: DataFrame) -> DataFrame:
     """
     atoms = T.match_atoms(F.lower("full_text"))
     is_word = lambda atom: F.regexp_like(atom, F.lit(f"^[{T.WORD_CHARS}]"))
-    found = {"word": F.filter(atoms, is_word), "symbol": F.filter(atoms, lambda a: ~is_word(a)),
-             "tag": F.transform("entities.hashtags", lambda h: F.lower(h["text"])),
+    found = {"tag": F.transform("entities.hashtags", lambda h: F.lower(h["text"])),
              "name": F.transform("entities.user_mentions", lambda m: F.lower(m["screen_name"]))}
 
     def entries(kind: str, terms: Column) -> Column:
         different = F.array_distinct(F.array_compact(F.coalesce(terms, F.array().cast("array<string>"))))
         return F.transform(different, lambda term: F.struct(F.lit(kind).alias("kind"), term.alias("term")))
 
-    every = F.concat(*[entries(kind, terms) for kind, terms in found.items()])
+    # Words and symbols come from one list, so each text is taken apart once.
+    from_text = F.transform(F.coalesce(atoms, F.array().cast("array<string>")),
+                            lambda a: F.struct(F.when(is_word(a), "word").otherwise("symbol").alias("kind"), a.alias("term")))
+    every = F.concat(from_text, *[entries(kind, terms) for kind, terms in found.items()])
     return posts.select("id", F.explode(every).alias("entry")).select("id", "entry.kind", "entry.term")
 
 

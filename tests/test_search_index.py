@@ -9,7 +9,7 @@ import pytest
 from credence.operators.search import search_posts
 from credence.plans import follow_up
 from credence.sources.posts import merge_posts, parse_raw_posts
-from credence.sources.search_index import SearchIndex
+from credence.sources.search_index import SearchIndex, terms_of
 from credence.sources.tables import read_table
 from tests.compare import data_dir, rows_of_spark
 
@@ -45,3 +45,11 @@ def test_a_search_skips_other_terms(spark, tmp_path):
     index.build(read_table(spark, data_dir("sf0.001"), "posts"))
     plan = index.candidates("power outage")._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: \[.*EqualTo\(kind,word\).*In\(term", plan)
+
+
+def test_texts_are_taken_apart_once(spark):
+    posts = spark.createDataFrame([(1, "Rain! rain", None), (2, None, None)], "id long, full_text string, entities struct<"
+                                  "hashtags:array<struct<text:string>>,user_mentions:array<struct<screen_name:string>>>")
+    terms = terms_of(posts)
+    assert sorted(map(tuple, terms.collect())) == [(1, "symbol", "!"), (1, "word", "rain")]
+    assert terms._jdf.queryExecution().analyzed().toString().count("regexp_extract_all") == 1
