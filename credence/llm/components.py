@@ -58,6 +58,20 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
 
 
+def add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (node, root) that ``roots`` become when ``links`` (a, b) are added.
+
+    Only the roots of what the new links join are gone through, not all links again.
+    """
+    for side in ("a", "b"):
+        known = roots.select(F.col("node").alias(side), F.col("root").alias("known"))
+        links = links.join(known, side, "left").withColumn(side, F.coalesce("known", side)).drop("known")
+    joined = materialize(components(links))
+    moved = roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
+    return materialize(moved.select("node", F.coalesce("new", "root").alias("root"))
+                       .unionByName(joined.join(roots, "node", "left_anti")))
+
+
 def shared_keys(keys: DataFrame) -> DataFrame:
     """The rows of (id, n, key) whose key other rows have too."""
     often = keys.groupBy("key").agg(F.count("*").alias("many")).where("many > 1").select("key")
@@ -164,16 +178,16 @@ def link_by_keys(keys: DataFrame, sets: DataFrame, compare: Callable[[DataFrame]
     central = -F.coalesce("central", F.lit(0.0))
     compared = materialize(compare(_candidates(keys, None, [chance(i) for i in range(3)], least)).select("a", "b", "likeness"))
     links = compared.where(F.col("likeness") >= least).select("a", "b")
-    roots = components(links)
+    roots = materialize(components(links))
     mean = compared.select(F.explode(F.array("a", "b")).alias("id"), "likeness").groupBy("id").agg(F.avg("likeness").alias("central"))
     keys = materialize(keys.join(mean, "id", "left"))
     for ranks in ([central, chance(3)], [F.struct(F.bitwise_not("root"), central), chance(4)]):
         found = materialize(compare(_candidates(keys, roots, ranks, least)).where(F.col("likeness") >= least).select("a", "b"))
         if not found.isEmpty():
             links = links.unionByName(found)
-            roots = components(links)
+            roots = add_links(roots, found)
     found = materialize(compare(materialize(_remaining(keys, roots, sets, least))).where(F.col("likeness") >= least).select("a", "b"))
     if not found.isEmpty():
         links = links.unionByName(found)
-        roots = components(links)
+        roots = add_links(roots, found)
     return links, roots

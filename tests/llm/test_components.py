@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from credence.llm import components
 
@@ -18,3 +19,16 @@ def test_components_equal_plain_search(spark, monkeypatch, few):
     found = components.components(spark.createDataFrame([tuple(map(int, e)) for e in edges], "a long, b long")).collect()
     linked = {n for a, b in edges if a != b for n in (a, b)}
     assert sorted((r.node, r.root) for r in found) == sorted((n, root[n]) for n in linked)
+
+
+def test_links_found_later_join_components_without_going_through_all_links_again(spark, monkeypatch):
+    # Each thing is like its neighbours only, so most links are found after the first comparisons.
+    keys = spark.createDataFrame([(i, 3, 0) for i in range(40)] + [(i, 3, 1) for i in range(100, 103)], "id long, n int, key long")
+    sets = keys.select("id", F.array(*[F.lit(i).cast("long") for i in range(3)]).alias("shingles"))
+    compare = lambda pairs: pairs.withColumn("likeness", F.when(F.col("a") - F.col("b") == 1, 1.0).otherwise(0.1))
+    worked_on, plain = [], components.components
+    monkeypatch.setattr(components, "components", lambda edges: worked_on.append(edges.count()) or plain(edges))
+    links, roots = components.link_by_keys(keys, sets, compare, 0.8)
+    assert sorted(map(tuple, links.collect())) == [(i + 1, i) for i in [*range(39), 100, 101]]
+    assert sorted((r.node, r.root) for r in roots.collect()) == [(i, 0) for i in range(40)] + [(i, 100) for i in range(100, 103)]
+    assert len(worked_on) > 1 and sum(worked_on) == links.count()
