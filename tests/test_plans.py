@@ -97,3 +97,13 @@ def test_a_search_moves_no_texts(spark):
     assert [tuple(row) for row in found.collect()] == [(2, "en")]
     moved = [line for line in plan_of(found).splitlines() if "max_by" in line]
     assert moved and not any("full_text" in line for line in moved)
+
+
+def test_delivered_posts_are_found_without_a_join(spark):
+    # Captures made up for this test; 2026-01-02 is the last day that was delivered.
+    captures = [(1, 1, "old"), (1, 3, "old, seen again"), (2, 3, "new"), (2, 4, "new, seen again"), (3, 2, "on the last day"), (None, 1, "no id"),
+                (None, 3, "no id, seen again")]
+    posts = spark.createDataFrame([{"id": i, "fetched_at": datetime(2026, 1, day), "full_text": text} for i, day, text in captures], schemas.POSTS)
+    fresh = SC.undelivered_posts(posts, "2026-01-02 00:00:00")
+    assert {(r["id"], r["full_text"]) for r in fresh.collect()} == {(2, "new, seen again"), (None, "no id, seen again")}
+    assert "Join" not in plan_of(fresh)
