@@ -107,3 +107,14 @@ def test_delivered_posts_are_found_without_a_join(spark):
     fresh = SC.undelivered_posts(posts, "2026-01-02 00:00:00")
     assert {(r["id"], r["full_text"]) for r in fresh.collect()} == {(2, "new, seen again"), (None, "no id, seen again")}
     assert "Join" not in plan_of(fresh)
+
+
+def test_matches_are_cut_to_the_first_results_before_they_move(spark):
+    # Posts made up for this test.
+    posts = spark.createDataFrame([{"id": i, "fetched_at": datetime(2026, 1, 1), "full_text": "a storm", "retweet_count": i} for i in range(60)], schemas.POSTS)
+    requests = spark.createDataFrame([("storm", "top", None, 0)], "query string, setting string, lang string, page int")
+    found = S.ranked_results(S.searchable(posts), requests)
+    assert [r["id"] for r in found.orderBy("rank").collect()] == list(range(59, 34, -1))
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    # With the queries' keys and with the orders and languages asked for, but not with the posts again.
+    assert len(joins) == 2
