@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from credence.operators import evaluation as E
 from credence.operators.assemble import FEATURE_SETS, feature_set
 from credence.operators.text import fit_vocabulary, vocabulary_terms
-from credence.plans.models import (CLASSIFIERS, CredibilityModel, fit_model, leaf_paths, prepare,
-                                   save_model)
+from credence.plans.models import (CLASSIFIERS, CredibilityModel, fit_model, fit_vectors, leaf_paths, prepare,
+                                   save_model, vectorize)
 from credence.session import materialize
 
 TRAIN_SHARE = 70
@@ -117,11 +117,13 @@ def cross_validate(spark: SparkSession, train: DataFrame, terms: list[str], f: i
 
 
 def grid_auc(train: DataFrame, terms: list[str], grid: list[dict], f: int = 0, clf: str = "tree") -> list[float | None]:
-    """Mean AUC over the folds for each of several classifier settings; all share folds and vocabulary."""
+    """Mean AUC over the folds for each of several classifier settings; all share folds, vocabulary and vectors."""
+    vectors = vectorize(train, f, terms, ["id", "fold"])
+
     def run(task: tuple[int, int]) -> DataFrame:
         i, k = task
-        model = fit_model(train.where(F.col("fold") != k), f, clf, terms, grid[i])
-        return score_rows(model, train.where(F.col("fold") == k)).select(F.lit(i).alias("i"), F.lit(k).alias("fold"), "label", "score")
+        model = fit_vectors(vectors.where(F.col("fold") != k), f, clf, terms, grid[i])
+        return score_rows(model, vectors.where(F.col("fold") == k)).select(F.lit(i).alias("i"), F.lit(k).alias("fold"), "label", "score")
 
     held = all_rows(in_parallel(run, [(i, k) for i in range(len(grid)) for k in range(FOLDS)]))
     aucs = E.roc_auc_by_group(held, ["i", "fold"]).where("auc is not null").orderBy("i", "fold").collect()

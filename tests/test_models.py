@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from credence import schemas
 from credence.operators.assemble import feature_set
 from credence.operators.features import split_labelled
 from credence.plans import jobs
@@ -209,3 +210,16 @@ def test_fits_spread_large_training_sets_over_more_tasks(spark, monkeypatch):
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and max(sizes) <= 25
     assert spread.select("id").distinct().count() == 1000
+
+
+def test_a_classifier_fitted_on_saved_vectors_is_the_one_of_the_whole_chain(spark):
+    # Labelled posts made up for this test.
+    posts = [{"id": i, "full_text": "storm warning" if i % 3 else "free prize", "favorite_count": i % 7, "labelS": "verified" if i % 3 else "unverified"}
+             for i in range(60)]
+    valid, _ = split_labelled(spark.createDataFrame(posts, schemas.TRAINING))
+    prepared, terms, settings = M.prepare(valid.withColumn("fold", F.col("id") % 2), keep=["fold"]), ["storm", "prize"], {"maxDepth": 3}
+    vectors = M.vectorize(prepared, 0, terms, ["id", "fold"])
+    assert vectors.columns == ["id", "fold", "label", "features"]
+    trees = [model.pipeline.stages[-1].toDebugString.split("\n", 1)[1]
+             for model in (M.fit_vectors(vectors, 0, "tree", terms, settings), M.fit_model(prepared, 0, "tree", terms, settings))]
+    assert trees[0] == trees[1] and "If" in trees[0]
