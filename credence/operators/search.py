Find the top results in one scan that moves only their sort keys (search_top)

Symptom: the cost of a top search grew faster than the posts. With ten times the posts it moved 261 MB instead of 5 MB (power 1.58) and its CPU time grew with power 1.11.
Evidence: once the ids of matching posts were too many to broadcast, the join with them shuffled every capture as a whole post, 258 of 261 MB. The posts were also scanned and matched twice.
Fix: a search that wants small fields only now reduces all captures in one scan, without that join, and a top search asks only for the fields it sorts by. Searches for whole posts still look for matching ids first. The same path now serves new, paged and numbered results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 440 -> 183 s, shuffle 2.61 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 0.70 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 177 -> 101 MB; at 6 GB of input CPU 1609 -> 732 s, shuffle 15.69 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 4.22 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 254 -> 235 MB; with hot keys, at 1 GB of input CPU 438 -> 226 s, shuffle 2.61 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 0.70 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 177 -> 101 MB.

@@ -20,6 +20,8 @@ PAGE_SIZE = 25
 # What ordering and numbering results reads; whole posts aren't moved for it.
 RANKING_FIELDS = ["created_at", "retweet_count", "favorite_count", "retweeted_status"]
 SETTINGS = ("top", "new")
+# What the sort keys of each order read.
+ORDER_FIELDS = {"top": ["retweet_count", "favorite_count"], "new": ["created_at"]}
 
 
 def normalize(query: str) -> str:
@@ -73,14 +75,16 @@ def order_keys(setting: str) -> list[tuple[Column, bool]]:
     raise ValueError(f"unknown order {setting!r}; expected 'top' or 'new'")
 
 
-def top_results(posts: DataFrame, query: str, setting: str, n: int) -> DataFrame:
+def top_results(posts: DataFrame, query: str, setting: str, n: int, columns: list[str] | None = None) -> DataFrame:
     """The first ``n`` matching posts in the order, with 0-based ``rank``.
 
+    ``columns`` names the post fields that are wanted, those of the order included; only those are carried.
+
     The limit is part of the plan, so Spark keeps only ``n`` rows per task before
     the final merge (TakeOrderedAndProject); numbering then runs over ``n`` rows.
     """
     keys = order_keys(setting)
-    matched = search_posts(posts, query)
+    matched = search_posts(posts, query, columns)
     key_names = [f"_k{i}" for i in range(len(keys))]
     order = [F.asc_nulls_first(a) if up else F.desc_nulls_last(a) for a, (_, up) in zip(key_names, keys)]
     first = matched.select("*", *[k.alias(a) for (k, _), a in zip(keys, key_names)]).orderBy(*order).limit(n)

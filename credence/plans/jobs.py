@@ -223,12 +223,12 @@ def match_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_top(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, n: int = 25) -> DataFrame:
     """The most popular matching posts, ranked."""
-    return S.top_results(_posts(spark, tables_dir), query, "top", n).select("rank", "id")
+    return S.top_results(_posts(spark, tables_dir), query, "top", n, S.ORDER_FIELDS["top"]).select("rank", "id")
 
 
 def search_new(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, n: int = 25) -> DataFrame:
     """The newest matching posts, ranked."""
-    return S.top_results(_posts(spark, tables_dir), query, "new", n).select("rank", "id")
+    return S.top_results(_posts(spark, tables_dir), query, "new", n, S.ORDER_FIELDS["new"]).select("rank", "id")
 
 
 def paginate(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, setting: str = "top") -> DataFrame:

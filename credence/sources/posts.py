@@ -14,6 +14,8 @@ from credence import schemas
 from credence.session import materialize
 
 POST_FIELDS = [f.name for f in schemas.POSTS.fields]
+# Fields that can be long; moving them for posts that don't match costs more than a second scan.
+WIDE_FIELDS = {"full_text", "geo", "entities", "user"}
 
 
 def latest_captures(posts: DataFrame, where: Column | None = None,
@@ -29,21 +31,24 @@ def latest_captures(posts: DataFrame, where: Column | None = None,
     move whole posts.
 
     ``where`` is an optional predicate on the post's own columns that the caller
-    will apply to the result anyway.  When given, only ids that have at least one
-    matching capture are reduced: the candidate ids are materialized once, a
-    small set is broadcast to the scan (its size is checked first), otherwise
-    the semi-join shares its shuffle on ``id`` with the reduction.  Each capture carries whether it matches, not
-    the fields that say so, and the latest one decides: the result equals ``latest_captures(posts).where(where)``.
+    will apply to the result anyway.  Each capture carries whether it matches, not
+    the fields that say so, and the latest one decides: the result equals ``latest_captures(posts).where(where)``
+    without posts whose id is NULL.  Small fields are reduced for all posts in one scan.  Where
+    ``WIDE_FIELDS`` are wanted, only ids that have at least one matching capture are
+    reduced: the candidate ids are materialized once, a small set is broadcast to the
+    scan (its size is checked first), otherwise the semi-join shares its shuffle on ``id`` with the reduction.
     """
     keep = POST_FIELDS if columns is None else [c for c in POST_FIELDS if c in ("id", "fetched_at") or c in columns]
     rows = posts.select(*keep)
     if where is not None:
+        wide = not WIDE_FIELDS.isdisjoint(keep)
         keep = [*keep, "_matches"]
-        rows = posts.withColumn("_matches", where).select(*keep)
-        # The filtering scan runs once: its ids are written to the shared folder,
-        # so Spark knows their size when it chooses how to join.
-        candidates = materialize(rows.where("_matches").select("id").distinct())
-        rows = rows.join(candidates, "id", "left_semi")
+        rows = posts.withColumn("_matches", where).select(*keep).where("id is not null")
+        if wide:
+            # The filtering scan runs once: its ids are written to the shared folder,
+            # so Spark knows their size when it chooses how to join.
+            candidates = materialize(rows.where("_matches").select("id").distinct())
+            rows = rows.join(candidates, "id", "left_semi")
     latest = (
         rows.groupBy("id")
         .agg(F.max_by(F.struct(*[c for c in keep if c != "id"]), F.col("fetched_at")).alias("p"))

@@ -99,6 +99,20 @@ def test_a_search_moves_no_texts(spark):
     assert moved and not any("full_text" in line for line in moved)
 
 
+def test_top_results_are_found_in_one_scan(spark):
+    # Captures made up for this test: seen again with other counts or another text, counts that are missing, no id, and a copy.
+    captures = [(1, 1, "Power outage", 9, 9), (1, 2, "Power outage", 1, None), (2, 1, "power outage", 50, 50), (2, 2, "all is well", 50, 50),
+                (3, 1, "all is well", 0, 0), (3, 2, "a power outage", 2, 2), (4, 1, "power outage", None, None), (None, 1, "power outage", 7, 7),
+                (5, 1, None, 8, 8), (6, 1, "power outage", 0, 1), (6, 1, "power outage", 0, 1)]
+    posts = spark.createDataFrame([{"id": i, "fetched_at": datetime(2026, 1, day), "full_text": text, "retweet_count": r, "favorite_count": f}
+                                   for i, day, text, r, f in captures], schemas.POSTS)
+    first = S.top_results(posts, "power outage", "top", 3, S.ORDER_FIELDS["top"]).select("rank", "id")
+    assert sorted(map(tuple, first.collect())) == [(0, 3), (1, 6), (2, 1)]
+    assert sorted(map(tuple, S.top_results(posts, "power outage", "top", 3).select("rank", "id").collect())) == [(0, 3), (1, 6), (2, 1)]
+    assert "Join" not in plan_of(first)
+    assert not any("full_text" in line for line in plan_of(first).splitlines() if "max_by" in line)
+
+
 def test_delivered_posts_are_found_without_a_join(spark):
     # Captures made up for this test; 2026-01-02 is the last day that was delivered.
     captures = [(1, 1, "old"), (1, 3, "old, seen again"), (2, 3, "new"), (2, 4, "new, seen again"), (3, 2, "on the last day"), (None, 1, "no id"),
