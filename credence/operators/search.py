Leave out matches that come too late before they are sorted (session_results)

Symptom: replaying sessions spilled to disk: 87 MB (604 MB in memory) for ten times the posts of sf0.1, with four tasks in a heap of 1.1 GB.
Evidence: each task sorted all its matches by query text, order and language to keep the first few of each, so the sort grew with the posts that match.
Fix: one post in 32 is ranked first. What comes after the last wanted result among those can't be wanted among all posts, so it is dropped before the sort. The rows that are left have a number instead of the query's text, order and language. All results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1393 -> 1127 s, shuffle 2.20 -> 2.20 GB, spill 1.40 -> 0.00 GB, read 1.79 -> 2.67 GB, longest task 64 -> 46 s, peak JVM execution memory of a task 1309 -> 336 MB; at 6 GB of input CPU 7867 -> 4865 s, shuffle 12.72 -> 12.54 GB, spill 11.71 -> 0.00 GB, read 10.80 -> 16.20 GB, longest task 175 -> 71 s, peak JVM execution memory of a task 1242 -> 814 MB; with hot keys, at 1 GB of input CPU 1199 -> 922 s, shuffle 2.20 -> 2.20 GB, spill 1.36 -> 0.00 GB, read 1.79 -> 2.66 GB, longest task 52 -> 22 s, peak JVM execution memory of a task 1007 -> 336 MB.

@@ -20,6 +20,8 @@ PAGE_SIZE = 25
 # What ordering and numbering results reads; whole posts aren't moved for it.
 RANKING_FIELDS = ["created_at", "retweet_count", "favorite_count", "retweeted_status"]
 SETTINGS = ("top", "new")
+# One post in so many is ranked first, to learn how far down results can be wanted.
+BOUND_SHARE = 32
 # What the sort keys of each order read.
 ORDER_FIELDS = {"top": ["retweet_count", "favorite_count"], "new": ["created_at"]}
 
@@ -168,10 +170,11 @@ SEARCH_FIELDS = ["lang", "full_text", "created_at", "retweet_count", "favorite_c
                  "entities"]
 
 
-def match_queries(current: DataFrame, queries: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def match_queries(current: DataFrame, queries: DataFrame, keep: list[str] | None = None,
+                  about: list[str] | None = None) -> DataFrame:
     """All (query, id) pairs of current posts matching a table of normalized queries.
 
-    ``keep`` names columns of the posts that are carried along.
+    ``keep`` names columns of the posts that are carried along, and ``about`` columns of the queries.
 
     No pair of every query with every post is formed.  Each post is exploded
     once into keys: its lower-cased tags, its names and the atoms of its text.
@@ -186,8 +189,9 @@ def match_queries(current: DataFrame, queries: DataFrame, keep: list[str] | None
         T.match_atoms(F.col("query")), F.lit(""),
         lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc),
     )
-    keyed_queries = queries.select("query", kind.alias("kind")).select(
-        "query", "kind",
+    about = about or []
+    keyed_queries = queries.select("query", *about, kind.alias("kind")).select(
+        "query", *about, "kind",
         F.when(F.col("kind") == "phrase", longest).otherwise(F.expr("substring(query, 2)")).alias("key"),
         F.when((F.col("kind") == "phrase") & ~F.regexp_like("query", F.lit(f"^[{T.WORD_CHARS}]+\\z")),
                T.phrase_pattern_col(F.col("query"))).alias("pattern"),
@@ -210,7 +214,7 @@ def match_queries(current: DataFrame, queries: DataFrame, keep: list[str] | None
     pairs = keyed_posts.join(sized(keyed_queries), ["kind", "key"])
     # A pattern that changes from row to row is compiled each time, which costs far more than a plain search.
     return pairs.where(F.col("pattern").isNull() | (F.contains(text, F.col("query")) & F.regexp_like(text, F.col("pattern")))) \
-        .select("query", *carried)
+        .select("query", *about, *carried)
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -247,31 +251,42 @@ def ranked_results(current: DataFrame, reqs: DataFrame, retweets: bool = False)
     """
     combos = (reqs.where((F.length("query") > 0) & (F.col("page") >= 0)).groupBy("query", "setting", "lang")
               .agg(((F.max("page").cast("long") + 1) * PAGE_SIZE).alias("_depth")))
-    combos = materialize(combos)
+    combos = materialize(combos.withColumn("_combo", F.monotonically_increasing_id()))
     popularity = F.coalesce(F.col("retweet_count"), F.lit(0)) + F.coalesce(F.col("favorite_count"), F.lit(0))
     ranked_by = {"post_lang": F.col("lang"), "_sum": popularity, "_part_of_query": F.spark_partition_id()}
     posts = current.where("id is not null").withColumns(ranked_by)
-    pairs = match_queries(posts, combos.select("query").distinct(), [*ranked_by, "created_at", "is_retweet"])
-    # Within one combination the order is fixed, so only one of the two keys is set.
-    candidates = (
-        combos.join(pairs, "query")
-        .where(F.col("lang").isNull() | (F.col("post_lang") == F.col("lang")))
-        .select("_depth", "query", "setting", "lang", "id", "is_retweet", "_part_of_query",
-                F.when(F.col("setting") == "top", F.col("_sum")).alias("_popularity"),
-                F.when(F.col("setting") == "new", F.col("created_at")).alias("_created"))
-    )
     order = [F.desc_nulls_last("_popularity"), F.desc_nulls_last("_created"), F.desc("id")]
     # The common limit lets Spark drop rows before they are shuffled.
     deepest = combos.agg(F.max("_depth")).first()[0] or 0
 
+    def candidates(posts: DataFrame, combos: DataFrame) -> DataFrame:
+        asked = combos.groupBy("query").agg(F.collect_list(F.struct(*[c for c in combos.columns if c != "query"])).alias("_asked"))
+        pairs = match_queries(posts, asked, [*ranked_by, "created_at", "is_retweet"], ["_asked"]).withColumn("_for", F.explode("_asked"))
+        # Within one combination the order is fixed, so only one of the two keys is set.
+        return (
+            pairs.where(F.col("_for.lang").isNull() | (F.col("post_lang") == F.col("_for.lang")))
+            .select("_for", "_for._combo", "_for._depth", "id", "is_retweet", "_part_of_query",
+                    F.when(F.col("_for.setting") == "top", F.col("_sum")).alias("_popularity"),
+                    F.when(F.col("_for.setting") == "new", F.col("created_at")).alias("_created"))
+        )
+
     def first_of(rows: DataFrame, *group: str) -> DataFrame:
         return (rows.withColumn("_n", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
                 .where((F.col("_n") <= deepest) & (F.col("_n") <= F.col("_depth"))))
 
+    # What comes after the last wanted result among some of the posts can't be wanted among all of them.
+    # Leaving it out first keeps the number of matches that are sorted from growing with the posts.
+    some = candidates(posts.where(F.pmod(F.xxhash64("id"), F.lit(BOUND_SHARE)) == 0), combos).drop("_for")
+    last = first_of(some, "_combo").where("_n = _depth").select("_combo", F.col("_popularity").alias("_least"), F.col("_created").alias("_oldest"))
+    combos = materialize(combos.join(last, "_combo", "left"))
+    within = lambda key, bound: F.col(bound).isNull() | F.coalesce(F.col(key) >= F.col(bound), F.lit(False))
+    matches = candidates(posts, combos).where(within("_popularity", "_for._least") & within("_created", "_for._oldest")).drop("_for")
+
     combo = ["query", "setting", "lang"]
     return (
-        first_of(first_of(candidates, *combo, "_part_of_query"), *combo)
+        first_of(first_of(matches, "_combo", "_part_of_query"), "_combo")
         .where(F.lit(retweets) | ~F.col("is_retweet"))
+        .join(combos.select("_combo", *combo), "_combo")
         .withColumn("rank", F.col("_n") - 1).withColumn("page", (F.col("rank") / PAGE_SIZE).cast("int"))
         .select(*combo, "id", "rank", "page", *(["is_retweet"] if retweets else []))
     )

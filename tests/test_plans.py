@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from credence import schemas
@@ -132,3 +133,19 @@ def test_matches_are_cut_to_the_first_results_before_they_move(spark):
     joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
     # With the queries' keys and with the orders and languages asked for, but not with the posts again.
     assert len(joins) == 2
+
+
+@pytest.mark.parametrize("share", [1, 3, 1000])
+def test_leaving_out_matches_that_come_too_late_changes_no_result(spark, monkeypatch, share):
+    monkeypatch.setattr(S, "BOUND_SHARE", share)
+    # Posts made up for this test: many equal counts and times, some of them missing, and two languages.
+    rows = [{"id": i, "fetched_at": datetime(2026, 1, 1), "full_text": "a storm", "lang": "en" if i % 3 else None, "retweet_count": i % 7 if i % 5 else None,
+             "created_at": datetime(2026, 1, 1 + i % 4) if i % 4 and i > 60 else None} for i in range(150)]
+    asked = [("top", None, 1), ("new", None, 0), ("new", "en", 4), ("top", "en", 0), ("new", "de", 0)]
+    requests = spark.createDataFrame([("storm", *a) for a in asked], "query string, setting string, lang string, page int")
+    found = S.ranked_results(S.searchable(spark.createDataFrame(rows, schemas.POSTS)), requests).collect()
+    for setting, lang, page in asked:
+        key = (lambda r: (r["retweet_count"] or 0, r["id"])) if setting == "top" else (lambda r: (r["created_at"] or datetime.min, r["id"]))
+        first = sorted((r for r in rows if lang in (None, r["lang"])), key=key, reverse=True)[:25 * (page + 1)]
+        got = sorted((r["rank"], r["id"]) for r in found if (r["setting"], r["lang"]) == (setting, lang))
+        assert got == [(i, r["id"]) for i, r in enumerate(first)]
